@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 from tableprep.functions.columns import col
 
 _POSITIONAL = re.compile(r"^_c(\d+)$")
+# Stand-in for a quoted empty field while parsing, so that it stays an empty
+# string instead of merging with NULL (an empty unquoted field).
+_EMPTY_MARK = "\ue000"
 
 
 def table_path(base: str, name: str) -> str:
@@ -47,6 +50,13 @@ def name_blank_headers(df: DataFrame, prefix: str = "c") -> DataFrame:
     return df.withColumnsRenamed(mapping) if mapping else df
 
 
+def _header_name(name: str, position: int) -> str:
+    """Spark's name for a blank header cell, which the empty-field mark may have filled."""
+    if name == _EMPTY_MARK or (name.startswith(_EMPTY_MARK) and name[len(_EMPTY_MARK):] == str(position)):
+        return f"_c{position}"
+    return name
+
+
 def read_csv(
     spark: SparkSession,
     path: str | Sequence[str],
@@ -57,13 +67,25 @@ def read_csv(
 ) -> DataFrame:
     """CSV scan with every column as text.
 
-    An empty unquoted field reads as NULL, a quoted empty field as the empty
-    string.  ``blank_header_prefix`` names blank header cells by position.
+    An empty unquoted field reads as NULL, a quoted empty field (``""``) as
+    the empty string.  ``blank_header_prefix`` names blank header cells by
+    position.  Pass ``multiLine=True`` when quoted fields hold line breaks.
     """
-    reader = spark.read.options(header=header, inferSchema=False, **options)
+    settings = {"header": header, "inferSchema": False, "escape": '"', **options, "emptyValue": _EMPTY_MARK}
+    reader = spark.read.options(**settings)
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.csv(path)
+    df = df.select(
+        *[
+            (
+                F.when(col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(col(f.name))
+                if f.dataType.simpleString() == "string"
+                else col(f.name)
+            ).alias(_header_name(f.name, i))
+            for i, f in enumerate(df.schema.fields)
+        ]
+    )
     if blank_header_prefix is not None:
         df = name_blank_headers(df, blank_header_prefix)
     return df
