@@ -29,7 +29,11 @@ def _undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
 
 
 def _large_star(e: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of a node to the node's smallest neighbour."""
+    """Connect every larger neighbour of a node to the node's smallest neighbour.
+
+    The result is hash-partitioned by ``hi``, which the deduplication here
+    and the grouping and join of the following small-star step reuse.
+    """
     both = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         e.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
     )
@@ -39,6 +43,7 @@ def _large_star(e: DataFrame) -> DataFrame:
         .join(m, "u")
         .select(F.col("v").alias("hi"), F.col("m").alias("lo"))
         .where(F.col("hi") != F.col("lo"))
+        .repartition("hi")
         .distinct()
     )
 
@@ -52,12 +57,35 @@ def _small_star(e: DataFrame) -> DataFrame:
     return to_min.unionByName(self_to_min).where(F.col("hi") != F.col("lo")).distinct()
 
 
-def _same_edges(new: DataFrame, old: DataFrame, old_count: int) -> tuple[bool, int]:
-    """Whether two distinct edge tables are equal, and the new table's size."""
-    new_count = new.count()
-    if new_count != old_count:
-        return False, new_count
-    return new.join(old, ["hi", "lo"], "left_anti").isEmpty(), new_count
+def _is_star_forest(e: DataFrame) -> bool:
+    """Whether every edge joins a node to a root that has no smaller neighbour.
+
+    Rounds preserve the components of the input graph, so once each
+    component is a star around a node that is never the larger end of an
+    edge, that node is the component's smallest and the labels are final.
+    """
+    leaves = e.groupBy("hi").agg(F.count(F.lit(1)).alias("n"))
+    if not leaves.where(F.col("n") > 1).isEmpty():
+        return False
+    return e.join(e.select(F.col("hi").alias("lo")).distinct(), "lo", "left_semi").isEmpty()
+
+
+def _ordered_ids(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """``(name, id)`` for every node, with ids in the names' binary order.
+
+    Names are range-partitioned and sorted, so a partition's ids (partition
+    number in the high bits, position in the low bits) are all below the
+    next partition's.  The mapping is written once, since the ids of a
+    recomputation could differ.
+    """
+    names = (
+        edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
+        .select(F.explode(F.array(F.col(src), F.col(dst))).alias("name"))
+        .distinct()
+        .orderBy("name")
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+    return cut_lineage(names, "node_ids")
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
@@ -66,29 +94,28 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     Edges are undirected; NULL ends are ignored.  Uses the alternating
     large-star / small-star rounds of Kiveris et al. (2014), which converge in
     O(log^2 n) rounds to a star per component around its smallest node.
-    Returns ``(name, group_id)``, one row per node.
+    Rounds run on order-preserving integer ids, so the minimum of each group
+    is a hash aggregation rather than a sort of strings.  Returns
+    ``(name, group_id)``, one row per node.
     """
-    nodes = (
-        edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
-        .select(F.explode(F.array(F.col(src), F.col(dst))).alias("name"))
-        .distinct()
-    )
-    e = cut_lineage(_undirected(edges, src, dst), "components")
-    count = e.count()
+    ids = _ordered_ids(edges, src, dst)
+    by_src = ids.select(F.col("name").alias(src), F.col("id").alias("__a"))
+    by_dst = ids.select(F.col("name").alias(dst), F.col("id").alias("__b"))
+    numbered = edges.select(src, dst).join(by_src, src).join(by_dst, dst)
+    e = cut_lineage(_undirected(numbered, "__a", "__b"), "components")
     for _ in range(max_rounds):
-        nxt = cut_lineage(_small_star(_large_star(e)), "components")
-        same, count = _same_edges(nxt, e, count)
-        e = nxt
-        if same:
+        if _is_star_forest(e):
             break
+        e = cut_lineage(_small_star(_large_star(e)), "components")
     else:
         raise RuntimeError("connected components did not converge")
     # In the final stars every non-root node has exactly one edge, to its root.
-    roots = e.groupBy("hi").agg(F.min("lo").alias("group_id"))
-    return (
-        nodes.join(roots, nodes["name"] == roots["hi"], "left")
-        .select("name", F.coalesce(F.col("group_id"), F.col("name")).alias("group_id"))
+    roots = e.groupBy("hi").agg(F.min("lo").alias("root"))
+    labelled = ids.join(roots, ids["id"] == roots["hi"], "left").select(
+        "name", F.coalesce(F.col("root"), F.col("id")).alias("root")
     )
+    root_names = ids.select(F.col("id").alias("root"), F.col("name").alias("group_id"))
+    return labelled.join(root_names, "root").select("name", "group_id")
 
 
 def hops_from(edges: DataFrame, start: str, src: str = "src", dst: str = "dst", max_rounds: int = 100_000) -> DataFrame:
