@@ -14,7 +14,9 @@ from tableprep.operators.aggregates import (
 )
 from tableprep.operators.graph import connected_components, hops_from
 from tableprep.operators.joins import (
+    distinct_keys,
     fits_broadcast,
+    load_counts_by_key,
     lookup,
     matched_rows,
     new_rows,
@@ -25,6 +27,7 @@ from tableprep.operators.joins import (
 )
 from tableprep.operators.shape import (
     anomaly_rows,
+    first_rows,
     cast_columns,
     drop_columns,
     drop_null_rows,
@@ -41,7 +44,31 @@ from tableprep.operators.shape import (
     top_rows,
 )
 
+from tableprep.operators.transforms import (
+    array_to_columns,
+    band,
+    derive_key,
+    multiply_columns,
+    parse_dates,
+    prefix_key,
+    recode_below,
+    replace_text,
+    split_column,
+)
+
 __all__ = [
+    "array_to_columns",
+    "band",
+    "derive_key",
+    "distinct_keys",
+    "first_rows",
+    "load_counts_by_key",
+    "multiply_columns",
+    "parse_dates",
+    "prefix_key",
+    "recode_below",
+    "replace_text",
+    "split_column",
     "anomaly_rows",
     "cast_columns",
     "column_stats",

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableprep.functions.columns import any_null, col
+from tableprep.operators.aggregates import load_counts
 
 # Largest lookup table shipped whole to every task.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -36,6 +37,11 @@ def matched_rows(existing: DataFrame, incoming: DataFrame, keys: Sequence[str])
     return joined.select(*[col(c) for c in existing.columns])
 
 
+def load_counts_by_key(incoming: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row: stored rows the batch matches (``matched``) and incoming rows that are new (``new_rows``)."""
+    return load_counts(matched_rows(existing, incoming, keys), new_rows(incoming, existing, keys))
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """Whether a table has at most ``max_rows`` rows (reads at most one more)."""
     return df.limit(max_rows + 1).count() <= max_rows

@@ -112,6 +112,13 @@ def top_rows(df: DataFrame, n: int, order: Sequence[Column], rank_name: str = "r
     return best.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)))
 
 
+def first_rows(df: DataFrame, n: int, order_by: Sequence[Column] | None = None) -> DataFrame:
+    """A preview of ``n`` rows; with ``order_by`` the first ``n`` in that order, repeatably."""
+    if order_by is None:
+        return df.limit(n)
+    return df.orderBy(*order_by).limit(n)
+
+
 def rebalance(df: DataFrame, n: int) -> DataFrame:
     """Round-robin redistribution into ``n`` partitions; rows are unchanged."""
     return df.repartition(n)

@@ -42,6 +42,11 @@ def month_share(flights: DataFrame, year: str = "2005") -> DataFrame:
     )
 
 
+def airport_seasonality(flights: DataFrame, year: str = "2005") -> DataFrame:
+    """The airline command's report: each airport's month mix for one year."""
+    return month_share(flights, year)
+
+
 def run_airport_month_totals(spark: SparkSession, tables: str) -> DataFrame:
     return month_totals(read_named_table(spark, tables, "flight_stats"))
 

@@ -106,7 +106,7 @@ def tag_catalog_rows(raw: DataFrame) -> DataFrame:
     return tag_problems(raw, shifted_row_checks())
 
 
-def authors_per_language(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
+def authors_per_language(raw: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per language text: exact rows with an author and estimated distinct authors."""
     return (
         raw.where(F.col("bibliography_author_name").isNotNull())

@@ -25,6 +25,11 @@ def card_values(series: DataFrame) -> DataFrame:
     return series.withColumn("total_units_value", plain_double("Data_value") * plain_double("Magnitude"))
 
 
+def card_totals(series: DataFrame) -> DataFrame:
+    """The card enrichment: every row with its unrounded ``total_units_value``."""
+    return card_values(series)
+
+
 def top_values(series: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` rows with the largest enriched value, ranked."""
     order = [F.col("total_units_value").desc(), F.col("Series_reference"), F.col("Period")]

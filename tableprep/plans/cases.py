@@ -29,6 +29,11 @@ def event_dates(cases: DataFrame) -> DataFrame:
     return cases.withColumn("EventDateParsed", parse_date("EventDate", EVENT_DATE_PATTERN)).drop("EventDate")
 
 
+def case_dates(cases: DataFrame) -> DataFrame:
+    """The case command's report: rows with their parsed event date."""
+    return event_dates(cases)
+
+
 def county_daily_peak(cases: DataFrame) -> DataFrame:
     """Per county and event date: reports, highest and mean rate."""
     parsed = event_dates(cases).where(F.col("EventDateParsed").isNotNull())

@@ -122,8 +122,12 @@ def ping_percentiles(pings: DataFrame, makers: DataFrame, accuracy: int = 10_000
     )
 
 
-def distinct_destinations(pings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per source: exact probes and an HyperLogLog++ estimate of distinct destinations."""
+def distinct_destinations(pings: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Per source: exact probes and an HyperLogLog++ estimate of distinct destinations.
+
+    The sketch has a fixed size per group; a relative standard error of 2%
+    keeps 95% of estimates within 4% while holding each buffer to a few KB.
+    """
     return (
         pings.where(F.col("source").isNotNull() & F.col("destination").isNotNull())
         .groupBy("source")
@@ -150,6 +154,22 @@ def heavy_hitter_sources(pings: DataFrame, fraction: str = "0.01") -> DataFrame:
     )
 
 
+def network_report(pings: DataFrame, makers: DataFrame) -> dict[str, DataFrame]:
+    """The network command's four outputs, each a DataFrame over the same probes.
+
+    ``bands``: ``(Transmitter_id, Category)``; ``incomplete``: one-row count of
+    incomplete probes; ``anomalies``: ``(source, destination)`` of complete
+    probes with a non-zero ping; ``manufacturers``: ``(Transmitter_id,
+    Manufacturer)``.
+    """
+    return {
+        "bands": link_bands(pings),
+        "incomplete": link_null_row_count(pings),
+        "anomalies": ping_anomalies(pings),
+        "manufacturers": transmitter_manufacturers(pings, makers),
+    }
+
+
 def connected_groups(pings: DataFrame) -> DataFrame:
     """Each transmitter with the smallest name of its undirected connected network."""
     return connected_components(pings.select("source", "destination"), "source", "destination")

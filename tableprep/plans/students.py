@@ -49,6 +49,11 @@ def student_grade_rows(sheets: DataFrame, width: int = WIDTH, pass_mark: int = P
     return distinct_rows(recoded_grades(sheets, width, pass_mark, label))
 
 
+def student_grades(sheets: DataFrame, width: int = WIDTH, pass_mark: int = PASS_MARK) -> DataFrame:
+    """The student command's report: recoded grade rows, deduplicated, ready to load by name."""
+    return student_grade_rows(sheets, width, pass_mark)
+
+
 def insert_new(stored: DataFrame, incoming: DataFrame, next_id: int) -> DataFrame:
     """Incoming rows whose name is not stored, with new ids from ``next_id`` on.
 

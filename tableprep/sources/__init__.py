@@ -17,6 +17,8 @@ from tableprep.sources.readers import (
 )
 from tableprep.sources.sinks import (
     ensure_not_input,
+    merge_into_jdbc,
+    merge_sql,
     write_csv,
     write_jdbc_append,
     write_jdbc_overwrite,
@@ -27,6 +29,8 @@ from tableprep.sources.storage import cut_lineage, new_folder, work_root
 __all__ = [
     "cut_lineage",
     "ensure_not_input",
+    "merge_into_jdbc",
+    "merge_sql",
     "name_blank_headers",
     "new_folder",
     "read_by_format",

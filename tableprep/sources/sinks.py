@@ -76,3 +76,50 @@ def write_jdbc_append(
 def write_jdbc_overwrite(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
     """Replace a database table, schema included."""
     df.write.mode("overwrite").option("truncate", False).jdbc(url, table, properties=properties or {})
+
+
+def merge_sql(table: str, staging: str, keys: Sequence[str], columns: Sequence[str]) -> str:
+    """A standard SQL ``MERGE`` of a staging table into a target table by key.
+
+    Matched rows take the staged values; unmatched staged rows are inserted.
+    Identifiers are double-quoted so their case is kept.
+    """
+
+    def q(name: str) -> str:
+        return '"' + name.replace('"', '""') + '"'
+
+    on = " AND ".join(f"t.{q(k)} = s.{q(k)}" for k in keys)
+    values = [c for c in columns if c not in keys]
+    update = ", ".join(f"{q(c)} = s.{q(c)}" for c in values)
+    insert_cols = ", ".join(q(c) for c in columns)
+    insert_vals = ", ".join(f"s.{q(c)}" for c in columns)
+    matched = f" WHEN MATCHED THEN UPDATE SET {update}" if values else ""
+    return (
+        f"MERGE INTO {table} t USING {staging} s ON {on}{matched} "
+        f"WHEN NOT MATCHED THEN INSERT ({insert_cols}) VALUES ({insert_vals})"
+    )
+
+
+def merge_into_jdbc(
+    df: DataFrame,
+    url: str,
+    table: str,
+    keys: Sequence[str],
+    execute,
+    staging_table: str | None = None,
+    properties: dict | None = None,
+) -> str:
+    """Upsert a DataFrame into a database table by key, in one database statement.
+
+    Rows are written in parallel to a staging table (replaced each time), then
+    ``execute(sql)`` -- a callable the caller supplies, holding its own database
+    connection -- runs one ``MERGE``, so the target changes in a single
+    transaction and keeps its database-assigned ids.  Returns the statement.
+    The batch must hold each key at most once (see
+    ``tableprep.operators.joins.split_upsert_batch``).
+    """
+    staging = staging_table or f"{table}_staging"
+    write_jdbc_overwrite(df, url, staging, properties)
+    statement = merge_sql(table, staging, keys, df.columns)
+    execute(statement)
+    return statement
