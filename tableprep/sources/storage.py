@@ -2,9 +2,10 @@
 
 Jobs never write next to their input and never reuse a folder: each output
 goes to a new folder under a shared root.  The root is the cluster's
-``spark.checkpoint.dir`` (a shared file system on a real cluster).  Only when
-the session has none -- a laptop or a test run -- is a fresh local folder
-created and registered as the checkpoint folder.
+``spark.checkpoint.dir`` (a shared file system on a real cluster).  Only a
+local-mode session without one -- a laptop or a test run -- gets a fresh
+local folder, registered as its checkpoint folder; on a cluster a missing
+setting is an error, since executors cannot share a machine-local folder.
 """
 
 from __future__ import annotations
@@ -24,6 +25,14 @@ def _context_checkpoint_dir(spark: SparkSession) -> str | None:
         return None
 
 
+def _is_local(spark: SparkSession) -> bool:
+    try:
+        master = spark.sparkContext.master
+    except Exception:
+        master = spark.conf.get("spark.master", "")
+    return str(master).startswith("local")
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for job outputs and lineage cuts."""
     root = None
@@ -34,6 +43,10 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = _context_checkpoint_dir(spark)
     if not root:
+        if not _is_local(spark):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder on a file system shared by the driver and executors"
+            )
         root = tempfile.mkdtemp(prefix="tableprep-")
         try:
             spark.conf.set(_CHECKPOINT_KEY, root)
