@@ -19,7 +19,7 @@ from tableprep.operators.aggregates import distinct_rows, load_counts
 from tableprep.operators.joins import matched_rows, new_rows, next_id_after, upsert, with_new_ids
 from tableprep.sources.readers import read_named_table, read_rows_where_in
 from tableprep.sources.sinks import write_parquet
-from tableprep.sources.storage import new_folder
+from tableprep.sources.storage import cut_lineage, new_folder
 
 KEY = ["name"]
 WIDTH = 5
@@ -114,8 +114,9 @@ class LoadResult:
 def load_new_students(spark: SparkSession, stored: DataFrame, incoming: DataFrame, target: str) -> LoadResult:
     """Insert-if-absent load of a batch into the grade table folder ``target``.
 
-    When ``target`` has no table yet it is created from ``stored``.  Counts are
-    taken before the append; only rows whose name the target does not hold
+    When ``target`` has no table yet it is created from ``stored``.  The batch
+    is written once to the shared folder, so the counts and the insert read
+    it rather than recompute it.  Counts are taken before the append; only rows whose name the target does not hold
     are appended, so a rerun after a stop adds no duplicate named rows.
     """
     try:
@@ -123,6 +124,7 @@ def load_new_students(spark: SparkSession, stored: DataFrame, incoming: DataFram
     except Exception:
         write_parquet(stored.select(*STORED_COLUMNS), target)
         current = spark.read.parquet(target)
+    incoming = cut_lineage(incoming, "student_grade_incoming")
     counts = student_load_counts(current, incoming).first()
     fresh = insert_new(current, incoming, next_id_after(current, "id"))
     staged = new_folder(spark, "student_grade_batch")
@@ -136,9 +138,12 @@ def merge_students(
 ) -> tuple[str, str]:
     """Upsert a batch into a new table folder; rejected batch rows go to a quarantine folder.
 
-    The merged table is written by one job, so it appears whole or not at
-    all; the stored input is never overwritten.
+    The batch is written once to the shared folder so that the quarantine and
+    the merge read it instead of recomputing it.  The merged table is written
+    by one job, so it appears whole or not at all; the stored input is never
+    overwritten.
     """
+    incoming = cut_lineage(incoming, "student_grade_incoming")
     merged, rejected = upsert(stored, incoming, KEY, id_column="id", next_id=next_id_after(stored, "id"))
     write_parquet(rejected, quarantine)
     write_parquet(merged.select(*STORED_COLUMNS), target)

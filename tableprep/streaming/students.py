@@ -1,10 +1,10 @@
 """Streaming load of grade sheets into the grade table.
 
 The target folder holds a snapshot of the stored table taken when the stream
-starts (``batch_id=-1``) and one folder per micro-batch.  A batch inserts its
-distinct recoded rows whose name was not in the snapshot (NULL names always
-count as new) and which no earlier batch inserted; a replayed batch replaces
-its own folder, so restarts neither lose nor repeat rows.
+starts (``batch_id=-1``) and one folder per micro-batch.  The stream inserts
+each distinct recoded row once, when its name was not in the snapshot (NULL
+names always count as new); a replayed batch replaces its own folder, so
+restarts neither lose nor repeat rows.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tableprep.operators.joins import new_rows, next_id_after, with_new_ids
+from tableprep.operators.joins import distinct_keys, with_new_ids
 from tableprep.plans.students import KEY, ROW_COLUMNS, STORED_COLUMNS, recoded_grades
 from tableprep.sources.readers import read_named_table
 from tableprep.sources.storage import new_folder
@@ -24,31 +24,49 @@ SHEET_SCHEMA = StructType([StructField("Student_Name", StringType()), StructFiel
 SNAPSHOT_BATCH = -1
 
 
+IDS = "_ids"
+
+
+def _ids_path(target: str, batch_id: int | None = None) -> str:
+    base = f"{target.rstrip('/')}/{IDS}"
+    return base if batch_id is None else f"{base}/{BATCH_COLUMN}={batch_id}"
+
+
+def _write_last_id(spark: SparkSession, target: str, batch_id: int, last_id: int) -> None:
+    spark.createDataFrame([(last_id,)], "last_id bigint").coalesce(1).write.mode("overwrite").parquet(
+        _ids_path(target, batch_id)
+    )
+
+
 def insert_batch(target: str):
-    """foreachBatch function that appends a batch's new rows to the target."""
+    """foreachBatch function that appends a batch's new rows with fresh ids.
+
+    The rows arrive already deduplicated across the stream and filtered
+    against the snapshot's names.  The next id comes from a small side table
+    (``_ids``) holding the last id each batch used, so a batch never scans
+    the target table.
+    """
 
     def process(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        table = read_batches(spark, target)
-        snapshot = table.where(F.col(BATCH_COLUMN) == SNAPSHOT_BATCH).select(*STORED_COLUMNS)
-        earlier = table.where((F.col(BATCH_COLUMN) != SNAPSHOT_BATCH) & (F.col(BATCH_COLUMN) != batch_id))
-        rows = df.select(*ROW_COLUMNS).distinct()
-        fresh = new_rows(rows, snapshot, KEY)
-        inserted = earlier.select(*ROW_COLUMNS)
-        same = [fresh[c].eqNullSafe(inserted[c]) for c in ROW_COLUMNS]
-        unseen = fresh.join(inserted, same, "left_anti")
-        start = next_id_after(table.where(F.col(BATCH_COLUMN) != batch_id), "id")
-        write_batch(with_new_ids(unseen, "id", start).select(*STORED_COLUMNS), target, batch_id)
+        marks = spark.read.parquet(_ids_path(target)).where(F.col(BATCH_COLUMN) < batch_id)
+        start = int(marks.agg(F.max("last_id")).first()[0]) + 1
+        rows = with_new_ids(df.select(*ROW_COLUMNS), "id", start).select(*STORED_COLUMNS)
+        write_batch(rows, target, batch_id)
+        top = spark.read.parquet(batch_path(target, batch_id)).agg(F.max("id")).first()[0]
+        _write_last_id(spark, target, batch_id, start - 1 if top is None else int(top))
 
     return process
 
 
 def ensure_snapshot(spark: SparkSession, stored: DataFrame, target: str) -> None:
-    """Write the starting snapshot of the stored table once per target."""
+    """Write the starting snapshot of the stored table, and its last id, once per target."""
     try:
-        spark.read.parquet(batch_path(target, SNAPSHOT_BATCH)).limit(1).count()
+        spark.read.parquet(_ids_path(target, SNAPSHOT_BATCH)).limit(1).count()
     except Exception:
-        stored.select(*STORED_COLUMNS).write.parquet(batch_path(target, SNAPSHOT_BATCH))
+        stored.select(*STORED_COLUMNS).write.mode("overwrite").parquet(batch_path(target, SNAPSHOT_BATCH))
+        top = spark.read.parquet(batch_path(target, SNAPSHOT_BATCH)).agg(F.max("id")).first()[0]
+        _write_last_id(spark, target, SNAPSHOT_BATCH, 0 if top is None else int(top))
 
 
 def start_grade_stream_insert(
@@ -62,12 +80,20 @@ def start_grade_stream_insert(
     file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
+    """Stream grade sheets into the target folder, inserting rows new since the snapshot.
+
+    Rows are deduplicated across the whole stream by the query's own state,
+    and rows whose name the snapshot holds are removed by a join against the
+    snapshot's distinct names; each micro-batch then only numbers and writes
+    its rows.
+    """
     ensure_snapshot(spark, stored, target)
+    snapshot = spark.read.parquet(batch_path(target, SNAPSHOT_BATCH))
     sheets = file_stream(spark, source, SHEET_SCHEMA, file_pattern, max_files_per_trigger=max_files_per_trigger)
+    rows = recoded_grades(sheets).dropDuplicates(ROW_COLUMNS).join(distinct_keys(snapshot, KEY), KEY, "left_anti")
     trigger = {"availableNow": True} if available_now else {"processingTime": interval}
     return (
-        recoded_grades(sheets)
-        .writeStream.option("checkpointLocation", checkpoint)
+        rows.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(insert_batch(target))
         .trigger(**trigger)
         .start()
