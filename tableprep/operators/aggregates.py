@@ -1,6 +1,6 @@
 """Aggregations.
 
-All of them are single ``groupBy().agg()`` or ``agg()`` calls over algebraic
+All of them are ``groupBy().agg()`` or ``agg()`` calls over algebraic
 functions (sum, count, min, max, sketches), so Spark combines partial results
 inside each task before the exchange: a key that holds a third of the rows
 sends one partial row per task, not its rows.
@@ -43,13 +43,21 @@ def share_pivot(
     ``buckets`` lists ``(column name, bucket value)`` pairs.  Each cell is
     ``100 * sum(value in bucket) / sum(value)``: a bucket without values is 0,
     and a NULL or zero total makes every cell NULL.  Rows in no listed bucket
-    count toward the total only.  All cells come from one aggregation, so
-    the table is shuffled once, as partial sums.
+    count toward the total only.
+
+    The values are summed once per (key, bucket) -- one exact sum per input
+    row, combined inside tasks before the shuffle -- and the small per-bucket
+    result is then pivoted, instead of evaluating every bucket's conditional
+    sum on every input row.
     """
     key_cols = [col(k) if isinstance(k, str) else k for k in keys]
-    sums = [F.sum(F.when(bucket == F.lit(b), value).otherwise(F.lit(0))).alias(f"__b{i}") for i, (_, b) in enumerate(buckets)]
-    agg = df.groupBy(*key_cols).agg(F.sum(value).alias("__total"), *sums)
-    key_names = agg.columns[: len(key_cols)]
+    per_bucket = df.groupBy(*key_cols, bucket.alias("__bucket")).agg(F.sum(value).alias("__sum"))
+    key_names = per_bucket.columns[: len(key_cols)]
+    sums = [
+        F.sum(F.when(F.col("__bucket") == F.lit(b), F.col("__sum")).otherwise(F.lit(0))).alias(f"__b{i}")
+        for i, (_, b) in enumerate(buckets)
+    ]
+    agg = per_bucket.groupBy(*[col(k) for k in key_names]).agg(F.sum("__sum").alias("__total"), *sums)
     return agg.select(
         *[col(k) for k in key_names],
         *[percent(F.col(f"__b{i}"), F.col("__total")).alias(label) for i, (label, _) in enumerate(buckets)],
@@ -84,7 +92,7 @@ def column_stats(df: DataFrame, value: Column, name: str) -> DataFrame:
     return df.agg(
         F.max(value).alias(f"max_{name}"),
         F.min(value).alias(f"min_{name}"),
-        (as_double(F.sum(value)) / F.count(value)).alias(f"mean_{name}"),
+        F.when(F.count(value) > 0, as_double(F.sum(value)) / F.count(value)).alias(f"mean_{name}"),
     )
 
 

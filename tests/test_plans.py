@@ -35,11 +35,12 @@ def test_no_python_evaluation(spark, job):
     assert not any(node in text for node in PYTHON_NODES)
 
 
-def test_share_pivot_shuffles_once(spark):
+def test_share_pivot_sums_once_per_bucket_then_pivots(spark):
     df = farm.run_farm_stand_month_share(spark, tables("sf0.001"))
     df.collect()
     text = plan_text(df)
-    assert text.count("Exchange hashpartitioning") == 1
+    # One exchange of partial sums per (stand, month), one of per-stand rows.
+    assert text.count("Exchange hashpartitioning") == 2
 
 
 def test_lookup_is_broadcast(spark):
