@@ -29,6 +29,26 @@ def delay_rate(flights: DataFrame) -> DataFrame:
     return agg.withColumn("delayed_pct", percent(F.col("delayed"), F.col("flights")))
 
 
+def cancellation_rate(flights: DataFrame) -> DataFrame:
+    """Per airport and year: flights, cancelled, diverted and on-time counts with their percentages.
+
+    Percentages are of the flight total; NULL when the total is NULL or 0.
+    """
+    agg = flights.groupBy(F.col("airport_code"), F.col("time_year").alias("year")).agg(
+        F.sum("statistics_flights_total").cast("bigint").alias("flights"),
+        F.sum("statistics_flights_cancelled").cast("bigint").alias("cancelled"),
+        F.sum("statistics_flights_diverted").cast("bigint").alias("diverted"),
+        F.sum("statistics_flights_on_time").cast("bigint").alias("on_time"),
+    )
+    return agg.withColumns(
+        {
+            "cancelled_pct": percent(F.col("cancelled"), F.col("flights")),
+            "diverted_pct": percent(F.col("diverted"), F.col("flights")),
+            "on_time_pct": percent(F.col("on_time"), F.col("flights")),
+        }
+    )
+
+
 def month_share(flights: DataFrame, year: str = "2005") -> DataFrame:
     """Per airport, each month's share of its flights in periods labelled with ``year``.
 
@@ -55,6 +75,10 @@ def run_airport_delay_rate(spark: SparkSession, tables: str) -> DataFrame:
     return delay_rate(read_named_table(spark, tables, "flight_stats"))
 
 
+def run_airport_cancellation_rate(spark: SparkSession, tables: str) -> DataFrame:
+    return cancellation_rate(read_named_table(spark, tables, "flight_stats"))
+
+
 def run_airport_month_share(spark: SparkSession, tables: str) -> DataFrame:
     return month_share(read_named_table(spark, tables, "flight_stats"))
 
@@ -86,3 +110,16 @@ SELECT airport_code,
        {_SHARE_CELLS}
 FROM v GROUP BY airport_code
 """
+
+_PCT = "CASE WHEN sum(statistics_flights_total) <> 0 THEN 100.0::DOUBLE * CAST(sum({c}) AS DOUBLE) / CAST(sum(statistics_flights_total) AS DOUBLE) END"
+
+AIRPORT_CANCELLATION_RATE_SQL = f"""
+SELECT airport_code, time_year AS year, CAST(sum(statistics_flights_total) AS BIGINT) AS flights,
+       CAST(sum(statistics_flights_cancelled) AS BIGINT) AS cancelled,
+       CAST(sum(statistics_flights_diverted) AS BIGINT) AS diverted,
+       CAST(sum(statistics_flights_on_time) AS BIGINT) AS on_time,
+       {_PCT.format(c="statistics_flights_cancelled")} AS cancelled_pct,
+       {_PCT.format(c="statistics_flights_diverted")} AS diverted_pct,
+       {_PCT.format(c="statistics_flights_on_time")} AS on_time_pct
+FROM flight_stats GROUP BY 1, 2
+"""

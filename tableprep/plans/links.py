@@ -170,6 +170,23 @@ def network_report(pings: DataFrame, makers: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def report_summary(pings: DataFrame) -> DataFrame:
+    """One monitoring row for a run of the network report, from a single scan.
+
+    ``probes`` all rows; ``incomplete_rows`` rows missing a measured value;
+    ``anomalies`` complete probes with a non-zero ping; ``overloaded`` complete
+    probes above the congested bound; ``sources`` distinct non-NULL sources.
+    """
+    complete = ~incomplete()
+    return pings.agg(
+        F.count(F.lit(1)).alias("probes"),
+        F.count_if(incomplete()).alias("incomplete_rows"),
+        F.count_if(complete & (F.col("ping") != 0)).alias("anomalies"),
+        F.count_if(complete & (F.col("ping") > F.lit(BAND_BOUNDS[-1]))).alias("overloaded"),
+        F.count_distinct("source").alias("sources"),
+    )
+
+
 def connected_groups(pings: DataFrame) -> DataFrame:
     """Each transmitter with the smallest name of its undirected connected network."""
     return connected_components(pings.select("source", "destination"), "source", "destination")
@@ -231,6 +248,10 @@ def run_heavy_hitter_sources(spark: SparkSession, tables: str) -> DataFrame:
     return heavy_hitter_sources(_pings(spark, tables))
 
 
+def run_link_report_summary(spark: SparkSession, tables: str) -> DataFrame:
+    return report_summary(_pings(spark, tables))
+
+
 def run_link_connected_groups(spark: SparkSession, tables: str) -> DataFrame:
     return connected_groups(_pings(spark, tables))
 
@@ -300,6 +321,15 @@ SELECT s.source, CAST(s.probes AS BIGINT) AS probes, CAST(s.probes AS DOUBLE) /
 FROM s, n WHERE s.probes * 100 > n.total
 """
 
+LINK_REPORT_SUMMARY_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS probes,
+       CAST(count(*) FILTER (WHERE {_INCOMPLETE_SQL}) AS BIGINT) AS incomplete_rows,
+       CAST(count(*) FILTER (WHERE NOT {_INCOMPLETE_SQL} AND ping <> 0) AS BIGINT) AS anomalies,
+       CAST(count(*) FILTER (WHERE NOT {_INCOMPLETE_SQL} AND ping > 100) AS BIGINT) AS overloaded,
+       CAST(count(DISTINCT source) AS BIGINT) AS sources
+FROM link_pings
+"""
+
 LINK_CONNECTED_GROUPS_SQL = """
 WITH RECURSIVE e AS (
   SELECT DISTINCT source AS a, destination AS b FROM link_pings WHERE source IS NOT NULL AND destination IS NOT NULL
