@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tableprep.functions.columns import recode_below, split_tokens
 from tableprep.operators.aggregates import distinct_rows, load_counts
@@ -28,6 +29,9 @@ FAIL_LABEL = "R"
 GRADE_COLUMNS = [f"grade_{i}" for i in range(1, WIDTH + 1)]
 ROW_COLUMNS = ["name", *GRADE_COLUMNS]
 STORED_COLUMNS = ["id", *ROW_COLUMNS]
+STORED_SCHEMA = StructType(
+    [StructField("id", LongType()), *[StructField(c, StringType()) for c in ROW_COLUMNS]]
+)
 
 
 def recoded_grades(

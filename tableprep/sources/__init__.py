@@ -2,6 +2,7 @@
 
 from tableprep.sources.readers import (
     name_blank_headers,
+    plain_header_names,
     read_by_format,
     read_csv,
     read_csv_inferred,
@@ -33,6 +34,7 @@ __all__ = [
     "merge_sql",
     "name_blank_headers",
     "new_folder",
+    "plain_header_names",
     "read_by_format",
     "read_csv",
     "read_csv_inferred",

@@ -57,6 +57,19 @@ def _header_name(name: str, position: int) -> str:
     return name
 
 
+def plain_header_names(df: DataFrame) -> DataFrame:
+    """Flatten export headers: dots and spaces become underscores, and such names are lower-cased.
+
+    ``Engine Information.Driveline`` becomes ``engine_information_driveline``;
+    names without dots or spaces keep their case.
+    """
+    mapping = {}
+    for name in df.columns:
+        if "." in name or " " in name:
+            mapping[name] = re.sub(r"[. ]", "_", name).lower()
+    return df.withColumnsRenamed(mapping) if mapping else df
+
+
 def read_csv(
     spark: SparkSession,
     path: str | Sequence[str],
