@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tableprep.functions.columns import any_null, col
 from tableprep.operators.aggregates import load_counts
 
-# Largest lookup table shipped whole to every task.
+# Largest lookup table shipped whole to every task: rows and bytes.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,9 +43,17 @@ def load_counts_by_key(incoming: DataFrame, existing: DataFrame, keys: Sequence[
     return load_counts(matched_rows(existing, incoming, keys), new_rows(incoming, existing, keys))
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether a table has at most ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether a table is small enough to ship to every task.
+
+    Reads at most ``max_rows + 1`` rows and measures them as JSON text, a
+    generous bound on their in-memory size; the table fits when it has at
+    most ``max_rows`` rows and ``max_bytes`` bytes.
+    """
+    sample = df.limit(max_rows + 1)
+    size = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*[col(c) for c in df.columns])))), F.lit(0))
+    rows, nbytes = sample.agg(F.count(F.lit(1)), size).first()
+    return rows <= max_rows and nbytes <= max_bytes
 
 
 def lookup(
@@ -54,13 +63,15 @@ def lookup(
     dimension_key: str,
     values: Sequence[str],
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Left lookup of ``values`` for the key expression ``key``.
 
     The dimension is reduced to one row per key, so the row count of ``df``
-    never changes; a miss or a NULL key gives NULL values.  A dimension
-    within ``max_broadcast_rows`` is shipped to every task and ``df`` is not
-    shuffled; a larger one is joined by a shuffle.
+    never changes; a miss or a NULL key gives NULL values.  A reduced
+    dimension within ``max_broadcast_rows`` rows and ``max_broadcast_bytes``
+    bytes is shipped to every task and ``df`` is not shuffled; a larger one is
+    joined by a shuffle, where adaptive execution splits hot keys.
     """
     key_name = "__lookup_key"
     dim = (
@@ -68,7 +79,7 @@ def lookup(
         .where(F.col(key_name).isNotNull())
         .dropDuplicates([key_name])
     )
-    if fits_broadcast(dimension, max_broadcast_rows):
+    if fits_broadcast(dim, max_broadcast_rows, max_broadcast_bytes):
         dim = F.broadcast(dim)
     keyed = df.withColumn(key_name, key)
     return keyed.join(dim, key_name, "left").drop(key_name)

@@ -90,6 +90,13 @@ def test_upsert_twice_equals_once(spark):
     assert multiset(once.collect()) == multiset(twice.collect())
 
 
+def test_lookup_falls_back_to_a_shuffle_join(spark):
+    df = spark.createDataFrame([("ans1",), ("zzz9",)], "s string")
+    dim = spark.createDataFrame([("ans", "A")], "k string, v string")
+    out = lookup(df, F.substring("s", 1, 3), dim, "k", ["v"], max_broadcast_rows=0)
+    assert multiset(out.collect()) == multiset([("ans1", "A"), ("zzz9", None)])
+
+
 def test_lookup_keeps_row_count_and_broadcasts(spark):
     df = spark.createDataFrame([("ans1",), ("xx",), (None,), ("zzz9",), ("ans2",)], "s string")
     dim = spark.createDataFrame([("ans", "A"), ("ans", "A again"), ("xty", "X")], "k string, v string")
@@ -98,6 +105,7 @@ def test_lookup_keeps_row_count_and_broadcasts(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastNestedLoopJoin" in plan
     assert fits_broadcast(dim, 3) and not fits_broadcast(dim, 2)
+    assert not fits_broadcast(dim, 3, max_bytes=20)
 
 
 def test_share_pivot_cells(spark):
