@@ -88,7 +88,7 @@ def _ordered_ids(edges: DataFrame, src: str, dst: str) -> DataFrame:
     return cut_lineage(names, "node_ids")
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     Edges are undirected; NULL ends are ignored.  Uses the alternating
@@ -103,12 +103,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     by_dst = ids.select(F.col("name").alias(dst), F.col("id").alias("__b"))
     numbered = edges.select(src, dst).join(by_src, src).join(by_dst, dst)
     e = cut_lineage(_undirected(numbered, "__a", "__b"), "components")
-    for _ in range(max_rounds):
-        if _is_star_forest(e):
-            break
+    while not _is_star_forest(e):
         e = cut_lineage(_small_star(_large_star(e)), "components")
-    else:
-        raise RuntimeError("connected components did not converge")
     # In the final stars every non-root node has exactly one edge, to its root.
     roots = e.groupBy("hi").agg(F.min("lo").alias("root"))
     labelled = ids.join(roots, ids["id"] == roots["hi"], "left").select(
@@ -118,12 +114,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     return labelled.join(root_names, "root").select("name", "group_id")
 
 
-def hops_from(edges: DataFrame, start: str, src: str = "src", dst: str = "dst", max_rounds: int = 100_000) -> DataFrame:
+def hops_from(edges: DataFrame, start: str, src: str = "src", dst: str = "dst") -> DataFrame:
     """Breadth-first search: fewest directed hops from ``start`` to each reachable node.
 
     Each round joins the current frontier to the distinct edge table and keeps
     targets not reached in earlier rounds; each frontier is written once, and
-    the reached set is the union of the written frontiers.  Returns
+    the reached set is the union of the written frontiers.  The search runs
+    until a round reaches nothing new, however deep the graph.  Returns
     ``(name, hops)``; ``start`` has 0.
     """
     spark = edges.sparkSession
@@ -135,7 +132,9 @@ def hops_from(edges: DataFrame, start: str, src: str = "src", dst: str = "dst",
     )
     frontier = spark.createDataFrame([(start, 0)], "name string, hops int")
     levels = [frontier]
-    for depth in range(1, max_rounds + 1):
+    depth = 0
+    while True:
+        depth += 1
         reached = reduce(DataFrame.unionByName, levels)
         nxt = (
             frontier.select(F.col("name").alias("u"))

@@ -130,9 +130,16 @@ def read_csv_multiline(
     return reader.csv(path)
 
 
-def read_json_lines(spark: SparkSession, path: str | Sequence[str], schema: StructType | None = None) -> DataFrame:
-    """One JSON object per line; nested arrays and structs kept."""
-    reader = spark.read.options(multiLine=False, encoding="UTF-8")
+def read_json_lines(
+    spark: SparkSession, path: str | Sequence[str], schema: StructType | None = None, multi_line: bool = False
+) -> DataFrame:
+    """One JSON object per line; nested arrays and structs kept.
+
+    With ``multi_line`` each file holds one JSON document (an object or an
+    array of objects) that may span lines; such files are read whole by one
+    task each.
+    """
+    reader = spark.read.options(multiLine=multi_line, encoding="UTF-8")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableprep.plans.ingest import WIDGET_SCHEMA, complex_file, json_lines, pipe_delimited, raw_csv, text_lines, widget_xml
-from tableprep.sources import ensure_not_input, read_csv, write_csv, write_parquet
+from tableprep.sources import ensure_not_input, read_by_format, read_csv, write_csv, write_parquet
 from tests.helpers import multiset
 
 
@@ -100,3 +100,11 @@ def test_read_csv_all_text(spark, scratch):
     df = read_csv(spark, path)
     assert df.dtypes == [("a", "string"), ("b", "string")]
     assert multiset(df.collect()) == multiset([("1", "2.5"), (None, "x")])
+
+
+def test_multi_line_json_through_dispatch(spark, scratch):
+    path = os.path.join(scratch, "doc.json")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('[\n {"name": "a",\n  "wins": [["x"]]},\n {"name": "b", "wins": []}\n]\n')
+    df = read_by_format(spark, path, "Json", multi_line=True)
+    assert multiset(df.collect()) == multiset([("a", [["x"]]), ("b", [])])
