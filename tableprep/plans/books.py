@@ -161,8 +161,10 @@ def run_book_shifted_rows_quarantine(spark: SparkSession, tables: str, output: s
     output = output or new_folder(spark, "catalog_checked")
     tagged = tag_catalog_rows(_raw(spark, tables))
     quality = F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("bad"))
-    write_parquet(tagged.withColumn("quality", quality), output, partition_by=["quality"])
-    return spark.read.parquet(f"{output}/quality=bad").select("metadata_id", "reason")
+    rows = tagged.withColumn("quality", quality)
+    write_parquet(rows, output, partition_by=["quality"])
+    written = spark.read.schema(rows.schema).parquet(output)
+    return written.where(F.col("quality") == "bad").select("metadata_id", "reason")
 
 
 def run_book_authors_per_language_approx(spark: SparkSession, tables: str) -> DataFrame:

@@ -69,8 +69,10 @@ def run_case_date_quarantine(spark: SparkSession, tables: str, output: str | Non
     cases = read_named_table(spark, tables, "case_rates")
     parsed = cases.withColumn("EventDateParsed", parse_date("EventDate", EVENT_DATE_PATTERN))
     quality = F.when(F.col("EventDateParsed").isNull(), F.lit("bad")).otherwise(F.lit("good"))
-    write_parquet(parsed.withColumn("quality", quality), output, partition_by=["quality"])
-    return spark.read.parquet(f"{output}/quality=bad").select("OBJECTID", "EventDate")
+    rows = parsed.withColumn("quality", quality)
+    write_parquet(rows, output, partition_by=["quality"])
+    written = spark.read.schema(rows.schema).parquet(output)
+    return written.where(F.col("quality") == "bad").select("OBJECTID", "EventDate")
 
 
 def run_case_county_daily_peak(spark: SparkSession, tables: str) -> DataFrame:

@@ -232,11 +232,13 @@ SELECT (SELECT CAST(count(*) AS BIGINT) FROM student_grade WHERE name IN (SELECT
 
 STUDENT_FAIL_SHARE_BY_POSITION_SQL = f"""
 WITH r AS ({STUDENT_GRADE_ROWS_SQL}),
+p AS (SELECT unnest([1, 2, 3, 4, 5]) AS position),
 u AS (SELECT 1 AS position, grade_1 AS g FROM r UNION ALL SELECT 2, grade_2 FROM r UNION ALL
       SELECT 3, grade_3 FROM r UNION ALL SELECT 4, grade_4 FROM r UNION ALL SELECT 5, grade_5 FROM r)
-SELECT position, CAST(count(g) AS BIGINT) AS graded, CAST(count(*) FILTER (WHERE g = 'R') AS BIGINT) AS failed,
-       CASE WHEN count(g) > 0 THEN 100.0::DOUBLE * count(*) FILTER (WHERE g = 'R') / count(g) END AS fail_pct
-FROM u GROUP BY position
+SELECT p.position, CAST(count(u.g) AS BIGINT) AS graded,
+       CAST(count(*) FILTER (WHERE u.g = 'R') AS BIGINT) AS failed,
+       CASE WHEN count(u.g) > 0 THEN 100.0::DOUBLE * count(*) FILTER (WHERE u.g = 'R') / count(u.g) END AS fail_pct
+FROM p LEFT JOIN u ON u.position = p.position GROUP BY p.position
 """
 
 STUDENT_RECORDS_UNION_SQL = f"""
