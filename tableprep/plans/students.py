@@ -204,7 +204,8 @@ def run_student_fail_share_by_position(spark: SparkSession, tables: str) -> Data
 
 
 def run_student_records_union(spark: SparkSession, tables: str) -> DataFrame:
-    return records_union(_stored(spark, tables), _incoming(spark, tables))
+    # The union is deduplicated as a whole, so the batch need not be deduplicated first.
+    return records_union(_stored(spark, tables), recoded_grades(_sheets(spark, tables)))
 
 
 # -- reference SQL (DuckDB) over the raw tables, used to check the jobs ---------------
