@@ -31,6 +31,26 @@ def _read(spark: SparkSession, path: str, input_format: str | None, inferred: bo
     return plain_header_names(df)
 
 
+def _master_sale(spark, raw, args):
+    return {"books": books.catalog_clean(raw)}
+
+
+def _books(spark, raw, args):
+    return {"books": books.catalog_books(raw)}
+
+
+def _subjects(spark, raw, args):
+    return {"subjects": books.catalog_subjects(raw)}
+
+
+def _cars(spark, raw, args):
+    return {"cars": vehicles.car_records(raw)}
+
+
+def _generic_foods(spark, raw, args):
+    return {"foods": foods.food_subgroup(raw, args.sub_group)}
+
+
 def _student_subjects(spark: SparkSession, raw: DataFrame, args) -> dict[str, DataFrame]:
     rows = students.student_grades(raw)
     if args.target:
@@ -44,34 +64,34 @@ def _student_subjects(spark: SparkSession, raw: DataFrame, args) -> dict[str, Da
     return {"student_grade_rows": rows}
 
 
+def _farm_data(spark, raw, args):
+    return {"summary": farm.farm_summary(raw), "partitions": farm.sales_partition_report(raw, args.partitions)}
+
+
+def _airline(spark, raw, args):
+    return {"month_totals": airline.month_totals(raw), "month_share": airline.airport_seasonality(raw, args.year)}
+
+
+def _covid_19(spark, raw, args):
+    return {"cases": cases.case_dates(raw)}
+
+
 def _network_transit(spark: SparkSession, raw: DataFrame, args) -> dict[str, DataFrame]:
     makers = _read(spark, args.makers, None, False)
     return links.network_report(raw, makers)
 
 
-# Command name -> (reads with inferred types, job returning named results).
+# Command name -> (reads the export with inferred types, job returning named results).
 COMMANDS: dict[str, tuple[bool, Callable]] = {
-    "master-sale": (False, lambda spark, raw, args: {"books": books.catalog_clean(raw)}),
-    "books": (False, lambda spark, raw, args: {"books": books.catalog_books(raw)}),
-    "subjects": (False, lambda spark, raw, args: {"subjects": books.catalog_subjects(raw)}),
-    "cars": (False, lambda spark, raw, args: {"cars": vehicles.car_records(raw)}),
-    "generic-foods": (False, lambda spark, raw, args: {"foods": foods.food_subgroup(raw, args.sub_group)}),
+    "master-sale": (False, _master_sale),
+    "books": (False, _books),
+    "subjects": (False, _subjects),
+    "cars": (False, _cars),
+    "generic-foods": (False, _generic_foods),
     "student-subjects": (False, _student_subjects),
-    "farm-data": (
-        False,
-        lambda spark, raw, args: {
-            "summary": farm.farm_summary(raw),
-            "partitions": farm.sales_partition_report(raw, args.partitions),
-        },
-    ),
-    "airline": (
-        True,
-        lambda spark, raw, args: {
-            "month_totals": airline.month_totals(raw),
-            "month_share": airline.airport_seasonality(raw, args.year),
-        },
-    ),
-    "covid-19": (True, lambda spark, raw, args: {"cases": cases.case_dates(raw)}),
+    "farm-data": (False, _farm_data),
+    "airline": (True, _airline),
+    "covid-19": (True, _covid_19),
     "network-transit": (True, _network_transit),
 }
 
