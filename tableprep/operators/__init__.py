@@ -11,6 +11,7 @@ from tableprep.operators.aggregates import (
     null_row_count,
     percent,
     share_pivot,
+    stats_columns,
 )
 from tableprep.operators.graph import connected_components, hops_from
 from tableprep.operators.joins import (
@@ -97,6 +98,7 @@ __all__ = [
     "rename_columns",
     "select_as",
     "share_pivot",
+    "stats_columns",
     "sort_rows",
     "split_upsert_batch",
     "tag_problems",

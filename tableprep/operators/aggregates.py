@@ -87,13 +87,18 @@ def column_totals(df: DataFrame, columns: Mapping[str, Column] | Sequence[str])
     return df.agg(*[F.sum(c).alias(name) for name, c in items])
 
 
-def column_stats(df: DataFrame, value: Column, name: str) -> DataFrame:
-    """Global max, min and mean of one column, skipping NULLs."""
-    return df.agg(
-        F.max(value).alias(f"max_{name}"),
-        F.min(value).alias(f"min_{name}"),
+def stats_columns(value: Column, name: str) -> list[Column]:
+    """Max, min and mean of a column as doubles, skipping NULLs; NULL over no values."""
+    return [
+        as_double(F.max(value)).alias(f"max_{name}"),
+        as_double(F.min(value)).alias(f"min_{name}"),
         F.when(F.count(value) > 0, as_double(F.sum(value)) / F.count(value)).alias(f"mean_{name}"),
-    )
+    ]
+
+
+def column_stats(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """Global max, min and mean of one column, skipping NULLs, in one pass."""
+    return df.agg(*stats_columns(value, name))
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tableprep.functions.columns import month_number, plain_decimal, plain_double
 from tableprep.operators.aggregates import as_double, share_pivot
 from tableprep.operators.shape import top_rows
+from tableprep.plans.sql_fragments import decimal_sql, double_sql
 from tableprep.sources.readers import read_named_table
 from tableprep.sources.sinks import write_csv, write_parquet
 from tableprep.sources.storage import new_folder
@@ -82,31 +83,14 @@ def run_card_month_share(spark: SparkSession, tables: str) -> DataFrame:
     return month_share(_series(spark, tables))
 
 
-_WS = "[ \\t\\n\\v\\f\\r]*"
-
-
-def _double_sql(column: str) -> str:
-    return (
-        f"CASE WHEN regexp_full_match({column}, '{_WS}[+-]?[0-9]+(\\.[0-9]+)?{_WS}') "
-        f"THEN CAST(regexp_extract({column}, '[+-]?[0-9]+(\\.[0-9]+)?', 0) AS DOUBLE) END"
-    )
-
-
-def _decimal_sql(column: str) -> str:
-    return (
-        f"CASE WHEN regexp_full_match({column}, '{_WS}[+-]?[0-9]+(\\.[0-9]+)?{_WS}') "
-        f"THEN CAST(regexp_extract({column}, '[+-]?[0-9]+(\\.[0-9]+)?', 0) AS DECIMAL(38,12)) END"
-    )
-
-
 CARD_VALUE_TOTALS_SQL = f"""
 SELECT Series_reference, Period, Data_value, Magnitude, "Group",
-       {_double_sql('Data_value')} * {_double_sql('Magnitude')} AS total_units_value
+       {double_sql('Data_value')} * {double_sql('Magnitude')} AS total_units_value
 FROM card_series
 """
 
 CARD_TOP_VALUES_PREVIEW_SQL = f"""
-WITH v AS (SELECT Series_reference, Period, {_double_sql('Data_value')} * {_double_sql('Magnitude')} AS total_units_value
+WITH v AS (SELECT Series_reference, Period, {double_sql('Data_value')} * {double_sql('Magnitude')} AS total_units_value
            FROM card_series)
 SELECT CAST(row_number() OVER (ORDER BY total_units_value DESC, Series_reference, Period) AS INTEGER) AS rank,
        Series_reference, Period, total_units_value
@@ -115,7 +99,7 @@ ORDER BY total_units_value DESC, Series_reference, Period LIMIT 20
 """
 
 CARD_GROUP_PERIOD_TOTALS_SQL = f"""
-SELECT "Group", Period, CAST(count(*) AS BIGINT) AS rows, CAST(sum({_decimal_sql('Data_value')}) AS DOUBLE) AS total_value
+SELECT "Group", Period, CAST(count(*) AS BIGINT) AS rows, CAST(sum({decimal_sql('Data_value')}) AS DOUBLE) AS total_value
 FROM card_series GROUP BY 1, 2
 """
 
@@ -131,7 +115,7 @@ _CARD_CELLS = ",\n       ".join(
 )
 
 CARD_MONTH_SHARE_SQL = f"""
-WITH r AS (SELECT Series_reference, {_MONTH_SQL} AS m, {_decimal_sql('Data_value')} AS v FROM card_series)
+WITH r AS (SELECT Series_reference, {_MONTH_SQL} AS m, {decimal_sql('Data_value')} AS v FROM card_series)
 SELECT Series_reference,
        {_CARD_CELLS}
 FROM r GROUP BY Series_reference

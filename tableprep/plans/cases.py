@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.functions.columns import parse_date
+from tableprep.plans.sql_fragments import COUNTY_SQL, EVENT_DATE_SQL
 from tableprep.sources.readers import read_named_table
 from tableprep.sources.sinks import write_parquet
 from tableprep.sources.storage import new_folder
@@ -83,22 +84,16 @@ def run_case_rate_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     return rate_quantiles(read_named_table(spark, tables, "case_rates"))
 
 
-_PARSED_SQL = (
-    "CASE WHEN regexp_full_match(EventDate, '[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
-    "THEN CAST(try_strptime(EventDate, '%Y/%m/%d %H:%M:%S') AS DATE) END"
-)
-_COUNTY_SQL = "upper(regexp_replace(COUNTY, '^[ \\t\\n\\v\\f\\r]+|[ \\t\\n\\v\\f\\r]+$', '', 'g'))"
-
 CASE_EVENT_DATES_SQL = f"""
-SELECT OBJECTID, LE_ID, ENGLISH, COUNTY, GUID, P14_100k, {_PARSED_SQL} AS EventDateParsed FROM case_rates
+SELECT OBJECTID, LE_ID, ENGLISH, COUNTY, GUID, P14_100k, {EVENT_DATE_SQL} AS EventDateParsed FROM case_rates
 """
 
 CASE_DATE_QUARANTINE_SQL = f"""
-SELECT OBJECTID, EventDate FROM case_rates WHERE ({_PARSED_SQL}) IS NULL
+SELECT OBJECTID, EventDate FROM case_rates WHERE ({EVENT_DATE_SQL}) IS NULL
 """
 
 CASE_COUNTY_DAILY_PEAK_SQL = f"""
-SELECT {_COUNTY_SQL} AS county, {_PARSED_SQL} AS event_date, CAST(count(*) AS BIGINT) AS reports,
+SELECT {COUNTY_SQL} AS county, {EVENT_DATE_SQL} AS event_date, CAST(count(*) AS BIGINT) AS reports,
        max(P14_100k) AS max_rate, avg(P14_100k) AS mean_rate
-FROM case_rates WHERE ({_PARSED_SQL}) IS NOT NULL GROUP BY 1, 2
+FROM case_rates WHERE ({EVENT_DATE_SQL}) IS NOT NULL GROUP BY 1, 2
 """

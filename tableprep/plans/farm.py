@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.functions.columns import plain_decimal
-from tableprep.operators.aggregates import as_double, column_stats, share_pivot
+from tableprep.operators.aggregates import as_double, share_pivot, stats_columns
 from tableprep.operators.shape import partition_profile, rebalance, sort_rows, top_rows
+from tableprep.plans.sql_fragments import decimal_sql
 from tableprep.sources.readers import read_named_table
 from tableprep.sources.sinks import write_parquet
 from tableprep.sources.storage import new_folder
@@ -41,16 +42,10 @@ def sales() -> F.Column:
 
 
 def farm_summary(reports: DataFrame) -> DataFrame:
-    """One row: total of each amount column, and max, min, mean of total sales."""
+    """One row: total of each amount column, and max, min, mean of total sales, in one pass."""
     values = reports.select(*[plain_decimal(c).alias(c) for c in AMOUNTS])
     totals = [as_double(F.sum(c)).alias(c) for c in AMOUNTS]
-    v = F.col("total_sales")
-    stats = [
-        as_double(F.max(v)).alias("max_total_sales"),
-        as_double(F.min(v)).alias("min_total_sales"),
-        F.when(F.count(v) > 0, as_double(F.sum(v)) / F.count(v)).alias("mean_total_sales"),
-    ]
-    return values.agg(*totals, *stats)
+    return values.agg(*totals, *stats_columns(F.col("total_sales"), "total_sales"))
 
 
 def with_sales(reports: DataFrame) -> DataFrame:
@@ -116,17 +111,6 @@ def run_farm_partition_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 # -- reference SQL (DuckDB) over the raw tables, used to check the jobs ---------------
 
-_WS = "[ \\t\\n\\v\\f\\r]*"
-
-
-def decimal_sql(column: str) -> str:
-    """DuckDB expression reading a plain decimal text as DECIMAL(38,12)."""
-    return (
-        f"CASE WHEN regexp_full_match({column}, '{_WS}[+-]?[0-9]+(\\.[0-9]+)?{_WS}') "
-        f"THEN CAST(regexp_extract({column}, '[+-]?[0-9]+(\\.[0-9]+)?', 0) AS DECIMAL(38,12)) END"
-    )
-
-
 FARM_SALES_SUMMARY_SQL = f"""
 WITH v AS (SELECT {decimal_sql('total_sales')} AS s, {decimal_sql('total_snap_sales')} AS snap,
                   {decimal_sql('total_double_sales')} AS dbl FROM farm_reports)

@@ -18,6 +18,7 @@ from tableprep.operators.aggregates import null_row_count
 from tableprep.operators.graph import connected_components, hops_from
 from tableprep.operators.joins import lookup
 from tableprep.operators.shape import anomaly_rows, filter_equals
+from tableprep.plans.sql_fragments import INCOMPLETE_PROBE_SQL, PROBE_PREFIX_SQL
 from tableprep.sources.readers import read_named_table
 
 # The measured columns; a NULL in any of them makes a probe incomplete.
@@ -262,7 +263,7 @@ def run_link_hops_from_source(spark: SparkSession, tables: str) -> DataFrame:
 
 # -- reference SQL (DuckDB) over the raw tables, used to check the jobs ---------------
 
-_INCOMPLETE_SQL = "(source IS NULL OR destination IS NULL OR ping IS NULL OR errors IS NULL)"
+_INCOMPLETE_SQL = INCOMPLETE_PROBE_SQL
 
 LINK_BANDS_SQL = f"""
 SELECT CASE WHEN {_INCOMPLETE_SQL} THEN 'ERR' ELSE source END AS Transmitter_id,
@@ -279,7 +280,7 @@ LINK_PING_ANOMALIES_SQL = f"""
 SELECT source, destination FROM link_pings WHERE NOT {_INCOMPLETE_SQL} AND ping <> 0
 """
 
-_PREFIX_SQL = "CASE WHEN length(p.source) >= 3 THEN substr(p.source, 1, 3) END"
+_PREFIX_SQL = PROBE_PREFIX_SQL
 
 TRANSMITTER_MANUFACTURERS_SQL = f"""
 SELECT coalesce({_PREFIX_SQL}, 'ERR') AS Transmitter_id,

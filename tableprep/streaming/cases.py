@@ -9,6 +9,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from tableprep.functions.columns import parse_date
 from tableprep.plans.cases import EVENT_DATE_PATTERN, county_key
+from tableprep.plans.sql_fragments import COUNTY_SQL, EVENT_DATE_SQL
 from tableprep.sources.storage import new_folder
 from tableprep.streaming.common import batch_writer, file_stream, latest_per_key, read_batches, run_to_end
 
@@ -67,13 +68,8 @@ def run_case_county_daily_stream(spark: SparkSession, tables: str) -> DataFrame:
     return read_county_daily(spark, output)
 
 
-_PARSED_SQL = (
-    "CASE WHEN regexp_full_match(EventDate, '[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
-    "THEN CAST(try_strptime(EventDate, '%Y/%m/%d %H:%M:%S') AS DATE) END"
-)
-
 CASE_COUNTY_DAILY_STREAM_SQL = f"""
-SELECT upper(regexp_replace(COUNTY, '^[ \\t\\n\\v\\f\\r]+|[ \\t\\n\\v\\f\\r]+$', '', 'g')) AS county,
-       {_PARSED_SQL} AS event_date, CAST(count(*) AS BIGINT) AS reports, max(P14_100k) AS max_rate
-FROM case_rates WHERE ({_PARSED_SQL}) IS NOT NULL GROUP BY 1, 2
+SELECT {COUNTY_SQL} AS county,
+       {EVENT_DATE_SQL} AS event_date, CAST(count(*) AS BIGINT) AS reports, max(P14_100k) AS max_rate
+FROM case_rates WHERE ({EVENT_DATE_SQL}) IS NOT NULL GROUP BY 1, 2
 """

@@ -1,9 +1,7 @@
 """Laws of the jobs on the generated and odd tables, and brute-force checks of estimates."""
 
-import math
 import os
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
