@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tableprep.sources.storage import cut_lineage
@@ -118,8 +118,9 @@ def hops_from(edges: DataFrame, start: str, src: str = "src", dst: str = "dst")
     """Breadth-first search: fewest directed hops from ``start`` to each reachable node.
 
     Each round joins the current frontier to the distinct edge table and keeps
-    targets not reached in earlier rounds; each frontier is written once, and
-    the reached set is the union of the written frontiers.  The search runs
+    targets not reached in earlier rounds; each frontier is written once, its
+    size observed during that write, and the reached set is the union of the
+    written frontiers.  The search runs
     until a round reaches nothing new, however deep the graph.  Returns
     ``(name, hops)``; ``start`` has 0.
     """
@@ -144,8 +145,9 @@ def hops_from(edges: DataFrame, start: str, src: str = "src", dst: str = "dst")
             .join(reached.select("name"), "name", "left_anti")
             .select("name", F.lit(depth).alias("hops"))
         )
-        nxt = cut_lineage(nxt, "frontier")
-        if nxt.isEmpty():
+        found = Observation(f"frontier_{depth}")
+        nxt = cut_lineage(nxt.observe(found, F.count(F.lit(1)).alias("rows")), "frontier")
+        if found.get["rows"] == 0:
             break
         levels.append(nxt)
         frontier = nxt

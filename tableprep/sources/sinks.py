@@ -36,7 +36,7 @@ def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overw
     ensure_not_input(df, path)
     (
         df.write.mode(mode)
-        .options(header=header, quote='"', escape='"', nullValue=None, emptyValue='""')
+        .options(header=header, quote='"', escape='"', emptyValue='""')
         .csv(path)
     )
 
