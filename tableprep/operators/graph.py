@@ -63,11 +63,14 @@ def _is_star_forest(e: DataFrame) -> bool:
     Rounds preserve the components of the input graph, so once each
     component is a star around a node that is never the larger end of an
     edge, that node is the component's smallest and the labels are final.
+    One aggregation over every node's roles decides it: a node may be the
+    larger end of at most one edge, and never while also being a smaller end.
     """
-    leaves = e.groupBy("hi").agg(F.count(F.lit(1)).alias("n"))
-    if not leaves.where(F.col("n") > 1).isEmpty():
-        return False
-    return e.join(e.select(F.col("hi").alias("lo")).distinct(), "lo", "left_semi").isEmpty()
+    roles = e.select(F.col("hi").alias("node"), F.lit(1).alias("as_hi"), F.lit(0).alias("as_lo")).unionByName(
+        e.select(F.col("lo").alias("node"), F.lit(0).alias("as_hi"), F.lit(1).alias("as_lo"))
+    )
+    per_node = roles.groupBy("node").agg(F.sum("as_hi").alias("h"), F.max("as_lo").alias("l"))
+    return per_node.where((F.col("h") > 1) | ((F.col("h") >= 1) & (F.col("l") == 1))).isEmpty()
 
 
 def _ordered_ids(edges: DataFrame, src: str, dst: str) -> DataFrame:
