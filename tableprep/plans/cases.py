@@ -45,8 +45,12 @@ def county_daily_peak(cases: DataFrame) -> DataFrame:
     )
 
 
-def rate_quantiles(cases: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per county: exact report count and approximate quartiles of the rate."""
+def rate_quantiles(cases: DataFrame, accuracy: int = 1_000) -> DataFrame:
+    """Per county: exact report count and approximate quartiles of the rate.
+
+    Quartiles come from a mergeable percentile sketch with rank error at
+    most n / ``accuracy``; each is a rate that occurs in the data.
+    """
     rates = cases.where(F.col("P14_100k").isNotNull())
     q = F.percentile_approx("P14_100k", [0.25, 0.5, 0.75], accuracy)
     return (

@@ -109,11 +109,12 @@ def error_rate_by_source(pings: DataFrame) -> DataFrame:
     )
 
 
-def ping_percentiles(pings: DataFrame, makers: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def ping_percentiles(pings: DataFrame, makers: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per manufacturer over complete probes: exact count, approximate p50 and p95.
 
     The percentile sketch is merged from per-task partial sketches; with the
-    default accuracy the rank error is at most n / 10000.
+    default accuracy the rank error is at most n / 1000, a tenth of the 1%
+    a report needs, while each group's sketch stays small.
     """
     complete = with_manufacturer(pings.where(~incomplete()).select(*MEASURED), makers)
     return complete.groupBy(F.col("Manufacturer").alias("manufacturer")).agg(
