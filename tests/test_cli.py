@@ -64,3 +64,33 @@ def test_master_sale_command_with_export_headers(spark, scratch):
     assert out[0]["BookID"] == "Pride, Part 1_Austen, Jane" and out[0]["SubjectID"] == "Fiction_S"
     clean = run(spark, ["master-sale", "--input", path])["books"]
     assert clean.columns[:3] == ["classifications", "languages", "subjects"] and len(clean.columns) == 13
+
+
+def test_airline_covid_foods_and_farm_commands(spark, scratch):
+    flights = write(os.path.join(scratch, "airlines.csv"),
+                    "Airport.Code,Time.Label,Time.Month,Statistics.Flights.Total\n"
+                    "AAA,2005/01,1,10\nAAA,2005/01,1,20\nAAA,2005/03,3,90\nAAA,2006/03,3,500\n")
+    out = run(spark, ["airline", "--input", flights, "--year", "2005"])
+    share = out["month_share"].collect()[0]
+    assert (share["airport_code"], share["Jan"], share["March"]) == ("AAA", 25.0, 75.0)
+    assert {(r["month"], r["total_flights"]) for r in out["month_totals"].collect()} == {(1, 30), (3, 590)}
+
+    covid = write(os.path.join(scratch, "covid.csv"),
+                  "OBJECTID,LE_ID,ENGLISH,COUNTY,GUID,P14_100k,EventDate\n"
+                  "1,10,Area,KERRY,g1,12.5,2020/11/23 00:00:00\n2,10,Area,KERRY,g2,,2021/02/30 00:00:00\n")
+    dates = {r["OBJECTID"]: r["EventDateParsed"] for r in run(spark, ["covid-19", "--input", covid])["cases"].collect()}
+    assert str(dates[1]) == "2020-11-23" and dates[2] is None
+
+    foods = write(os.path.join(scratch, "foods.csv"),
+                  "FOOD NAME,SCIENTIFIC NAME,GROUP,SUB GROUP\nBasil,Ocimum,Herbs and  Spices,Herbs\nDill,Anethum,Herbs,herbs\n")
+    herbs = run(spark, ["generic-foods", "--input", foods])["foods"]
+    assert herbs.columns == ["food_name", "scientific_name", "group", "sub_group"]
+    assert herbs.collect() == [("Basil", "Ocimum", "Herbs_and__Spices", "Herbs")]
+
+    farm_csv = write(os.path.join(scratch, "farm.csv"),
+                     "farm_stand,month,year,days,visitors,total_sales,total_snap_sales,total_double_sales\n"
+                     "A,June,2020,4,100,1204.50,10,1\nB,July,2020,4,90,n/a,,2\n")
+    result = run(spark, ["farm-data", "--input", farm_csv, "--partitions", "2"])
+    summary = result["summary"].collect()[0]
+    assert (summary["total_sales"], summary["total_double_sales"]) == (1204.5, 3.0)
+    assert sum(r["rows"] for r in result["partitions"].collect()) == 2
