@@ -10,6 +10,7 @@ short and a lost executor repeats at most one round.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
@@ -148,7 +149,7 @@ def hops_from(edges: DataFrame, start: str, src: str = "src", dst: str = "dst")
             .join(reached.select("name"), "name", "left_anti")
             .select("name", F.lit(depth).alias("hops"))
         )
-        found = Observation(f"frontier_{depth}")
+        found = Observation(f"frontier_{depth}_{uuid.uuid4().hex}")
         nxt = cut_lineage(nxt.observe(found, F.count(F.lit(1)).alias("rows")), "frontier")
         if found.get["rows"] == 0:
             break
