@@ -10,7 +10,9 @@ from tableprep.operators.aggregates import (
     null_audit,
     null_row_count,
     percent,
+    normalised_text,
     share_pivot,
+    spelling_variants,
     stats_columns,
 )
 from tableprep.operators.graph import connected_components, hops_from
@@ -97,7 +99,9 @@ __all__ = [
     "rebalance",
     "rename_columns",
     "select_as",
+    "normalised_text",
     "share_pivot",
+    "spelling_variants",
     "stats_columns",
     "sort_rows",
     "split_upsert_batch",

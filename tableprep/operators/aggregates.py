@@ -151,3 +151,27 @@ def null_audit(table_name: str, df: DataFrame) -> DataFrame:
         F.col("__c.nulls").alias("nulls"),
         "incomplete_rows",
     )
+
+
+_SPACE = "[ \\t\\n\\x0B\\f\\r]"
+
+
+def normalised_text(column: str | Column) -> Column:
+    """Text with outer white space removed, inner runs of white space made one space, lower-cased."""
+    trimmed = F.regexp_replace(col(column), f"^{_SPACE}+|{_SPACE}+$", "")
+    return F.lower(F.regexp_replace(trimmed, f"{_SPACE}+", " "))
+
+
+def spelling_variants(df: DataFrame, column: str, name: str = "normalised") -> DataFrame:
+    """Labels written more than one way: per normalised text, the raw variants and rows.
+
+    Only keys with at least two distinct raw spellings are returned.  The
+    distinct count is planned as a partial aggregation per (key, spelling)
+    followed by a count per key, so a hot label stays spread over tasks.
+    """
+    return (
+        df.where(col(column).isNotNull())
+        .groupBy(normalised_text(column).alias(name))
+        .agg(F.count_distinct(col(column)).alias("variants"), F.count(F.lit(1)).alias("rows"))
+        .where(F.col("variants") > 1)
+    )

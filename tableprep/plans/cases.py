@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.functions.columns import parse_date
-from tableprep.plans.sql_fragments import COUNTY_SQL, EVENT_DATE_SQL
+from tableprep.operators.aggregates import spelling_variants
+from tableprep.plans.sql_fragments import COUNTY_SQL, EVENT_DATE_SQL, normalised_sql
 from tableprep.sources.readers import read_named_table
 from tableprep.sources.sinks import write_parquet
 from tableprep.sources.storage import new_folder
@@ -60,6 +61,11 @@ def rate_quantiles(cases: DataFrame, accuracy: int = 1_000) -> DataFrame:
     )
 
 
+def county_variants(cases: DataFrame) -> DataFrame:
+    """County labels written more than one way (case, padding), with reports per county."""
+    return spelling_variants(cases, "COUNTY", "county")
+
+
 def run_case_event_dates(spark: SparkSession, tables: str) -> DataFrame:
     return event_dates(read_named_table(spark, tables, "case_rates"))
 
@@ -84,6 +90,10 @@ def run_case_county_daily_peak(spark: SparkSession, tables: str) -> DataFrame:
     return county_daily_peak(read_named_table(spark, tables, "case_rates"))
 
 
+def run_case_county_variants(spark: SparkSession, tables: str) -> DataFrame:
+    return county_variants(read_named_table(spark, tables, "case_rates"))
+
+
 def run_case_rate_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     return rate_quantiles(read_named_table(spark, tables, "case_rates"))
 
@@ -101,3 +111,9 @@ SELECT {COUNTY_SQL} AS county, {EVENT_DATE_SQL} AS event_date, CAST(count(*) AS
        max(P14_100k) AS max_rate, avg(P14_100k) AS mean_rate
 FROM case_rates WHERE ({EVENT_DATE_SQL}) IS NOT NULL GROUP BY 1, 2
 """
+
+CASE_COUNTY_VARIANTS_SQL = f"""
+SELECT {normalised_sql("COUNTY")} AS county, CAST(count(DISTINCT COUNTY) AS BIGINT) AS variants,
+       CAST(count(*) AS BIGINT) AS rows
+FROM case_rates WHERE COUNTY IS NOT NULL GROUP BY 1 HAVING count(DISTINCT COUNTY) > 1
+"""

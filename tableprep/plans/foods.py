@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableprep.operators.aggregates import spelling_variants
 from tableprep.operators.shape import filter_equals, select_as
+from tableprep.plans.sql_fragments import normalised_sql
 from tableprep.sources.readers import read_named_table
 
 FOOD_COLUMNS = {"food_name": "food_name", "scientific_name": "scientific_name", "group": "group", "sub_group": "sub_group"}
@@ -29,10 +31,19 @@ def food_group_counts(foods: DataFrame) -> DataFrame:
     )
 
 
+def subgroup_variants(foods: DataFrame) -> DataFrame:
+    """Subgroups written more than one way (case, outer or doubled spaces), with rows per label."""
+    return spelling_variants(foods, "sub_group", "sub_group_normalised")
+
+
 def run_herb_foods(spark: SparkSession, tables: str) -> DataFrame:
     return food_subgroup(read_named_table(spark, tables, "food_catalog"))
 
 
+def run_food_subgroup_variants(spark: SparkSession, tables: str) -> DataFrame:
+    return subgroup_variants(read_named_table(spark, tables, "food_catalog"))
+
+
 def run_food_group_counts(spark: SparkSession, tables: str) -> DataFrame:
     return food_group_counts(read_named_table(spark, tables, "food_catalog"))
 
@@ -46,3 +57,9 @@ FOOD_GROUP_COUNTS_SQL = """
 SELECT replace("group", ' ', '_') AS "group", sub_group, CAST(count(*) AS BIGINT) AS foods
 FROM food_catalog GROUP BY 1, 2
 """
+
+FOOD_SUBGROUP_VARIANTS_SQL = f"""
+SELECT {normalised_sql("sub_group")} AS sub_group_normalised, CAST(count(DISTINCT sub_group) AS BIGINT) AS variants,
+       CAST(count(*) AS BIGINT) AS rows
+FROM food_catalog WHERE sub_group IS NOT NULL GROUP BY 1 HAVING count(DISTINCT sub_group) > 1
+"""

@@ -49,3 +49,9 @@ PROBE_CATEGORY_SQL = (
 
 # Three-character transmitter prefix of a probe aliased p; NULL when too short.
 PROBE_PREFIX_SQL = "CASE WHEN length(p.source) >= 3 THEN substr(p.source, 1, 3) END"
+
+
+def normalised_sql(column: str) -> str:
+    """Text trimmed of outer white space, inner white space runs made one space, lower-cased."""
+    trimmed = f"regexp_replace({column}, '^{WHITE_SPACE}+|{WHITE_SPACE}+$', '', 'g')"
+    return f"lower(regexp_replace({trimmed}, '{WHITE_SPACE}+', ' ', 'g'))"

@@ -157,3 +157,14 @@ def test_rebalance_keeps_rows(spark):
     assert multiset(again.collect()) == multiset(df.collect())
     profile = partition_profile(again).collect()
     assert sum(r["rows"] for r in profile) == 1000 and len(profile) == 7
+
+
+def test_spelling_variants(spark):
+    from tableprep.operators import spelling_variants
+
+    df = spark.createDataFrame(
+        [("Herbs",), (" Herbs",), ("HERBS",), ("herbs\t",), ("Herbs",), ("Fruit  Trees",), ("fruit trees",), ("Nuts",), (None,)],
+        "g string",
+    )
+    out = {r["normalised"]: (r["variants"], r["rows"]) for r in spelling_variants(df, "g").collect()}
+    assert out == {"herbs": (4, 5), "fruit trees": (2, 2)}
