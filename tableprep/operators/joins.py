@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableprep.functions.columns import any_null, col
-from tableprep.operators.aggregates import load_counts
 
 # Largest lookup table shipped whole to every task: rows and bytes.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -39,8 +38,22 @@ def matched_rows(existing: DataFrame, incoming: DataFrame, keys: Sequence[str])
 
 
 def load_counts_by_key(incoming: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row: stored rows the batch matches (``matched``) and incoming rows that are new (``new_rows``)."""
-    return load_counts(matched_rows(existing, incoming, keys), new_rows(incoming, existing, keys))
+    """One row: stored rows the batch matches (``matched``) and incoming rows that are new (``new_rows``).
+
+    Each side is scanned once and reduced to a row count per key; the two
+    count tables, one row per key each, are joined in full, so no key can be
+    hot and no pairs are formed.  A NULL key never matches: stored rows with
+    one are never matched, incoming rows with one are always new.
+    """
+    stored = existing.groupBy(*[col(k) for k in keys]).agg(F.count(F.lit(1)).alias("__stored"))
+    batch = incoming.groupBy(*[col(k) for k in keys]).agg(F.count(F.lit(1)).alias("__batch"))
+    both = stored.join(batch, list(keys), "full_outer")
+    matched = F.when(F.col("__stored").isNotNull() & F.col("__batch").isNotNull(), F.col("__stored"))
+    new = F.when(F.col("__stored").isNull(), F.col("__batch"))
+    return both.agg(
+        F.coalesce(F.sum(matched), F.lit(0)).cast("bigint").alias("matched"),
+        F.coalesce(F.sum(new), F.lit(0)).cast("bigint").alias("new_rows"),
+    )
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:

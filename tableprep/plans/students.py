@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tableprep.functions.columns import recode_below, split_tokens
-from tableprep.operators.aggregates import distinct_rows, load_counts
-from tableprep.operators.joins import matched_rows, new_rows, next_id_after, upsert, with_new_ids
+from tableprep.operators.aggregates import distinct_rows
+from tableprep.operators.joins import load_counts_by_key, matched_rows, new_rows, next_id_after, upsert, with_new_ids
 from tableprep.sources.readers import read_named_table, read_rows_where_in
 from tableprep.sources.sinks import write_parquet
 from tableprep.sources.storage import cut_lineage, new_folder
@@ -73,8 +73,8 @@ def stored_in_batch(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def student_load_counts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """One row: stored rows the batch matches and incoming rows that are new."""
-    return load_counts(matched_rows(stored, incoming, KEY), new_rows(incoming, stored, KEY))
+    """One row: stored rows the batch matches and incoming rows that are new, from one scan of each."""
+    return load_counts_by_key(incoming, stored, KEY)
 
 
 def fail_share_by_position(rows: DataFrame) -> DataFrame:
