@@ -144,8 +144,9 @@ def merge_students(
 
     The batch is written once to the shared folder so that the quarantine and
     the merge read it instead of recomputing it.  The merged table is written
-    by one job, so it appears whole or not at all; the stored input is never
-    overwritten.
+    by one job to a new folder, so it appears whole or not at all and the
+    stored input is never overwritten; publishing it is a single switch of
+    what readers point at (for example a catalog table's location).
     """
     incoming = cut_lineage(incoming, "student_grade_incoming")
     merged, rejected = upsert(stored, incoming, KEY, id_column="id", next_id=next_id_after(stored, "id"))
