@@ -47,7 +47,7 @@ def brute_hops(edges, start):
 edge_lists = st.lists(st.tuples(st.sampled_from(NAMES + [None]), st.sampled_from(NAMES + [None])), min_size=1, max_size=25)
 
 
-@settings(max_examples=6, deadline=None)
+@settings(max_examples=6, deadline=None, derandomize=True)
 @given(edge_lists)
 def test_components_match_brute_force(spark, edges):
     df = spark.createDataFrame(edges, "src string, dst string")
@@ -55,7 +55,7 @@ def test_components_match_brute_force(spark, edges):
     assert got == brute_components(edges)
 
 
-@settings(max_examples=6, deadline=None)
+@settings(max_examples=6, deadline=None, derandomize=True)
 @given(edge_lists)
 def test_hops_match_brute_force(spark, edges):
     df = spark.createDataFrame(edges, "src string, dst string")

@@ -15,7 +15,7 @@ NAMES = st.sampled_from(["ann", "bo", "Bo", "cy", "d'x", None])
 GRADES = st.sampled_from(["7", "R", "", None])
 
 
-@settings(max_examples=8, deadline=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(
     stored=st.lists(st.tuples(NAMES, GRADES), max_size=12),
     incoming=st.lists(st.tuples(NAMES, GRADES), max_size=8),
@@ -40,7 +40,7 @@ def test_upsert_laws(spark, stored, incoming):
     assert multiset(twice.collect()) == multiset(merged_rows)
 
 
-@settings(max_examples=8, deadline=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(
     stored=st.lists(NAMES, max_size=10),
     incoming=st.lists(st.tuples(NAMES, GRADES), max_size=10),
@@ -56,7 +56,7 @@ def test_new_rows_are_exactly_the_unmatched(spark, stored, incoming):
 AMOUNTS = st.sampled_from(["10", "2.5", " 7 ", "-3", "n/a", "", None, "0"])
 
 
-@settings(max_examples=8, deadline=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(rows=st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.sampled_from([1, 2, 3, None]), AMOUNTS), min_size=1, max_size=15))
 def test_share_pivot_matches_brute_force(spark, rows):
     df = spark.createDataFrame(rows, "k string, m int, v string")
