@@ -169,3 +169,26 @@ def with_new_ids(df: DataFrame, id_column: str, start: int) -> DataFrame:
     bits, so ids never collide and no task needs to see another.
     """
     return df.withColumn(id_column, F.lit(start).cast("bigint") + F.monotonically_increasing_id())
+
+
+def with_dense_ids(materialised: DataFrame, id_column: str, start: int) -> DataFrame:
+    """Number rows ``start``, ``start + 1``, ... across tasks, with no single-task numbering.
+
+    ``materialised`` must be a stable read of written data (for example a
+    Parquet folder read back), so that its partitions and their row order
+    are the same on every evaluation.  One small job counts rows per
+    partition (one result row per partition); each row's id is then its
+    partition's offset plus its position inside the partition.
+    """
+    pid, pos = F.spark_partition_id(), F.monotonically_increasing_id()
+    counts = materialised.select(pid.alias("p")).groupBy("p").agg(F.count(F.lit(1)).alias("n")).collect()
+    offsets, next_id = [], start
+    for row in sorted(counts, key=lambda r: r["p"]):
+        offsets += [F.lit(row["p"]), F.lit(next_id)]
+        next_id += row["n"]
+    if not offsets:
+        return materialised.withColumn(id_column, F.lit(None).cast("bigint"))
+    offset = F.element_at(F.create_map(*offsets), pid)
+    # monotonically_increasing_id keeps the partition number above bit 33.
+    within = pos - F.shiftleft(pid.cast("bigint"), 33)
+    return materialised.withColumn(id_column, (offset + within).cast("bigint"))

@@ -17,7 +17,15 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tableprep.functions.columns import recode_below, split_tokens
 from tableprep.operators.aggregates import distinct_rows
-from tableprep.operators.joins import load_counts_by_key, matched_rows, new_rows, next_id_after, upsert, with_new_ids
+from tableprep.operators.joins import (
+    load_counts_by_key,
+    matched_rows,
+    new_rows,
+    next_id_after,
+    upsert,
+    with_dense_ids,
+    with_new_ids,
+)
 from tableprep.sources.readers import read_named_table, read_rows_where_in
 from tableprep.sources.sinks import write_parquet
 from tableprep.sources.storage import cut_lineage, new_folder
@@ -120,8 +128,10 @@ def load_new_students(spark: SparkSession, stored: DataFrame, incoming: DataFram
 
     When ``target`` has no table yet it is created from ``stored``.  The batch
     is written once to the shared folder, so the counts and the insert read
-    it rather than recompute it.  Counts are taken before the append; only rows whose name the target does not hold
-    are appended, so a rerun after a stop adds no duplicate named rows.
+    it rather than recompute it.  Counts are taken before the append; only
+    rows whose name the target does not hold are appended, so a rerun after a
+    stop adds no duplicate named rows.  New rows are staged, then numbered
+    densely after the largest stored id.
     """
     try:
         current = spark.read.parquet(target)
@@ -130,10 +140,10 @@ def load_new_students(spark: SparkSession, stored: DataFrame, incoming: DataFram
         current = spark.read.parquet(target)
     incoming = cut_lineage(incoming, "student_grade_incoming")
     counts = student_load_counts(current, incoming).first()
-    fresh = insert_new(current, incoming, next_id_after(current, "id"))
     staged = new_folder(spark, "student_grade_batch")
-    write_parquet(fresh, staged)
-    write_parquet(spark.read.parquet(staged), target, mode="append")
+    write_parquet(new_rows(incoming, current, KEY).select(*ROW_COLUMNS), staged)
+    numbered = with_dense_ids(spark.read.parquet(staged), "id", next_id_after(current, "id"))
+    write_parquet(numbered.select(*STORED_COLUMNS), target, mode="append")
     return LoadResult(int(counts["matched"]), int(counts["new_rows"]), target)
 
 

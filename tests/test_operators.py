@@ -168,3 +168,20 @@ def test_spelling_variants(spark):
     )
     out = {r["normalised"]: (r["variants"], r["rows"]) for r in spelling_variants(df, "g").collect()}
     assert out == {"herbs": (4, 5), "fruit trees": (2, 2)}
+
+
+def test_dense_ids_follow_on_without_gaps(spark, scratch):
+    import os
+
+    from tableprep.operators import with_dense_ids
+
+    path = os.path.join(scratch, "rows")
+    spark.range(0, 1000, numPartitions=7).toDF("x").write.parquet(path)
+    out = with_dense_ids(spark.read.parquet(path), "id", 501)
+    ids = sorted(r["id"] for r in out.collect())
+    assert ids == list(range(501, 1501))
+    again = sorted(r["id"] for r in out.collect())
+    assert again == ids
+    empty = os.path.join(scratch, "none")
+    spark.range(0).toDF("x").write.parquet(empty)
+    assert with_dense_ids(spark.read.parquet(empty), "id", 1).count() == 0
