@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tableprep.sources.storage import cut_lineage
+from tableprep.sources.storage import RoundTables, cut_lineage
 
 
 def _undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
@@ -32,8 +32,8 @@ def _undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
 def _large_star(e: DataFrame) -> DataFrame:
     """Connect every larger neighbour of a node to the node's smallest neighbour.
 
-    The result is hash-partitioned by ``hi``, which the deduplication here
-    and the grouping and join of the following small-star step reuse.
+    A hub's links are deduplicated inside each task before the exchange, so
+    they never meet in one task.
     """
     both = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         e.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
@@ -44,7 +44,6 @@ def _large_star(e: DataFrame) -> DataFrame:
         .join(m, "u")
         .select(F.col("v").alias("hi"), F.col("m").alias("lo"))
         .where(F.col("hi") != F.col("lo"))
-        .repartition("hi")
         .distinct()
     )
 
@@ -92,13 +91,27 @@ def _ordered_ids(edges: DataFrame, src: str, dst: str) -> DataFrame:
     return cut_lineage(names, "node_ids")
 
 
+def component_roots(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(node, root)``: the smallest node of its component for every node that isn't it.
+
+    Edges are undirected, self links and edges with a NULL end are ignored.
+    Uses the alternating large-star / small-star rounds of Kiveris et al.
+    (2014), which converge in O(log^2 n) rounds to a star per component
+    around its smallest node.
+    """
+    rounds = RoundTables(edges.sparkSession, "components")
+    e = rounds.cut(_undirected(edges, src, dst))
+    while not _is_star_forest(e):
+        e = rounds.cut(_small_star(_large_star(e)))
+    # In the final stars every non-root node has exactly one edge, to its root.
+    return e.select(F.col("hi").alias("node"), F.col("lo").alias("root"))
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
-    Edges are undirected; NULL ends are ignored.  Uses the alternating
-    large-star / small-star rounds of Kiveris et al. (2014), which converge in
-    O(log^2 n) rounds to a star per component around its smallest node.
-    Rounds run on order-preserving integer ids, so the minimum of each group
+    Edges are undirected; NULL ends are ignored.  The rounds of
+    ``component_roots`` run on order-preserving integer ids, so the minimum of each group
     is a hash aggregation rather than a sort of strings.  Returns
     ``(name, group_id)``, one row per node.
     """
@@ -106,12 +119,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     by_src = ids.select(F.col("name").alias(src), F.col("id").alias("__a"))
     by_dst = ids.select(F.col("name").alias(dst), F.col("id").alias("__b"))
     numbered = edges.select(src, dst).join(by_src, src).join(by_dst, dst)
-    e = cut_lineage(_undirected(numbered, "__a", "__b"), "components")
-    while not _is_star_forest(e):
-        e = cut_lineage(_small_star(_large_star(e)), "components")
-    # In the final stars every non-root node has exactly one edge, to its root.
-    roots = e.groupBy("hi").agg(F.min("lo").alias("root"))
-    labelled = ids.join(roots, ids["id"] == roots["hi"], "left").select(
+    roots = component_roots(numbered, "__a", "__b")
+    labelled = ids.join(roots, ids["id"] == roots["node"], "left").select(
         "name", F.coalesce(F.col("root"), F.col("id")).alias("root")
     )
     root_names = ids.select(F.col("id").alias("root"), F.col("name").alias("group_id"))

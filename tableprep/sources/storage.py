@@ -77,3 +77,25 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     path = new_folder(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+class RoundTables:
+    """The tables that successive rounds of an iterative job leave in the shared folder.
+
+    A round reads only the table before it, so once a new table is written
+    the one before the last is removed.  Only folders that this object itself
+    wrote are ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._name, self._made = spark, name, []
+
+    def cut(self, df: DataFrame) -> DataFrame:
+        """Write the round's result and read it back, without its history."""
+        path = new_folder(self._spark, self._name)
+        df.write.parquet(path)
+        self._made.append(path)
+        while len(self._made) > 1:
+            old = self._spark._jvm.org.apache.hadoop.fs.Path(self._made.pop(0))
+            old.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(old, True)
+        return self._spark.read.parquet(path)
