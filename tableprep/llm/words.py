@@ -20,6 +20,7 @@ SLICE_BYTES = 1 << 20
 
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[list(SPACES)] = False
+_IS_TERM = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -58,15 +59,18 @@ def text_slices(column: pa.Array | pa.ChunkedArray, slice_bytes: int = SLICE_BYT
         at = to
 
 
-def find_words(texts: pa.LargeStringArray, lower: bool = False) -> Words:
-    """Finds the words of each text; null texts have none."""
+def find_words(texts: pa.LargeStringArray, lower: bool = False, terms: bool = False) -> Words:
+    """Finds the words of each text; null texts have none.
+
+    With ``terms``, ASCII punctuation also ends a word and belongs to none.
+    """
     texts = texts.fill_null("") if texts.null_count else texts
     offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8)
     size = int(offsets[-1] - offsets[0])
     data = np.frombuffer(texts.buffers()[2], np.uint8, size, int(offsets[0])) if size else np.zeros(0, np.uint8)
     offsets = offsets - offsets[0]
     inside = np.zeros(size + 1, bool)
-    inside[:size] = _IS_WORD[data]
+    inside[:size] = (_IS_TERM if terms else _IS_WORD)[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     borders = offsets[offsets < size]
