@@ -13,7 +13,6 @@ wait are few.
 
 from __future__ import annotations
 
-import os
 from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -24,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableprep.llm.token_counts import read_pieces
+from tableprep.llm.token_counts import default_pieces
 from tableprep.llm.words import text_slices
 from tableprep.sources.readers import read_named_table
 
@@ -179,8 +178,7 @@ def pack_documents(docs: DataFrame, pieces: tuple[bytes, ...], id_column: str =
 def run_pack_documents(spark: SparkSession, tables: str, vocabulary: str | None = None) -> DataFrame:
     """Packs the whole corpus; the ids of each piece come back as a checksum.
 
-    ``vocabulary`` is a rank file in the order of its ids, by default one in ``$TOKENIZER_DIR``.
+    ``vocabulary`` is the path of a rank file in the order of its ids.
     """
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    packed = pack_documents(read_named_table(spark, tables, "documents"), read_pieces(path))
+    packed = pack_documents(read_named_table(spark, tables, "documents"), default_pieces(vocabulary))
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -116,6 +116,11 @@ def read_pieces(path: str) -> tuple[bytes, ...]:
         return tuple(base64.b64decode(line.split()[0]) for line in lines if line.strip())
 
 
+def default_pieces(vocabulary: str | None = None) -> tuple[bytes, ...]:
+    """The pieces of a rank file, by default of the byte-level vocabulary in ``$TOKENIZER_DIR``."""
+    return read_pieces(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
 def token_counts(docs: DataFrame, pieces: tuple[bytes, ...], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Counts each text's words and word pieces: the id, ``n_words`` and ``n_tokens``.
 
@@ -141,6 +146,5 @@ def token_counts(docs: DataFrame, pieces: tuple[bytes, ...], id_column: str = "d
 
 
 def run_token_counts(spark: SparkSession, tables: str, vocabulary: str | None = None) -> DataFrame:
-    """Word pieces of the whole corpus; ``vocabulary`` is a rank file, by default one in ``$TOKENIZER_DIR``."""
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return token_counts(read_named_table(spark, tables, "documents"), read_pieces(path))
+    """Word pieces of the whole corpus; ``vocabulary`` is the path of a rank file."""
+    return token_counts(read_named_table(spark, tables, "documents"), default_pieces(vocabulary))
