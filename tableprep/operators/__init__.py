@@ -26,7 +26,7 @@ from tableprep.operators.joins import (
     next_id_after,
     split_upsert_batch,
     upsert,
-    with_dense_ids,
+    number_rows,
     with_new_ids,
 )
 from tableprep.operators.shape import (
@@ -110,6 +110,6 @@ __all__ = [
     "to_records",
     "top_rows",
     "upsert",
-    "with_dense_ids",
+    "number_rows",
     "with_new_ids",
 ]

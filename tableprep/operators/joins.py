@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableprep.functions.columns import any_null, col
+from tableprep.sources.storage import cut_lineage
 
 # Largest lookup table shipped whole to every task: rows and bytes.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -171,24 +172,22 @@ def with_new_ids(df: DataFrame, id_column: str, start: int) -> DataFrame:
     return df.withColumn(id_column, F.lit(start).cast("bigint") + F.monotonically_increasing_id())
 
 
-def with_dense_ids(materialised: DataFrame, id_column: str, start: int) -> DataFrame:
-    """Number rows ``start``, ``start + 1``, ... across tasks, with no single-task numbering.
+def number_rows(df: DataFrame, id_column: str, start: int = 1, order_by: Sequence[Column] = ()) -> DataFrame:
+    """Number rows ``start``, ``start + 1``, ... across tasks, in the given order if there is one.
 
-    ``materialised`` must be a stable read of written data (for example a
-    Parquet folder read back), so that its partitions and their row order
-    are the same on every evaluation.  One small job counts rows per
-    partition (one result row per partition); each row's id is then its
-    partition's offset plus its position inside the partition.
+    The rows are written once, each with its partition's number and its
+    position there, so later reads may split the files as they like.  An id
+    is the rows of earlier partitions plus that position; the offsets, one per
+    written partition, are joined to the rows.
     """
-    pid, pos = F.spark_partition_id(), F.monotonically_increasing_id()
-    counts = materialised.select(pid.alias("p")).groupBy("p").agg(F.count(F.lit(1)).alias("n")).collect()
-    offsets, next_id = [], start
-    for row in sorted(counts, key=lambda r: r["p"]):
-        offsets += [F.lit(row["p"]), F.lit(next_id)]
-        next_id += row["n"]
-    if not offsets:
-        return materialised.withColumn(id_column, F.lit(None).cast("bigint"))
-    offset = F.element_at(F.create_map(*offsets), pid)
-    # monotonically_increasing_id keeps the partition number above bit 33.
-    within = pos - F.shiftleft(pid.cast("bigint"), 33)
-    return materialised.withColumn(id_column, (offset + within).cast("bigint"))
+    within = (1 << 33) - 1  # monotonically_increasing_id keeps the partition number above these bits
+    place = F.monotonically_increasing_id()
+    placed = (df.orderBy(*order_by) if order_by else df).withColumn("__place", place)
+    part, position = F.shiftright("__place", 33), F.col("__place").bitwiseAND(F.lit(within))
+    placed = cut_lineage(placed.select(*[col(c) for c in df.columns], part.alias("__part"), position.alias("__position")), "numbered")
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))
+    offsets = offsets.select("__part", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"))
+    numbered = placed.join(F.broadcast(offsets), "__part")
+    identifier = (F.lit(start) + F.col("__offset") + F.col("__position")).cast("bigint")
+    return numbered.select(*[col(c) for c in df.columns if c != id_column], identifier.alias(id_column))

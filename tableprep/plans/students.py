@@ -23,7 +23,7 @@ from tableprep.operators.joins import (
     new_rows,
     next_id_after,
     upsert,
-    with_dense_ids,
+    number_rows,
     with_new_ids,
 )
 from tableprep.sources.readers import read_named_table, read_rows_where_in
@@ -140,9 +140,8 @@ def load_new_students(spark: SparkSession, stored: DataFrame, incoming: DataFram
         current = spark.read.parquet(target)
     incoming = cut_lineage(incoming, "student_grade_incoming")
     counts = student_load_counts(current, incoming).first()
-    staged = new_folder(spark, "student_grade_batch")
-    write_parquet(new_rows(incoming, current, KEY).select(*ROW_COLUMNS), staged)
-    numbered = with_dense_ids(spark.read.parquet(staged), "id", next_id_after(current, "id"))
+    new = new_rows(incoming, current, KEY).select(*ROW_COLUMNS)
+    numbered = number_rows(new, "id", next_id_after(current, "id"))
     write_parquet(numbered.select(*STORED_COLUMNS), target, mode="append")
     return LoadResult(int(counts["matched"]), int(counts["new_rows"]), target)
 

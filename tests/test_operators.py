@@ -170,18 +170,26 @@ def test_spelling_variants(spark):
     assert out == {"herbs": (4, 5), "fruit trees": (2, 2)}
 
 
-def test_dense_ids_follow_on_without_gaps(spark, scratch):
-    import os
-
-    from tableprep.operators import with_dense_ids
-
-    path = os.path.join(scratch, "rows")
-    spark.range(0, 1000, numPartitions=7).toDF("x").write.parquet(path)
-    out = with_dense_ids(spark.read.parquet(path), "id", 501)
-    ids = sorted(r["id"] for r in out.collect())
-    assert ids == list(range(501, 1501))
-    again = sorted(r["id"] for r in out.collect())
-    assert again == ids
-    empty = os.path.join(scratch, "none")
-    spark.range(0).toDF("x").write.parquet(empty)
-    assert with_dense_ids(spark.read.parquet(empty), "id", 1).count() == 0
+def test_numbered_rows_have_no_gaps_however_their_files_are_split(spark):
+    from tableprep.operators import number_rows
+
+    numbered = number_rows(spark.range(0, 1000, numPartitions=7).toDF("x"), "id", 501)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("128m", "100", "1000"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            again = numbered.select("id", "x")
+            assert sorted(r["id"] for r in again.collect()) == list(range(501, 1501))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert number_rows(spark.range(0).toDF("x"), "id").count() == 0
+
+
+def test_rows_are_numbered_in_the_given_order(spark):
+    from pyspark.sql import functions as F
+
+    from tableprep.operators import number_rows
+
+    names = spark.createDataFrame([("b",), (None,), ("a",), ("B",), ("ä",)], "name string").repartition(3)
+    rows = number_rows(names, "n", 0, [F.col("name").asc_nulls_last()]).collect()
+    assert [r["name"] for r in sorted(rows, key=lambda r: r["n"])] == ["B", "a", "b", "ä", None]
