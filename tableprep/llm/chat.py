@@ -32,7 +32,7 @@ PARTS = "array<struct<kind:string,text:string,reference:string,size:double>>"
 #: Tokens that an attachment expands to for each unit of its size: pixels, seconds or pages.
 TOKENS_PER_UNIT = {"image": 1 / 784, "audio": 25.0, "document": 500.0}
 
-_CONTROL = re.compile(r"\\*(?=</?turn>|<(?:image|audio|document) [0-9]+>)")
+_CONTROL = re.compile(r"(?<!\\)\\*(?=</?turn>|<(?:image|audio|document) [0-9]+>)")
 _ESCAPED = re.compile(r"\\(\\*)(?=</?turn>|<(?:image|audio|document) [0-9]+>)")
 _TURN = re.compile(r"<turn>(.*?)\n(.*?)\n</turn>\n", re.DOTALL)
 

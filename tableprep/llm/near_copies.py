@@ -158,8 +158,8 @@ def near_copies(
     that is the row's own id, so one id of each group stays).
 
     Null, empty and blank texts have no shingles and are linked with nothing.
-    Rows that share an id count as one document.  A row without an id has no
-    component, is linked with nothing and is kept.  Ids must fit a bigint;
+    Rows that share an id but not their text are judged each by its own.  A row
+    without an id has no component, is linked with nothing and is kept.  Ids must fit a bigint;
     other columns are ignored.
     """
     source = docs.select(docs[id_column].cast("bigint").alias("id"), docs[text_column].cast("string").alias("text"))
@@ -201,11 +201,13 @@ def near_copies(
         .repartition("cell").sortWithinPartitions("cell", "id")
         .mapInArrow(_links(percent), "src bigint, dst bigint")
     )
-    same_id = named.join(classes.select("set_a", "set_b", F.col("id").alias("first")), ["set_a", "set_b"])
-    copies = same_id.where("id != first").select(F.col("id").alias("src"), F.col("first").alias("dst"))
-    roots = component_roots(links.unionByName(copies))
-    out = signed.join(roots, signed["id"] == roots["node"], "left")
-    component = F.coalesce("root", "id")
+    # Only one document of each class is in the graph, so a class of any size adds no links.
+    nodes = classes.select("set_a", "set_b", F.col("id").alias("first"))
+    found = nodes.join(component_roots(links), F.col("first") == F.col("node"), "left").select(
+        "set_a", "set_b", F.coalesce("root", "first").alias("component")
+    )
+    out = signed.join(found, ["set_a", "set_b"], "left")
+    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return out.select(
         F.col("id").alias(id_column), "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept")
     )
