@@ -23,11 +23,11 @@ from tableprep.sources.readers import plain_header_names, read_csv, read_csv_inf
 from tableprep.sources.sinks import write_parquet
 
 
-def _read(spark: SparkSession, path: str, input_format: str | None, inferred: bool) -> DataFrame:
+def _read(spark: SparkSession, path: str, input_format: str | None, inferred: bool, multi_line: bool = False) -> DataFrame:
     kind = (input_format or ("parquet" if path.rstrip("/").endswith(".parquet") else "csv")).lower()
     if kind == "parquet":
         return spark.read.parquet(path)
-    df = read_csv_inferred(spark, path) if inferred else read_csv(spark, path, blank_header_prefix="c", multiLine=True)
+    df = read_csv_inferred(spark, path) if inferred else read_csv(spark, path, blank_header_prefix="c", multiLine=multi_line)
     return plain_header_names(df)
 
 
@@ -60,7 +60,7 @@ def _student_subjects(spark: SparkSession, raw: DataFrame, args) -> dict[str, Da
             stored = spark.createDataFrame([], students.STORED_SCHEMA)
         result = students.load_new_students(spark, stored, rows, args.target)
         print(f"matched stored rows: {result.matched}; new rows: {result.new_rows}")
-        return {"student_grade": spark.read.parquet(args.target)}
+        return {"student_grade": students.read_students(spark, args.target)}
     return {"student_grade_rows": rows}
 
 
@@ -101,6 +101,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("command", choices=[*COMMANDS, "complex-file"])
     p.add_argument("--input", required=True, help="export file or folder")
     p.add_argument("--input-format", help="csv or parquet (default: by file name)")
+    p.add_argument("--multi-line", action="store_true", help="quoted CSV fields hold line breaks; one task then reads each file")
     p.add_argument("--format", help="complex-file: csv, json, xml, txt or any Spark source name")
     p.add_argument("--output", help="folder for Parquet results (one sub-folder per result)")
     p.add_argument("--show", type=int, default=20, help="rows to print when no --output is given")
@@ -122,7 +123,7 @@ def run(spark: SparkSession, argv: Sequence[str]) -> dict[str, DataFrame]:
         results = {"rows": ingest.complex_file(spark, args.input, args.format)}
     else:
         inferred, job = COMMANDS[args.command]
-        results = job(spark, _read(spark, args.input, args.input_format, inferred), args)
+        results = job(spark, _read(spark, args.input, args.input_format, inferred, args.multi_line), args)
     for name, df in results.items():
         if args.output:
             write_parquet(df, f"{args.output.rstrip('/')}/{name}", mode="overwrite")

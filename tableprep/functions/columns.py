@@ -24,6 +24,8 @@ AMOUNT_TYPE = DecimalType(38, 12)
 _WS = "[ \\t\\n\\x0B\\f\\r]*"
 # A plain decimal: optional sign, digits, optional point followed by digits.
 PLAIN_DECIMAL_PATTERN = "^" + _WS + "([+-]?[0-9]+(?:\\.[0-9]+)?)" + _WS + "\\z"
+# One that AMOUNT_TYPE holds exactly: zeros at either end may go on.
+_AMOUNT_PATTERN = "^" + _WS + "([+-]?0*[0-9]{1,26}(?:\\.[0-9]{1,12}0*)?)" + _WS + "\\z"
 WHOLE_NUMBER_PATTERN = "^[+-]?[0-9]+\\z"
 
 
@@ -47,15 +49,18 @@ def any_null(columns: Iterable[str | Column]) -> Column:
     return reduce(lambda a, b: a | b, checks)
 
 
-def plain_decimal(column: str | Column, dtype: DecimalType = AMOUNT_TYPE) -> Column:
+def plain_decimal(column: str | Column) -> Column:
     """Read text as an exact decimal when it is a plain decimal number.
 
     Outer white space is ignored.  Anything else -- ``n/a``, ``1,204.50``,
-    ``-``, the empty string, NULL -- gives NULL rather than an error.
+    ``-``, the empty string, NULL -- gives NULL rather than an error.  A number
+    with more than 26 whole or 12 fraction digits can't be summed exactly, so
+    it stops the job with an error that names it.
     """
     c = col(column)
-    number = F.regexp_extract(c, PLAIN_DECIMAL_PATTERN, 1)
-    return F.when(c.rlike(PLAIN_DECIMAL_PATTERN), number.try_cast(dtype))
+    number = F.regexp_extract(c, _AMOUNT_PATTERN, 1).try_cast(AMOUNT_TYPE)
+    too_long = F.raise_error(F.concat(F.lit("amount has too many digits: "), c)).cast(AMOUNT_TYPE)
+    return F.when(c.rlike(_AMOUNT_PATTERN), number).when(c.rlike(PLAIN_DECIMAL_PATTERN), too_long)
 
 
 def plain_double(column: str | Column) -> Column:

@@ -27,7 +27,6 @@ from tableprep.operators.joins import (
     split_upsert_batch,
     upsert,
     number_rows,
-    with_new_ids,
 )
 from tableprep.operators.shape import (
     anomaly_rows,
@@ -111,5 +110,4 @@ __all__ = [
     "top_rows",
     "upsert",
     "number_rows",
-    "with_new_ids",
 ]

@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from tableprep.sources.storage import RoundTables, cut_lineage
 
 
+#: Levels of a search that are merged into one table.
+MERGED_LEVELS = 8
+
+
 def _undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """Distinct undirected edges as (hi, lo) with hi > lo; self links dropped."""
     a, b = F.col(src), F.col(dst)
@@ -132,8 +136,9 @@ def hops_from(edges: DataFrame, start: str, src: str = "src", dst: str = "dst")
 
     Each round joins the current frontier to the distinct edge table and keeps
     targets not reached in earlier rounds; each frontier is written once, its
-    size observed during that write, and the reached set is the union of the
-    written frontiers.  The search runs
+    size observed during that write.  The reached set is the union of these
+    tables, ``MERGED_LEVELS`` of which are merged into one again and again, so
+    a deep search reads few tables and rewrites a row seldom.  The search runs
     until a round reaches nothing new, however deep the graph.  Returns
     ``(name, hops)``; ``start`` has 0.
     """
@@ -145,11 +150,11 @@ def hops_from(edges: DataFrame, start: str, src: str = "src", dst: str = "dst")
         "adjacency",
     )
     frontier = spark.createDataFrame([(start, 0)], "name string, hops int")
-    levels = [frontier]
+    levels = [(0, frontier)]  # how often each table was merged, and the table
     depth = 0
     while True:
         depth += 1
-        reached = reduce(DataFrame.unionByName, levels)
+        reached = reduce(DataFrame.unionByName, [table for _, table in levels])
         nxt = (
             frontier.select(F.col("name").alias("u"))
             .join(adjacency, "u")
@@ -162,6 +167,9 @@ def hops_from(edges: DataFrame, start: str, src: str = "src", dst: str = "dst")
         nxt = cut_lineage(nxt.observe(found, F.count(F.lit(1)).alias("rows")), "frontier")
         if found.get["rows"] == 0:
             break
-        levels.append(nxt)
+        levels.append((0, nxt))
         frontier = nxt
-    return reduce(DataFrame.unionByName, levels)
+        while [merges for merges, _ in levels[-MERGED_LEVELS:]] == [levels[-1][0]] * MERGED_LEVELS:
+            merged = reduce(DataFrame.unionByName, [table for _, table in levels[-MERGED_LEVELS:]])
+            levels[-MERGED_LEVELS:] = [(levels[-1][0] + 1, cut_lineage(merged, "reached"))]
+    return reduce(DataFrame.unionByName, [table for _, table in levels])

@@ -152,7 +152,7 @@ def upsert(
     )
     inserted = new_rows(accepted, existing, keys)
     if id_column is not None:
-        inserted = with_new_ids(inserted, id_column, 0 if next_id is None else next_id)
+        inserted = number_rows(inserted, id_column, 0 if next_id is None else next_id)
     merged = updated.unionByName(inserted.select(*existing.columns))
     return merged, rejected
 
@@ -163,15 +163,6 @@ def next_id_after(df: DataFrame, id_column: str) -> int:
     return 1 if top is None else int(top) + 1
 
 
-def with_new_ids(df: DataFrame, id_column: str, start: int) -> DataFrame:
-    """Add unique ids at or above ``start`` without moving rows between tasks.
-
-    Each task numbers its own rows; the partition number sits in the high
-    bits, so ids never collide and no task needs to see another.
-    """
-    return df.withColumn(id_column, F.lit(start).cast("bigint") + F.monotonically_increasing_id())
-
-
 def number_rows(df: DataFrame, id_column: str, start: int = 1, order_by: Sequence[Column] = ()) -> DataFrame:
     """Number rows ``start``, ``start + 1``, ... across tasks, in the given order if there is one.
 

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.functions.columns import parse_date
-from tableprep.operators.aggregates import spelling_variants
-from tableprep.plans.sql_fragments import COUNTY_SQL, EVENT_DATE_SQL, normalised_sql
+from tableprep.plans.sql_fragments import COUNTY_SQL, EVENT_DATE_SQL
 from tableprep.sources.readers import read_named_table
 from tableprep.sources.sinks import write_parquet
 from tableprep.sources.storage import new_folder
@@ -62,8 +61,9 @@ def rate_quantiles(cases: DataFrame, accuracy: int = 1_000) -> DataFrame:
 
 
 def county_variants(cases: DataFrame) -> DataFrame:
-    """County labels written more than one way (case, padding), with reports per county."""
-    return spelling_variants(cases, "COUNTY", "county")
+    """Counties written more than one way (case, outer white space), by the key of the daily peaks."""
+    labels = cases.where(F.col("COUNTY").isNotNull()).groupBy(county_key().alias("county"))
+    return labels.agg(F.count_distinct("COUNTY").alias("variants"), F.count(F.lit(1)).alias("rows")).where("variants > 1")
 
 
 def run_case_event_dates(spark: SparkSession, tables: str) -> DataFrame:
@@ -113,7 +113,7 @@ FROM case_rates WHERE ({EVENT_DATE_SQL}) IS NOT NULL GROUP BY 1, 2
 """
 
 CASE_COUNTY_VARIANTS_SQL = f"""
-SELECT {normalised_sql("COUNTY")} AS county, CAST(count(DISTINCT COUNTY) AS BIGINT) AS variants,
+SELECT {COUNTY_SQL} AS county, CAST(count(DISTINCT COUNTY) AS BIGINT) AS variants,
        CAST(count(*) AS BIGINT) AS rows
 FROM case_rates WHERE COUNTY IS NOT NULL GROUP BY 1 HAVING count(DISTINCT COUNTY) > 1
 """

@@ -37,6 +37,9 @@ MONTHS = [
 ]
 
 
+SALES_ORDER = ["sales", "farm_stand", "month", "year"]
+
+
 def sales() -> F.Column:
     return plain_decimal("total_sales")
 
@@ -53,8 +56,12 @@ def with_sales(reports: DataFrame) -> DataFrame:
 
 
 def sorted_by_sales(reports: DataFrame, files: int = 4) -> DataFrame:
-    """Reports range-partitioned into ``files`` partitions by sales, NULL first."""
-    return sort_rows(with_sales(reports), [F.col("sales").asc_nulls_first()], partitions=files)
+    """Reports range-partitioned into ``files`` partitions by sales, NULL first.
+
+    The other columns order equal sales, so that a common amount, or many
+    reports without one, can span partitions.
+    """
+    return sort_rows(with_sales(reports), SALES_ORDER, partitions=files)
 
 
 def stand_month_share(reports: DataFrame) -> DataFrame:
@@ -90,11 +97,11 @@ def run_farm_sorted_export(spark: SparkSession, tables: str, files: int = 4, out
     """Write the reports sorted by sales into at most ``files`` range-ordered files.
 
     File ``i`` in name order holds only sales no greater than file ``i + 1``.
-    Returns the written rows.
+    Returns the written rows in that order.
     """
     output = output or new_folder(spark, "farm_sorted")
     write_parquet(sorted_by_sales(_reports(spark, tables), files), output)
-    return spark.read.parquet(output)
+    return sort_rows(spark.read.parquet(output), SALES_ORDER)
 
 
 def run_farm_stand_month_share(spark: SparkSession, tables: str) -> DataFrame:

@@ -24,11 +24,10 @@ from tableprep.operators.joins import (
     next_id_after,
     upsert,
     number_rows,
-    with_new_ids,
 )
 from tableprep.sources.readers import read_named_table, read_rows_where_in
 from tableprep.sources.sinks import write_parquet
-from tableprep.sources.storage import cut_lineage, new_folder
+from tableprep.sources.storage import cut_lineage, finished_folders, new_folder
 
 KEY = ["name"]
 WIDTH = 5
@@ -72,7 +71,7 @@ def insert_new(stored: DataFrame, incoming: DataFrame, next_id: int) -> DataFram
     A NULL name is always new.  Two incoming rows with one new name and
     different grades are both inserted.
     """
-    return with_new_ids(new_rows(incoming, stored, KEY), "id", next_id).select(*STORED_COLUMNS)
+    return number_rows(new_rows(incoming, stored, KEY), "id", next_id).select(*STORED_COLUMNS)
 
 
 def stored_in_batch(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -114,6 +113,10 @@ def records_union(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return distinct_rows(stored.select(*ROW_COLUMNS).unionByName(incoming.select(*ROW_COLUMNS)))
 
 
+# The table's folders, one for each load.
+LOAD = "load"
+
+
 @dataclass
 class LoadResult:
     """Outcome of a load: counts taken before writing, and where the table is."""
@@ -123,26 +126,32 @@ class LoadResult:
     table: str
 
 
+def read_students(spark: SparkSession, target: str) -> DataFrame:
+    """The grade table that loads have built in ``target``; unfinished loads don't count."""
+    loads = finished_folders(spark, f"{target}/{LOAD}=*")
+    return spark.read.schema(STORED_SCHEMA).parquet(*loads) if loads else spark.createDataFrame([], STORED_SCHEMA)
+
+
 def load_new_students(spark: SparkSession, stored: DataFrame, incoming: DataFrame, target: str) -> LoadResult:
     """Insert-if-absent load of a batch into the grade table folder ``target``.
 
-    When ``target`` has no table yet it is created from ``stored``.  The batch
-    is written once to the shared folder, so the counts and the insert read
-    it rather than recompute it.  Counts are taken before the append; only
-    rows whose name the target does not hold are appended, so a rerun after a
-    stop adds no duplicate named rows.  New rows are staged, then numbered
-    densely after the largest stored id.
+    The table starts as a copy of ``stored``, and each load adds one folder,
+    named by a checksum of its rows.  A load that was stopped left an
+    unfinished folder, which no reader counts; running it again replaces that
+    folder.  Running a finished load again changes nothing.  New rows are
+    numbered from the largest id on.
     """
-    try:
-        current = spark.read.parquet(target)
-    except Exception:
-        write_parquet(stored.select(*STORED_COLUMNS), target)
-        current = spark.read.parquet(target)
+    start = f"{target}/{LOAD}=stored"
+    if not finished_folders(spark, start):
+        write_parquet(stored.select(*STORED_COLUMNS), start, mode="overwrite")
     incoming = cut_lineage(incoming, "student_grade_incoming")
+    rows, checksum = incoming.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*ROW_COLUMNS))).first()
+    own = f"{target}/{LOAD}={rows}_{(checksum or 0) % 2**64:016x}"
+    others = [f for f in finished_folders(spark, f"{target}/{LOAD}=*") if f.rpartition("/")[2] != own.rpartition("/")[2]]
+    current = spark.read.schema(STORED_SCHEMA).parquet(*others)
     counts = student_load_counts(current, incoming).first()
-    new = new_rows(incoming, current, KEY).select(*ROW_COLUMNS)
-    numbered = number_rows(new, "id", next_id_after(current, "id"))
-    write_parquet(numbered.select(*STORED_COLUMNS), target, mode="append")
+    if not finished_folders(spark, own):
+        write_parquet(insert_new(current, incoming, next_id_after(current, "id")), own, mode="overwrite")
     return LoadResult(int(counts["matched"]), int(counts["new_rows"]), target)
 
 
@@ -153,14 +162,15 @@ def merge_students(
 
     The batch is written once to the shared folder so that the quarantine and
     the merge read it instead of recomputing it.  The merged table is written
-    by one job to a new folder, so it appears whole or not at all and the
-    stored input is never overwritten; publishing it is a single switch of
-    what readers point at (for example a catalog table's location).
+    by one job to a folder of its own; publishing it is a single switch of
+    what readers point at (for example a catalog table's location).  Both
+    folders are replaced, so a merge that was stopped can run again on the
+    same paths; a folder that holds the stored input is refused.
     """
     incoming = cut_lineage(incoming, "student_grade_incoming")
     merged, rejected = upsert(stored, incoming, KEY, id_column="id", next_id=next_id_after(stored, "id"))
-    write_parquet(rejected, quarantine)
-    write_parquet(merged.select(*STORED_COLUMNS), target)
+    write_parquet(rejected, quarantine, mode="overwrite")
+    write_parquet(merged.select(*STORED_COLUMNS), target, mode="overwrite")
     return target, quarantine
 
 
@@ -186,7 +196,7 @@ def run_student_grade_rows(spark: SparkSession, tables: str) -> DataFrame:
 def run_student_grade_insert_new(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     target = target or new_folder(spark, "student_grade")
     load_new_students(spark, _stored(spark, tables), _incoming(spark, tables), target)
-    return spark.read.parquet(target)
+    return read_students(spark, target)
 
 
 def run_student_grade_upsert(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:

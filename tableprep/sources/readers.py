@@ -8,6 +8,7 @@ no schema Spark infers one, as the original exports were read.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,6 @@ from pyspark.sql.types import StructType
 from tableprep.functions.columns import col
 
 _POSITIONAL = re.compile(r"^_c(\d+)$")
-# Stand-in for a quoted empty field while parsing, so that it stays an empty
-# string instead of merging with NULL (an empty unquoted field).
-_EMPTY_MARK = "\ue000"
 
 
 def table_path(base: str, name: str) -> str:
@@ -50,9 +48,9 @@ def name_blank_headers(df: DataFrame, prefix: str = "c") -> DataFrame:
     return df.withColumnsRenamed(mapping) if mapping else df
 
 
-def _header_name(name: str, position: int) -> str:
+def _header_name(name: str, position: int, empty_mark: str) -> str:
     """Spark's name for a blank header cell, which the empty-field mark may have filled."""
-    if name == _EMPTY_MARK or (name.startswith(_EMPTY_MARK) and name[len(_EMPTY_MARK):] == str(position)):
+    if name == empty_mark or (name.startswith(empty_mark) and name[len(empty_mark):] == str(position)):
         return f"_c{position}"
     return name
 
@@ -84,7 +82,10 @@ def read_csv(
     the empty string.  ``blank_header_prefix`` names blank header cells by
     position.  Pass ``multiLine=True`` when quoted fields hold line breaks.
     """
-    settings = {"header": header, "inferSchema": False, "escape": '"', **options, "emptyValue": _EMPTY_MARK}
+    # Stands for a quoted empty field while parsing, so that it stays an empty string
+    # instead of merging with NULL; made anew for each read, so no field holds it.
+    empty_mark = uuid.uuid4().hex
+    settings = {"header": header, "inferSchema": False, "escape": '"', **options, "emptyValue": empty_mark}
     reader = spark.read.options(**settings)
     if schema is not None:
         reader = reader.schema(schema)
@@ -92,10 +93,10 @@ def read_csv(
     df = df.select(
         *[
             (
-                F.when(col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(col(f.name))
+                F.when(col(f.name) == F.lit(empty_mark), F.lit("")).otherwise(col(f.name))
                 if f.dataType.simpleString() == "string"
                 else col(f.name)
-            ).alias(_header_name(f.name, i))
+            ).alias(_header_name(f.name, i, empty_mark))
             for i, f in enumerate(df.schema.fields)
         ]
     )
@@ -116,15 +117,15 @@ def read_csv_multiline(
     quote: str = '"',
     escape: str = '"',
     schema: StructType | None = None,
+    **options,
 ) -> DataFrame:
     """Delimited scan whose quoted fields may hold the delimiter or line breaks.
 
     Records may span lines, so each file is read by one task: split large
     exports into many files.
     """
-    reader = spark.read.options(
-        header=True, sep=sep, quote=quote, escape=escape, multiLine=True, inferSchema=schema is None
-    )
+    settings = {"header": True, "multiLine": True, "inferSchema": schema is None, **options}
+    reader = spark.read.options(sep=sep, quote=quote, escape=escape, **settings)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -189,15 +190,20 @@ def read_jdbc_where_in(
     column: str,
     values: Iterable[str],
     properties: dict | None = None,
+    split: tuple[str, int, int, int] | None = None,
 ) -> DataFrame:
     """Database scan restricted to rows whose ``column`` is in ``values``.
 
+    ``split`` is a numeric column, its lowest and highest value and a number of
+    tasks, which then read the table side by side; without it one task reads.
+
     The list travels as literal values of an ``IN`` predicate that Spark
     pushes into the database query, so values are data and never statement
     text.  An empty list reads no rows.
     """
     distinct_values = list(dict.fromkeys(values))
-    df = spark.read.jdbc(url, table, properties=properties or {})
+    parts = dict(zip(("column", "lowerBound", "upperBound", "numPartitions"), split, strict=True)) if split else {}
+    df = spark.read.jdbc(url, table, properties=properties or {}, **parts)
     if not distinct_values:
         return df.where(F.lit(False))
     return df.where(col(column).isin(distinct_values))

@@ -1,42 +1,46 @@
 """Writers.
 
-File sinks refuse a target that holds any file the DataFrame reads:
-overwriting a path that the plan scans deletes the input before it is read.
+File sinks refuse to overwrite a folder that holds any file the DataFrame
+reads, since that would delete the input before it is read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 
-def _normalise(path: str) -> str:
-    for scheme in ("file://", "file:"):
-        if path.startswith(scheme):
-            path = path[len(scheme):]
-    return path.rstrip("/")
-
-
 def ensure_not_input(df: DataFrame, path: str) -> None:
-    """Raise when ``path`` is, or contains, a file that ``df`` reads."""
-    target = _normalise(path)
-    for f in df.inputFiles():
-        src = _normalise(f)
-        if src == target or src.startswith(target + "/"):
-            raise ValueError(f"refusing to write over an input of the job: {path}")
+    """Raise when ``path`` is, or contains, a file that ``df`` reads.
+
+    Spark lists the files of both, so relative paths, escaped characters and
+    different spellings of a file system compare as the same file.
+    """
+    files = df.sparkSession.read.format("binaryFile").option("recursiveFileLookup", True)
+    try:
+        there = files.load(path).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return
+        raise
+    if set(there) & set(df.inputFiles()):
+        raise ValueError(f"refusing to write over an input of the job: {path}")
 
 
 def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overwrite") -> None:
     """Write CSV parts to a folder; NULL is an empty unquoted field.
 
     Fields holding the delimiter, a quote or a line break are quoted, and
-    quotes inside are doubled.
+    quotes inside are doubled.  White space around values is kept.
     """
-    ensure_not_input(df, path)
+    if mode == "overwrite":
+        ensure_not_input(df, path)
     (
         df.write.mode(mode)
         .options(header=header, quote='"', escape='"', emptyValue='""')
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(path)
     )
 
@@ -48,7 +52,8 @@ def write_parquet(
     partition_by: Sequence[str] | None = None,
 ) -> None:
     """Write a Parquet table folder, optionally partitioned by columns."""
-    ensure_not_input(df, path)
+    if mode == "overwrite":
+        ensure_not_input(df, path)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -79,6 +80,26 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table in a folder, or None if there is no such folder; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match a path pattern and whose write finished, by name.
+
+    Spark leaves a marker file in a folder once all of a write's files are in place.
+    """
+    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern.rstrip('/')}/_SUCCESS")
+    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
+
+
 class RoundTables:
     """The tables that successive rounds of an iterative job leave in the shared folder.
 

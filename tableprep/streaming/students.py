@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tableprep.operators.joins import distinct_keys, with_new_ids
+from tableprep.operators.joins import distinct_keys, number_rows
 from tableprep.plans.students import KEY, ROW_COLUMNS, STORED_COLUMNS, recoded_grades
 from tableprep.sources.readers import read_named_table
-from tableprep.sources.storage import new_folder
+from tableprep.sources.storage import finished_folders, new_folder
 from tableprep.streaming.common import BATCH_COLUMN, batch_path, file_stream, read_batches, run_to_end, write_batch
 
 SHEET_SCHEMA = StructType([StructField("Student_Name", StringType()), StructField("Grades", StringType())])
@@ -51,7 +51,7 @@ def insert_batch(target: str):
         spark = df.sparkSession
         marks = spark.read.parquet(_ids_path(target)).where(F.col(BATCH_COLUMN) < batch_id)
         start = int(marks.agg(F.max("last_id")).first()[0]) + 1
-        rows = with_new_ids(df.select(*ROW_COLUMNS), "id", start).select(*STORED_COLUMNS)
+        rows = number_rows(df.select(*ROW_COLUMNS), "id", start).select(*STORED_COLUMNS)
         write_batch(rows, target, batch_id)
         top = spark.read.parquet(batch_path(target, batch_id)).agg(F.max("id")).first()[0]
         _write_last_id(spark, target, batch_id, start - 1 if top is None else int(top))
@@ -61,9 +61,7 @@ def insert_batch(target: str):
 
 def ensure_snapshot(spark: SparkSession, stored: DataFrame, target: str) -> None:
     """Write the starting snapshot of the stored table, and its last id, once per target."""
-    try:
-        spark.read.parquet(_ids_path(target, SNAPSHOT_BATCH)).limit(1).count()
-    except Exception:
+    if not finished_folders(spark, _ids_path(target, SNAPSHOT_BATCH)):
         stored.select(*STORED_COLUMNS).write.mode("overwrite").parquet(batch_path(target, SNAPSHOT_BATCH))
         top = spark.read.parquet(batch_path(target, SNAPSHOT_BATCH)).agg(F.max("id")).first()[0]
         _write_last_id(spark, target, SNAPSHOT_BATCH, 0 if top is None else int(top))

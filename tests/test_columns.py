@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tableprep.functions.columns import (
@@ -32,10 +34,20 @@ def test_plain_decimal_reads_only_plain_numbers(spark):
     assert got == want
 
 
+def test_amounts_are_exact_or_refused(spark):
+    exact = ["12345678901234567890123456.123456789012", "-0000000000000000000000000000007.5", "1.50000000000000000000"]
+    df = spark.createDataFrame([(t,) for t in exact], "a string")
+    assert values(df, plain_decimal("a")) == [Decimal(t) for t in exact]
+    for text in ("1234567890123456789012345678", "0.1234567890123"):
+        long = spark.createDataFrame([(text,)], "a string")
+        with pytest.raises(Exception, match=text):
+            long.select(plain_decimal("a").alias("v")).collect()
+
+
 def test_plain_double_keeps_unrounded_products(spark):
-    df = spark.createDataFrame([("17177.2", "6"), ("2462.5", "6"), ("..", "6"), ("C", None)], "v string, m string")
+    df = spark.createDataFrame([("9043.7", "3"), ("181.25", "4"), ("..", "6"), ("C", None)], "v string, m string")
     got = values(df, plain_double("v") * plain_double("m"))
-    assert got[0] == 17177.2 * 6 and got[1] == 14775.0 and got[2] is None and got[3] is None
+    assert got[0] == 9043.7 * 3 and got[1] == 725.0 and got[2] is None and got[3] is None
 
 
 def test_concat_key_never_partial(spark):

@@ -1,5 +1,6 @@
 """Laws of the jobs on the generated and odd tables, and brute-force checks of estimates."""
 
+import glob
 import os
 
 import pytest
@@ -80,9 +81,43 @@ def test_insert_new_law(spark, scale):
     new = students.new_rows(incoming, stored, ["name"])
     assert after.count() == stored.count() + new.count()
     again = students.load_new_students(spark, stored, incoming, target)
-    null_named = incoming.where(F.col("name").isNull()).count()
-    assert spark.read.parquet(target).count() == after.count() + null_named
-    assert again.new_rows == null_named
+    assert multiset(students.read_students(spark, target).collect()) == multiset(after.collect())
+    assert again.new_rows == new.count()
+
+
+def test_stopped_insert_runs_again_to_the_same_table(spark, scratch):
+    folder = tables("sf0.001")
+    clean = students.run_student_grade_insert_new(spark, folder, target=os.path.join(scratch, "clean")).collect()
+    for name, step in (("first", "stored"), ("second", "*_*")):
+        target = os.path.join(scratch, name)
+        students.run_student_grade_insert_new(spark, folder, target=target)
+        # What a stop leaves: some of the write's files, and no marker that it finished.
+        for left in glob.glob(os.path.join(target, f"load={step}")):
+            os.remove(os.path.join(left, "_SUCCESS"))
+            os.remove(sorted(glob.glob(os.path.join(left, "part-*")))[0])
+        again = students.run_student_grade_insert_new(spark, folder, target=target).collect()
+        assert multiset(r[1:] for r in again) == multiset(r[1:] for r in clean)
+        assert sorted(r["id"] for r in again) == sorted(r["id"] for r in clean)
+
+
+def test_stopped_merge_runs_again_on_the_same_paths(spark, scratch):
+    folder = tables("sf0.001")
+    stored = read_named_table(spark, folder, "student_grade")
+    incoming = students.student_grade_rows(read_named_table(spark, folder, "grade_sheets"))
+    target, quarantine = os.path.join(scratch, "merged"), os.path.join(scratch, "rejected")
+    students.merge_students(spark, stored, incoming, target, quarantine)
+    once = spark.read.parquet(target).collect(), spark.read.parquet(quarantine).collect()
+    students.merge_students(spark, stored, incoming, target, quarantine)
+    again = spark.read.parquet(target).collect(), spark.read.parquet(quarantine).collect()
+    assert [multiset(r[1:] for r in once[0]), multiset(once[1])] == [multiset(r[1:] for r in again[0]), multiset(again[1])]
+    ids = [r["id"] for r in again[0]]
+    assert None not in ids and len(set(ids)) == len(ids)
+
+
+def test_sorted_export_comes_back_in_order(spark, scratch):
+    rows = farm.run_farm_sorted_export(spark, tables("sf0.001"), output=os.path.join(scratch, "sorted")).collect()
+    sales = [r["sales"] for r in rows]
+    assert sales == sorted(sales, key=lambda s: (s is not None, s or 0.0))
 
 
 @pytest.mark.parametrize("scale", SCALES)

@@ -38,6 +38,54 @@ def test_sinks_refuse_to_overwrite_their_input(spark, scratch):
         write_parquet(df, path, mode="overwrite")
 
 
+def test_overwrite_guard_sees_through_spellings_of_a_path(spark, scratch):
+    path = os.path.join(scratch, "a table")
+    spark.range(3).write.parquet(path)
+    df = spark.read.parquet(path)
+    for spelling in (os.path.relpath(path), f"file:{path}", f"{scratch}/./a table/", scratch):
+        for write in (write_parquet, write_csv):
+            with pytest.raises(ValueError):
+                write(df, spelling, mode="overwrite")
+    assert spark.read.parquet(path).count() == 3
+
+
+def test_csv_keeps_outer_white_space(spark, scratch):
+    path = os.path.join(scratch, "spaced")
+    rows = [(" 412.3", "x "), ("\t", None), ("", "\ue000")]
+    write_csv(spark.createDataFrame(rows, "a string, b string"), path, header=True)
+    assert multiset(read_csv(spark, path).collect()) == multiset(rows)
+
+
+def test_format_dispatch_declares_widget_types(spark, scratch):
+    from tableprep.plans.ingest import WIDGET_SCHEMA, complex_file
+
+    path = os.path.join(scratch, "w.xml")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("<widgets><widget><debug>7</debug></widget></widgets>")
+    df = complex_file(spark, path, "Xml")
+    assert df.schema == WIDGET_SCHEMA and df.collect()[0]["debug"] == "7"
+
+
+def test_database_scan_can_be_split():
+    from tableprep.sources.readers import read_jdbc_where_in
+
+    class Recorder:
+        """Stands in for a session; no database is used."""
+
+        read = property(lambda self: self)
+
+        def jdbc(self, url, table, **options):
+            self.options = options
+            return self
+
+        def where(self, condition):
+            return self
+
+    session = Recorder()
+    read_jdbc_where_in(session, "jdbc:none", "t", "name", [], split=("id", 1, 900, 6))
+    assert session.options == {"properties": {}, "column": "id", "lowerBound": 1, "upperBound": 900, "numPartitions": 6}
+
+
 def test_pipe_delimited_with_quoted_pipes_and_newlines(spark, scratch):
     path = os.path.join(scratch, "pipe.csv")
     with open(path, "w", encoding="utf-8") as f:

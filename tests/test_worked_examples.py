@@ -1,4 +1,4 @@
-"""Hand-worked examples in the shapes of the original sample files (rows written here)."""
+"""Hand-worked examples; all names and numbers are made up for these tests."""
 
 import datetime as dt
 
@@ -9,30 +9,25 @@ from tests.helpers import multiset
 def test_student_grades_recode_and_dedupe(spark):
     sheets = spark.createDataFrame(
         [
-            ("Student_A", "7 8 5 8 10 6"),
-            ("Student_B", "2 4 2 1 5 6"),
-            ("Student_C", "7 8 7 7 4 3"),
-            ("Student_D", "10 8 9 10 7 6"),
-            ("Student_E", "6 6 6 8 10 6"),
-            ("Student_C", "7 8 7 7 4 3"),
-            ("Student_B", "2 4 2 1 5 6"),
-            ("O'Reilly", "2 4"),
-            ("Student_F", "7.5 A  9"),
             (None, None),
+            ("Imani", "5 6 05 +5 -3 9"),
+            ("D'Arcy", "9"),
+            ("Imani", "5 6 05 +5 -3 9"),
+            ("Teo", "12 B  6.5 0"),
+            ("Imani", "6 6 6 6 6"),
+            ("Soraya", None),
         ],
         "Student_Name string, Grades string",
     )
     out = students.student_grades(sheets)
     assert multiset(out.collect()) == multiset(
         [
-            ("Student_A", "7", "8", "R", "8", "10"),
-            ("Student_B", "R", "R", "R", "R", "R"),
-            ("Student_C", "7", "8", "7", "7", "R"),
-            ("Student_D", "10", "8", "9", "10", "7"),
-            ("Student_E", "6", "6", "6", "8", "10"),
-            ("O'Reilly", "R", "R", None, None, None),
-            ("Student_F", "7.5", "A", "", "9", None),
             (None, None, None, None, None, None),
+            ("Imani", "R", "6", "R", "R", "R"),
+            ("D'Arcy", "9", None, None, None, None),
+            ("Teo", "12", "B", "", "6.5", "R"),
+            ("Imani", "6", "6", "6", "6", "6"),
+            ("Soraya", None, None, None, None, None),
         ]
     )
 
@@ -61,43 +56,35 @@ def test_airport_shares(spark):
     assert totals[("AAA", 3)] == 590 and totals[("CCC", None)] == 5 and totals[("CCC", 13)] == 5
 
 
-def test_network_sample_cases(spark):
+def test_network_reports_agree_on_incomplete_probes(spark):
     pings = spark.createDataFrame(
         [
-            ("ans1", "xty2", 200, 0),
-            ("ans1", "xty2", 50, 1),
+            ("kqd7", "zul40", 12, 0),
+            ("zul40", "kqd9", 64, 0),
+            ("kqd9", "kqd7", 431, 2),
+            ("kqd7", None, 8, 0),
+            ("pw", "zul40", 0, 0),
             (None, None, None, None),
-            ("xty3", "ans1", 0, 0),
-            ("aaa", "xty3", 100, 0),
-            (" ", "ans1", 75, 0),
-            ("xfh2", "ans1", 30, None),
         ],
         "source string, destination string, ping int, errors int",
     )
-    makers = spark.createDataFrame(
-        [("ans", "Maker A"), ("xty", "Maker X"), ("xfh", "Maker F")], "Transmitter_id string, Manufacturer string"
-    )
-    assert links.link_bands(pings).collect() == [
-        ("ans1", "OVLD"), ("ans1", "ACPT"), ("ERR", "ERR"), ("xty3", "ACPT"), ("aaa", "CGTD"), (" ", "CGTD"), ("ERR", "ERR"),
-    ]
+    makers = spark.createDataFrame([("zul", "North Works"), ("kqd", "Quay Radio")], "Transmitter_id string, Manufacturer string")
+    bands = links.link_bands(pings).collect()
+    assert bands == [("kqd7", "ACPT"), ("zul40", "CGTD"), ("kqd9", "OVLD"), ("ERR", "ERR"), ("pw", "ACPT"), ("ERR", "ERR")]
     assert links.link_null_row_count(pings).collect()[0][0] == 2
-    assert multiset(links.ping_anomalies(pings).collect()) == multiset(
-        [("ans1", "xty2"), ("ans1", "xty2"), ("aaa", "xty3"), (" ", "ans1")]
-    )
-    assert multiset(links.transmitter_manufacturers(pings, makers).collect()) == multiset(
-        [("ans", "Maker A"), ("ans", "Maker A"), ("ERR", "ERR"), ("xty", "Maker X"), ("aaa", None), ("ERR", "ERR"),
-         ("xfh", "Maker F")]
-    )
+    assert multiset(links.ping_anomalies(pings).collect()) == multiset([("kqd7", "zul40"), ("zul40", "kqd9"), ("kqd9", "kqd7")])
+    named = multiset(links.transmitter_manufacturers(pings, makers).collect())
+    assert named == multiset([("kqd", "Quay Radio")] * 3 + [("zul", "North Works")] + [("ERR", "ERR")] * 2)
 
 
 def test_card_products_are_unrounded(spark):
     series = spark.createDataFrame(
-        [("S1", "2020.1", "17177.2", "6"), ("S1", "2020.03", "2462.5", "6"), ("S2", "2020.02", "..", "3"),
+        [("S1", "2020.1", "0.7", "3"), ("S1", "2020.03", "181.25", "4"), ("S2", "2020.02", "..", "3"),
          ("S2", "2020.02", " 10 ", "0"), ("S3", "2020.05", None, "6")],
         "Series_reference string, Period string, Data_value string, Magnitude string",
     )
     values = [r["total_units_value"] for r in cards.card_totals(series).collect()]
-    assert values == [103063.20000000001, 14775.0, None, 0.0, None]
+    assert values == [0.7 * 3, 725.0, None, 0.0, None]
     share = {r["Series_reference"]: r for r in cards.month_share(series.withColumn("Group", series["Period"])).collect()}
     assert round(share["S1"]["m10"] + share["S1"]["m03"], 9) == 100.0 and share["S1"]["m01"] == 0.0
     assert all(share["S3"][f"m{m:02d}"] is None for m in range(1, 13))
@@ -119,22 +106,22 @@ def test_book_keys_with_null_author_and_comma(spark):
              "bibliography_publication_day", "bibliography_publication_full", "bibliography_publication_month",
              "bibliography_publication_month_name", "bibliography_publication_year",
              "metrics_difficulty_automated_readability_index", "c18", "c19"]
-    base = ["PR", "en", "Fiction", "A Title, Part One", "Text", "5", "1", "3", "u", "1800", "1850", "Austen, Jane",
-            "1", "June, 1998", "6", "June", "1998", "7", None, None]
+    base = ["QK", "pt", "Tides", "Salt, and After", "Map", "88", "9104", "17", "none", "1931", None, "Okafor, Lin",
+            "30", "May, 2011", "5", "May", "2011", "4.4", None, None]
     no_author = base.copy()
     no_author[11] = None
     no_subject = base.copy()
     no_subject[2] = None
     spaced = base.copy()
-    spaced[2] = " Fiction"
+    spaced[2] = " Tides"
     df = spark.createDataFrame([tuple(base), tuple(no_author), tuple(no_subject), tuple(spaced), tuple(base)],
                                ", ".join(f"{n} string" for n in names))
     keyed = books.catalog_books(df).select("BookID", "SubjectID").collect()
     assert multiset(keyed) == multiset([
-        ("A Title, Part One_Austen, Jane", "Fiction_S"), (None, "Fiction_S"),
-        ("A Title, Part One_Austen, Jane", " Fiction_S"), ("A Title, Part One_Austen, Jane", "Fiction_S"),
+        ("Salt, and After_Okafor, Lin", "Tides_S"), (None, "Tides_S"),
+        ("Salt, and After_Okafor, Lin", " Tides_S"), ("Salt, and After_Okafor, Lin", "Tides_S"),
     ])
-    assert multiset(books.catalog_subjects(df).collect()) == multiset([("Fiction", "Fiction_S"), (" Fiction", " Fiction_S")])
+    assert multiset(books.catalog_subjects(df).collect()) == multiset([("Tides", "Tides_S"), (" Tides", " Tides_S")])
     assert len(books.catalog_clean(df).columns) == 13
 
 
