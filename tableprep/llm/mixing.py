@@ -98,19 +98,34 @@ def _tilts(sizes: DataFrame, sources: DataFrame, most: float) -> DataFrame:
     return state.select("number", F.round("tilt", 6).alias("tilt"), F.round("scale", 6).alias("scale"))
 
 
-def _copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rounds the rates of each block so that the words taken stay close to the words wanted."""
-    for block in groups(batches, "block"):
-        wanted = taken = 0.0
-        copies = []
-        for size, rate in zip(block["size"].to_pylist(), block["rate"].to_pylist(), strict=True):
-            wanted += rate * size
-            low = int(rate)
-            more = rate > low and taken + (low + 0.5) * size <= wanted
-            copies.append(low + more if size else 1)
-            taken += copies[-1] * size
-        names = ["id", "size", "source_size", "target"]
-        yield pa.RecordBatch.from_arrays([*(block[n].combine_chunks() for n in names), pa.array(copies, pa.int32())], [*names, "copies"])
+def whole_copies(sizes: Sequence[int], rates: Sequence[float], most: int) -> list[int]:
+    """Rounds rates to copies, the largest document first, so that the words taken stay close to the words wanted.
+
+    What is still missing or too much at the end, as among a handful of
+    documents, is made up by a copy more or less where that helps.
+    """
+    missing, copies = 0.0, []
+    for size, rate in zip(sizes, rates, strict=True):
+        missing += rate * size
+        low = int(rate)
+        copies.append(low + (rate > low and missing >= (low + 0.5) * size) if size else 1)
+        missing -= copies[-1] * size
+    for at, size in enumerate(sizes):
+        change = 1 if missing > 0 else -1
+        if size and abs(missing) > size / 2 and 0 <= copies[at] + change <= most:
+            copies[at] += change
+            missing -= change * size
+    return copies
+
+
+def _rounded(most: int):
+    def rounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in groups(batches, "block"):
+            copies = whole_copies(block["size"].to_pylist(), block["rate"].to_pylist(), most)
+            names = ["id", "size", "source_size", "target"]
+            yield pa.RecordBatch.from_arrays([*(block[n].combine_chunks() for n in names), pa.array(copies, pa.int32())], [*names, "copies"])
+
+    return rounded
 
 
 def mix_sources(
@@ -148,7 +163,7 @@ def mix_sources(
     )
     order = ["block", F.desc("size"), F.xxhash64("id"), "id"]
     mixed = rated.repartition("block").sortWithinPartitions(*order).mapInArrow(
-        _copies, "id bigint, size bigint, source_size bigint, target double, copies int"
+        _rounded(most), "id bigint, size bigint, source_size bigint, target double, copies int"
     )
     return mixed.withColumnRenamed("id", id_column)
 

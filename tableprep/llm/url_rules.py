@@ -32,6 +32,18 @@ PAGE_RULES = [
 ]
 
 
+#: DuckDB SQL that tries every rule on every page.
+PAGE_VERDICTS_SQL = f"""
+WITH rules(verdict, host, path) AS (VALUES {", ".join(map(str, PAGE_RULES))}),
+parts AS (SELECT page_id, regexp_extract(coalesce(url, ''), '^.*?://([^/?#]*)([^?#]*)', ['host', 'path'], 's') AS p FROM pages),
+split AS (SELECT page_id, translate(p.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host, p.path AS path FROM parts)
+SELECT s.page_id, s.host, s.path, arg_max(r.host || r.path, length(r.host || r.path)) AS rule,
+       coalesce(arg_max(r.verdict, length(r.host || r.path)), '{ALLOW}') AS verdict
+FROM split s LEFT JOIN rules r ON (s.host = r.host OR ends_with(s.host, '.' || r.host)) AND starts_with(s.path, r.path)
+GROUP BY s.page_id, s.host, s.path
+"""
+
+
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to a slash, question mark, hash or the end, A-Z lower-cased."""
     host = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)

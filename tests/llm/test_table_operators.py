@@ -3,17 +3,19 @@
 import random
 from collections import defaultdict
 
+import duckdb
 import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tableprep.llm.mixing import mix_sources
+from tableprep.llm.mixing import mix_sources, whole_copies
 from tableprep.llm.neighbours import nearest
 from tableprep.llm.packing import CAPACITY, closest_lengths, pack_documents
 from tableprep.llm.similar_vectors import similar_vectors
 from tableprep.llm.token_counts import default_pieces
-from tableprep.llm.url_rules import judge_urls, rule_table
+from tableprep.llm.url_rules import PAGE_VERDICTS_SQL, judge_urls, rule_table, run_judge_urls
 from tests.conftest import tables
+from tests.helpers import multiset
 
 ODD_VECTORS = [None, [0.0] * 8, [1.0] * 7 + [float("nan")], [1.0] * 7 + [float("inf")], [1.0] * 7 + [None], [1.0] * 3]
 VECTORS = "vec_id long, embedding array<double>, label int"
@@ -86,6 +88,23 @@ def test_url_rules_match_every_rule_in_turn(spark):
     assert "Python" not in plan and "Arrow" not in plan and "Cartesian" not in plan
 
 
+def test_page_verdicts_match_sql(spark):
+    for scale in ("sf0.01", "odd"):
+        con = duckdb.connect()
+        con.execute(f"CREATE VIEW pages AS SELECT * FROM read_parquet('{tables(scale)}/pages.parquet')")
+        assert multiset(run_judge_urls(spark, tables(scale)).collect()) == multiset(con.sql(PAGE_VERDICTS_SQL).fetchall())
+
+
+def test_copies_of_a_handful_of_documents_reach_their_words():
+    rng = random.Random(2)
+    for _ in range(100):
+        sizes = sorted((rng.randrange(1, 3000) for _ in range(12)), reverse=True)
+        rates = [rng.uniform(0.2, 1.8) for _ in sizes]
+        copies = whole_copies(sizes, rates, 2)
+        missing = sum(r * s for r, s in zip(rates, sizes, strict=True)) - sum(c * s for c, s in zip(copies, sizes, strict=True))
+        assert all(0 <= c <= 2 for c in copies) and abs(missing) <= max(sizes) / 2
+
+
 def test_mix_reaches_targets_and_repeats(spark):
     rng = random.Random(4)
     docs = [(i, rng.choice(["b", "a", None, "ä", "Z", "Z", "Z"]), "w " * int(rng.paretovariate(1.1) * 5 % 900)) for i in range(2500)]
