@@ -11,7 +11,7 @@ from tableprep.functions.columns import parse_date
 from tableprep.plans.cases import EVENT_DATE_PATTERN, county_key
 from tableprep.plans.sql_fragments import COUNTY_SQL, EVENT_DATE_SQL
 from tableprep.sources.storage import new_folder
-from tableprep.streaming.common import batch_writer, file_stream, latest_per_key, read_batches, run_to_end
+from tableprep.streaming.common import batch_writer, file_stream, latest_per_key, read_changes, run_to_end
 
 CASE_SCHEMA = StructType(
     [
@@ -26,6 +26,9 @@ CASE_SCHEMA = StructType(
 )
 
 
+DAILY_KEYS, DAILY_VALUES = ["county", "event_date"], ["reports", "max_rate"]
+
+
 def start_county_daily(
     spark: SparkSession,
     source: str,
@@ -51,14 +54,14 @@ def start_county_daily(
     return (
         daily.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_writer(output))
+        .foreachBatch(batch_writer(output, DAILY_KEYS, DAILY_VALUES))
         .trigger(**trigger)
         .start()
     )
 
 
 def read_county_daily(spark: SparkSession, output: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, output), ["county", "event_date"], ["reports", "max_rate"])
+    return latest_per_key(read_changes(spark, output), DAILY_KEYS, DAILY_VALUES)
 
 
 def run_case_county_daily_stream(spark: SparkSession, tables: str) -> DataFrame:

@@ -80,15 +80,15 @@ def start_grade_stream_insert(
 ) -> StreamingQuery:
     """Stream grade sheets into the target folder, inserting rows new since the snapshot.
 
-    Rows are deduplicated across the whole stream by the query's own state,
-    and rows whose name the snapshot holds are removed by a join against the
-    snapshot's distinct names; each micro-batch then only numbers and writes
-    its rows.
+    Rows whose name the snapshot holds are removed by a join against its
+    distinct names; the rest is deduplicated across the whole stream by the
+    query's own state, so that state holds inserted rows only.  Each
+    micro-batch then numbers and writes its rows.
     """
     ensure_snapshot(spark, stored, target)
     snapshot = spark.read.parquet(batch_path(target, SNAPSHOT_BATCH))
     sheets = file_stream(spark, source, SHEET_SCHEMA, file_pattern, max_files_per_trigger=max_files_per_trigger)
-    rows = recoded_grades(sheets).dropDuplicates(ROW_COLUMNS).join(distinct_keys(snapshot, KEY), KEY, "left_anti")
+    rows = recoded_grades(sheets).join(distinct_keys(snapshot, KEY), KEY, "left_anti").dropDuplicates(ROW_COLUMNS)
     trigger = {"availableNow": True} if available_now else {"processingTime": interval}
     return (
         rows.writeStream.option("checkpointLocation", checkpoint)

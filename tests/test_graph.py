@@ -5,7 +5,8 @@ from collections import deque
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tableprep.operators.graph import connected_components, hops_from
+from tableprep.operators import graph
+from tableprep.operators.graph import component_roots, connected_components, hops_from
 
 NAMES = ["a", "b", "c", "d", "e", "f", "g", "Z", "ä"]
 
@@ -70,3 +71,18 @@ def test_long_chain_and_self_links(spark):
     assert set(comp.values()) == {"n000", "x"} and len(comp) == 42
     hops = {r["name"]: r["hops"] for r in hops_from(df, "n010").collect()}
     assert hops["n040"] == 30 and "n009" not in hops
+
+
+def test_deep_search_reads_few_tables(spark, monkeypatch):
+    monkeypatch.setattr(graph, "MERGED_LEVELS", 3)
+    chain = spark.createDataFrame([(f"n{k:02d}", f"n{k + 1:02d}") for k in range(12)], "src string, dst string")
+    reached = hops_from(chain, "n00")
+    assert reached._jdf.queryExecution().executedPlan().toString().count("FileScan") <= 5
+    assert {r["name"]: r["hops"] for r in reached.collect()} == {f"n{k:02d}": k for k in range(13)}
+
+
+def test_hub_is_deduplicated_before_its_links_meet(spark):
+    links = spark.range(500).selectExpr("0L as src", "id % 100 as dst")
+    assert {tuple(r) for r in component_roots(links).collect()} == {(k, 0) for k in range(1, 100)}
+    plan = graph._large_star(links.selectExpr("dst as hi", "src as lo"))._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION" not in plan
