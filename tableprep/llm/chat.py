@@ -112,20 +112,20 @@ def format_conversations(turns: DataFrame, id_column: str = "conv_id", turn_colu
             row = {
                 "id": conversation["id"][0].as_py(), "formatted": "".join(flat.written), "loss": flat.loss, "attachments": flat.attachments,
                 "n_turns": flat.turns, "attachment_tokens": sum(a["tokens"] for a in flat.attachments),
-            }
+            }
             schema = schema or pa.schema(
                 [
                     ("id", pa.int64()), ("formatted", pa.string()), ("loss", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
                     ("attachments", pa.list_(pa.struct([("number", pa.int32()), ("kind", pa.string()), ("reference", pa.string()), ("tokens", pa.int32())]))),
                     ("n_turns", pa.int64()), ("attachment_tokens", pa.int64()),
                 ]
-            )
+            )
             yield pa.RecordBatch.from_pylist([row], schema)
 
     rows = turns.select(
         turns[id_column].cast("bigint").alias("id"), turns[turn_column].alias("turn"), turns["role"].cast("string").alias("role"),
         turns["parts"].cast(PARTS).alias("parts"),
-    ).withColumn("place", F.coalesce("id", F.lit(-(2**63))))
+    ).withColumn("place", F.coalesce("id", F.lit(-(2**63))))
     ordered = rows.repartition("place").sortWithinPartitions("place", F.col("turn").asc_nulls_last(), "role", "parts")
     return ordered.select("place", "id", "role", "parts").mapInArrow(write, f"id bigint, {_FORMATTED}").withColumnRenamed("id", id_column)
 

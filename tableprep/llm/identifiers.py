@@ -40,7 +40,7 @@ _INVISIBLE = "\u00ad\u200b-\u200d\u2060\ufeff"
 _DIGIT_NAMES = [
     "zero oh null zéro cero", "one eins un uno", "two zwei deux dos", "three drei trois tres", "four vier quatre cuatro",
     "five fünf cinq cinco", "six sechs seis", "seven sieben sept siete", "eight acht huit ocho", "nine neun neuf nueve",
-]
+]
 _DIGITS = {name: str(digit) for digit, names in enumerate(_DIGIT_NAMES) for name in names.split()}
 _NAME = "(?:" + "|".join(sorted(_DIGITS, key=len, reverse=True)) + ")"
 _ENDINGS = "(?:com|net|org|edu|gov|info|io|co|de|fr|es|uk|eu)"

@@ -71,13 +71,13 @@ def _tilts(sizes: DataFrame, sources: DataFrame, most: float) -> DataFrame:
         sources.where(free).join(scales, "number").select(
             "number", "target", "scale", F.lit(0.0).alias("tilt"), nothing.alias("low"), nothing.alias("high"), F.lit(1.0).alias("miss")
         )
-    )
+    )
     for _ in range(MOST_STEPS):
         share = 1 / (1 + F.exp(-F.col("tilt") * F.col("size") / F.col("scale")))
         words = most * F.col("n") * F.col("size")
         sums = sizes.where("size > 0").join(state.select("number", "tilt", "scale"), "number").groupBy("number").agg(
             F.sum(words * share).alias("words"), F.sum(words * share * (1 - share) * F.col("size") / F.col("scale")).alias("slope")
-        )
+        )
         over = F.col("words") - F.col("target")
         low = F.when(over < 0, F.col("tilt")).otherwise(F.col("low"))
         high = F.when(over >= 0, F.col("tilt")).otherwise(F.col("high"))
@@ -91,7 +91,7 @@ def _tilts(sizes: DataFrame, sources: DataFrame, most: float) -> DataFrame:
             state.join(sums, "number").select(
                 "number", "target", "scale", tilt.alias("tilt"), low.alias("low"), high.alias("high"), (F.abs(over) / F.col("target")).alias("miss")
             )
-        )
+        )
         if (state.agg(F.max("miss")).first()[0] or 0.0) <= TOLERANCE:
             break
     # Sums differ in their last digits from run to run; the tilts shouldn't.
@@ -131,7 +131,7 @@ def _rounded(most: int):
 def mix_sources(
     docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: int = MOST_COPIES,
     id_column: str = "doc_id", source_column: str = "source", text_column: str = "text",
-) -> DataFrame:
+) -> DataFrame:
     """How many copies of each document the mix takes.
 
     Sources in the order of their code points, null last, get the weights in
@@ -164,7 +164,7 @@ def mix_sources(
     order = ["block", F.desc("size"), F.xxhash64("id"), "id"]
     mixed = rated.repartition("block").sortWithinPartitions(*order).mapInArrow(
         _rounded(most), "id bigint, size bigint, source_size bigint, target double, copies int"
-    )
+    )
     return mixed.withColumnRenamed("id", id_column)
 
 

@@ -93,7 +93,7 @@ def _signatures(size: int):
                         pa.array(digests[1].view(np.int64)), pa.array(bands, pa.list_(pa.int64())),
                     ],
                     ["id", "n_shingles", "set_a", "set_b", "bands"],
-                )
+                )
                 at += len(texts)
 
     return sign
@@ -184,7 +184,7 @@ def near_copies(
         .groupBy("n", "low", "high", "x", "y")
         .agg(F.min("bucket").alias("bucket"))
         .select("bucket", F.ceil(F.col("n") / BLOCK_DOCS).cast("int").alias("blocks"))
-    )
+    )
     members = cut_lineage(banded.join(buckets, "bucket").select("bucket", "blocks", "id"), "buckets")
 
     wanted = members.select("id").distinct()
@@ -200,7 +200,7 @@ def near_copies(
         cells.join(sets, "id").select("cell", "id", "shingles")
         .repartition("cell").sortWithinPartitions("cell", "id")
         .mapInArrow(_links(percent), "src bigint, dst bigint")
-    )
+    )
     # Only one document of each class is in the graph, so a class of any size adds no links.
     nodes = classes.select("set_a", "set_b", F.col("id").alias("first"))
     found = nodes.join(component_roots(links), F.col("first") == F.col("node"), "left").select(

@@ -138,12 +138,12 @@ def nearest(
     found = (
         cells.repartition("cell").sortWithinPartitions("cell")
         .mapInArrow(_search(k), "query_id bigint, id bigint, score double")
-    )
+    )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return (
         found.withColumn("rank", rank).where(F.col("rank") <= k)
         .select("query_id", "rank", F.col("id").alias(id_column), "score")
-    )
+    )
 
 
 def run_nearest(spark: SparkSession, tables: str) -> DataFrame:

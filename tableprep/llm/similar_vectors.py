@@ -170,7 +170,7 @@ def similar_vectors(
     rows = vectors.select(
         vectors[id_column].cast("bigint").alias("id"), F.xxhash64(vectors[label_column]).alias("label"), vector.alias("vector"),
         (vectors[id_column].isNotNull() & vectors[label_column].isNotNull()).alias("named"),
-    )
+    )
     joined = rows.where("named").where(usable(F.col("vector"))).drop("named")
     sample = [r["vector"] for r in joined.orderBy(F.xxhash64("id"), "id").limit(AXIS_SAMPLE_ROWS).select("vector").collect()]
     size = max({len(v) for v in sample}, key=[len(v) for v in sample].count, default=1)
@@ -185,7 +185,7 @@ def similar_vectors(
         located.repartitionByRange(*order, "id").sortWithinPartitions(*order, "id")
         .mapInArrow(_cut, f"id bigint, label bigint, vector {element}, leading int, block bigint"),
         "grid_order",
-    )
+    )
     # One row per block from each task that holds a part of it; their boxes are then united.
     n = axes.shape[1]
     boxes = blocked.mapInArrow(_boxes(axes), "label bigint, leading int, block bigint, low array<double>, high array<double>")
@@ -197,13 +197,13 @@ def similar_vectors(
         boxes.alias("x").join(near.alias("y"), ["label", "leading"])
         .where((F.col("x.block") <= F.col("y.block")) & (sum(a * a for a in apart) <= 2 - 2 * cosine + SLACK))
         .select(F.col("x.block").alias("x"), F.col("y.block").alias("y"))
-    )
+    )
     cells = pairs.select(F.xxhash64("x", "y").alias("cell"), F.explode(F.array_distinct(F.array("x", "y"))).alias("block"))
     links = (
         cells.join(blocked.select("block", "id", "vector"), "block")
         .repartition("cell").sortWithinPartitions("cell", "block")
         .mapInArrow(_join(axes, cosine), "id bigint, n bigint, first bigint")
-    )
+    )
     links = cut_lineage(links, "vector_links")
     counts = links.groupBy("id").agg(F.sum("n").alias("n"))
     roots = component_roots(links, "id", "first")
@@ -212,7 +212,7 @@ def similar_vectors(
     return out.select(
         F.col("id").alias(id_column), F.coalesce("n", F.lit(0)).alias("n_links"), component.alias("component_id"),
         component.eqNullSafe(F.col("id")).alias("kept"),
-    )
+    )
 
 
 def run_similar_vectors(spark: SparkSession, tables: str) -> DataFrame:

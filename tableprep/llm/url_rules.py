@@ -97,14 +97,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", defa
         .withColumn("own", F.sha2(F.concat(F.length("suffix").cast("string"), F.lit(":"), "expression"), 256))
         .withColumn("prefix", F.substring("own", 1, PREFIX_DIGITS))
         .select("host", "path", "own", "prefix")
-    )
+    )
     rules = rules.drop("path_length")
     best = F.max_by(F.struct("rule", "verdict"), F.struct(F.length("rule"), "host_length", F.col("verdict") == BLOCK))
     decided = (
         expanded.join(F.broadcast(rules) if fits_broadcast(rules) else rules, "prefix")
         .where("own = digest")
         .groupBy("host", "path").agg(best.alias("best"))
-    )
+    )
     out = judged.join(decided, ["host", "path"], "left")
     names = [c for c in judged.columns if c not in ("host", "path")]
     verdict = F.coalesce("best.verdict", F.lit(default))
