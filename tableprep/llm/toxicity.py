@@ -48,11 +48,12 @@ def _terms(words: Words) -> np.ndarray:
 def _sampled_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         at = 0
-        for texts in text_slices(batch.column(1)):
+        for texts in text_slices(batch.column(2)):
             words = find_words(texts, lower=True, terms=True)
             terms = _terms(words)
             own = [np.unique(terms[a:b]).tobytes() for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), pa.array(own, pa.binary())], ["toxic", "terms"])
+            known = [batch.column(i).slice(at, len(texts)) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([*known, pa.array(own, pa.binary())], ["id", "toxic", "terms"])
             at += len(texts)
 
 
@@ -102,16 +103,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     """Learns from labelled documents that aren't held out, ``SAMPLE_ROWS`` at most.
 
     Rows without an id or label are ignored; of several labels for one id the
-    largest counts.  Without examples of both kinds the model gives every
+    largest counts, and of several texts only one.  Without examples of both kinds the model gives every
     document the share of toxic ones (0.0 if there are no labels at all).
     """
     known = labels.select(labels[id_column].alias("id"), labels[label_column].cast("int").alias("toxic"))
     known = known.where(F.col("id").isNotNull() & F.col("toxic").isNotNull() & ~held_out(F.col("id")))
     known = known.groupBy("id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS)
     texts = docs.select(docs[id_column].alias("id"), docs[text_column].cast("string").alias("text"))
-    sample = texts.join(F.broadcast(known), "id").select("toxic", "text").mapInArrow(_sampled_terms, "toxic int, terms binary")
+    sample = texts.join(F.broadcast(known), "id").select("id", "toxic", "text")
+    # One row per id, however often the table repeats it.
+    sample = sample.mapInArrow(_sampled_terms, "id {}, toxic int, terms binary".format(dict(texts.dtypes)["id"]))
+    sample = sample.groupBy("id").agg(F.max("toxic").alias("toxic"), F.min("terms").alias("terms"))
     # Sorted, since rows arrive in any order and the fit should repeat exactly.
-    found = sorted((bytes(r["terms"]), r["toxic"]) for r in sample.toLocalIterator())[: 2 * SAMPLE_ROWS]
+    found = sorted((bytes(r["terms"]), r["toxic"]) for r in sample.toLocalIterator())
     toxic = np.array([y for _, y in found], np.float64)
     nothing = np.zeros(0, np.uint64), np.zeros(0), np.zeros((0, FACTORS))
     if not 0 < toxic.sum() < len(toxic):
