@@ -35,6 +35,8 @@ QUERY_ROWS = 1024
 #: Ascending stops once the trees' prefixes hold this many entries per row of the segment, repeats included.
 #: Evenly spread vectors of 64 dimensions need so many for a recall of about 0.97.
 ENTRIES_PER_ROW = 0.7
+#: Exceeds what a product's score can be off by, for vectors of length 1.
+ROUNDING = 1e-12
 
 
 class Forest:
@@ -88,13 +90,16 @@ def _search(k: int):
                 continue
             found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
             entries = max(ENTRIES_PER_ROW * len(rows), 2 * k * TREES)
+            longest = np.sqrt((rows**2).sum(axis=1).max())
             for query, query_id, near in zip(queries, query_ids, Forest(rows).candidates(queries, entries), strict=True):
                 near = near[row_ids[near] != query_id]
                 scores = rows[near] @ query
                 if len(near) > k:
                     # Everything that ties with the last place stays until ids are compared.
-                    best = scores >= np.partition(scores, len(scores) - k)[len(scores) - k]
-                    near, scores = near[best], scores[best]
+                    margin = ROUNDING * longest * np.sqrt(query @ query)
+                    near = near[scores >= np.partition(scores, len(scores) - k)[len(scores) - k] - margin]
+                # A matrix product rounds equal rows differently by their position; a sum of each row does not.
+                scores = (rows[near] * query).sum(axis=1)
                 best = np.lexsort((row_ids[near], -scores))[:k]
                 found.append((np.full(len(best), query_id), row_ids[near[best]], scores[best]))
             yield pa.RecordBatch.from_arrays(
