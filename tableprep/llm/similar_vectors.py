@@ -8,8 +8,10 @@ cells touch and their bounding boxes lie within epsilon; the join halves the
 two intervals again and again and skips parts that are provably too far apart.
 What remains is compared by cosine in double precision.
 
-A task holds two blocks, however common a label or a vector is.  It returns a
-count of links per vector and a spanning forest of them, never the pairs.
+Equal vectors of a label are one entry of the sequence that knows their number,
+so a vector that fills a third of the table costs no more than any other.  A
+task holds two blocks, however common a label is.  It returns a count of links
+per entry and a spanning forest of them, never the pairs.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.llm.blocks import groups, linked_to_first
@@ -68,7 +70,7 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        labels, leading = batch.column(1).to_numpy(), batch.column(3).to_numpy()
+        labels, leading = batch.column(1).to_numpy(), batch.column(4).to_numpy()
         numbers = np.empty(len(labels), np.int64)
         changes = np.flatnonzero((labels[1:] != labels[:-1]) | (leading[1:] != leading[:-1])) + 1
         for a, b in zip([0, *changes], [*changes, len(labels)], strict=True):
@@ -79,7 +81,7 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             block, held = block + int(at[-1] // BLOCK_ROWS), int(at[-1] % BLOCK_ROWS) + 1
             if held == BLOCK_ROWS:
                 block, held = block + 1, 0
-        yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(numbers)], ["id", "label", "vector", "leading", "block"])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(numbers)], ["id", "label", "vector", "copies", "leading", "block"])
 
 
 def _boxes(axes: np.ndarray):
@@ -135,23 +137,28 @@ def _join(axes: np.ndarray, cosine: float):
     def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in groups(batches, "cell"):
             blocks = cell["block"].to_numpy()
-            units, ids = _unit(matrix(cell["vector"])), cell["id"].to_numpy()
+            units, ids, copies = _unit(matrix(cell["vector"])), cell["id"].to_numpy(), cell["copies"].to_numpy()
             at = units @ axes
             order = np.lexsort((*np.floor(at[:, ORDER_AXES - 1 :: -1] / epsilon).T, blocks))
-            units, ids, at = units[order], ids[order], at[order]
+            units, ids, copies, at = units[order], ids[order], copies[order], at[order]
             split = int(np.searchsorted(blocks, blocks[0], "right"))
             linked = _close_pairs(units, at, split, split == len(ids), cosine)
             own = np.flatnonzero(linked.any(axis=1))
             if len(own):
                 first = linked_to_first(linked[np.ix_(own, own)])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[own]), pa.array(linked[own].sum(axis=1, dtype=np.int64)), pa.array(ids[own][first])],
+                    [pa.array(ids[own]), pa.array(linked[own] @ copies), pa.array(ids[own][first])],
                     ["id", "n", "first"],
                 )
 
     return join
 
 
+def _digests(vector: Column) -> list[Column]:
+    """Two hashes that only equal vectors share."""
+    return [F.xxhash64(vector).alias("x"), F.xxhash64(F.lit(1), vector).alias("y")]
+
+
 def similar_vectors(
     vectors: DataFrame, cosine: float = 0.98, id_column: str = "vec_id", vector_column_name: str = "embedding", label_column: str = "label"
 ) -> DataFrame:
@@ -163,27 +170,29 @@ def similar_vectors(
 
     Links with nothing: a row without id or label, and a vector that is null,
     all zero, holds a null or non-finite component, or differs in length from
-    the sampled ones.  Ids should be unique; rows that share one count as one
-    vector that has all their links.  A row without an id is kept.
+    the sampled ones.  Ids should be unique; repeated rows are linked with each
+    other, and different vectors of one id are in one component.  A row without
+    an id is kept.
     """
     vector = vector_column(vectors, vector_column_name)
+    named = vectors[id_column].isNotNull() & vectors[label_column].isNotNull()
     rows = vectors.select(
-        vectors[id_column].cast("bigint").alias("id"), F.xxhash64(vectors[label_column]).alias("label"), vector.alias("vector"),
-        (vectors[id_column].isNotNull() & vectors[label_column].isNotNull()).alias("named"),
+        vectors[id_column].cast("bigint").alias("id"), F.when(named, F.xxhash64(vectors[label_column])).alias("label"), vector.alias("vector")
     )
-    joined = rows.where("named").where(usable(F.col("vector"))).drop("named")
+    joined = rows.where("label is not null").where(usable(F.col("vector")))
     sample = [r["vector"] for r in joined.orderBy(F.xxhash64("id"), "id").limit(AXIS_SAMPLE_ROWS).select("vector").collect()]
     size = max({len(v) for v in sample}, key=[len(v) for v in sample].count, default=1)
     sample = np.array([v for v in sample if len(v) == size] or [[1.0] * size], np.float64)
     axes = _principal_axes(sample) if len(sample) > 1 else np.eye(size)[:, :AXES]
-    joined = joined.where(F.size("vector") == size)
+    joined = joined.where(F.size("vector") == size).groupBy("label", "vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
+    joined = joined.select("id", "label", "vector", "copies")
 
     element = dict(joined.dtypes)["vector"]
     order = ["label", *"abcd"]
-    located = joined.mapInArrow(_locate(axes, (2 - 2 * cosine) ** 0.5), f"id bigint, label bigint, vector {element}, a int, b int, c int, d int")
+    located = joined.mapInArrow(_locate(axes, (2 - 2 * cosine) ** 0.5), f"id bigint, label bigint, vector {element}, copies bigint, a int, b int, c int, d int")
     blocked = cut_lineage(
         located.repartitionByRange(*order, "id").sortWithinPartitions(*order, "id")
-        .mapInArrow(_cut, f"id bigint, label bigint, vector {element}, leading int, block bigint"),
+        .mapInArrow(_cut, f"id bigint, label bigint, vector {element}, copies bigint, leading int, block bigint"),
         "grid_order",
     )
     # One row per block from each task that holds a part of it; their boxes are then united.
@@ -200,17 +209,21 @@ def similar_vectors(
     )
     cells = pairs.select(F.xxhash64("x", "y").alias("cell"), F.explode(F.array_distinct(F.array("x", "y"))).alias("block"))
     links = (
-        cells.join(blocked.select("block", "id", "vector"), "block")
+        cells.join(blocked.select("block", "id", "vector", "copies"), "block")
         .repartition("cell").sortWithinPartitions("cell", "block")
         .mapInArrow(_join(axes, cosine), "id bigint, n bigint, first bigint")
     )
     links = cut_lineage(links, "vector_links")
     counts = links.groupBy("id").agg(F.sum("n").alias("n"))
     roots = component_roots(links, "id", "first")
-    out = rows.select("id").join(counts, "id", "left").join(roots, F.col("id") == F.col("node"), "left")
-    component = F.coalesce("root", "id")
+    entries = blocked.select("id", "label", *_digests(F.col("vector")), "copies").join(counts, "id", "left")
+    entries = entries.join(roots, F.col("id") == F.col("node"), "left").select(
+        "label", "x", "y", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "id").alias("component")
+    )
+    out = rows.select("id", "label", *_digests(F.col("vector"))).join(entries, ["label", "x", "y"], "left")
+    component = F.coalesce("component", "id")
     return out.select(
-        F.col("id").alias(id_column), F.coalesce("n", F.lit(0)).alias("n_links"), component.alias("component_id"),
+        F.col("id").alias(id_column), F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
         component.eqNullSafe(F.col("id")).alias("kept"),
     )
 

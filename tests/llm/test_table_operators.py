@@ -42,6 +42,24 @@ def test_similar_vectors_match_all_pairs(spark):
     assert similar_vectors(spark.createDataFrame([], VECTORS)).count() == 0
 
 
+def test_equal_vectors_are_linked_with_each_other_and_all_links_of_their_copies(spark):
+    plain, near, far = [1.0, 2.0, 0.0], [1.0, 2.01, 0.0], [-1.0, 0.0, 3.0]
+    rows = [(i, plain, 1) for i in range(5, 45)] + [(i, near, 1) for i in range(2)] + [(2, far, 1), (3, plain, 2), (4, [1.0, 2.0, -0.0], 2)]
+    rows += [(None, plain, 1), (99, plain, None)]
+    got = {r["vec_id"]: tuple(r)[1:] for r in similar_vectors(spark.createDataFrame(rows, VECTORS)).collect()}
+    want = {i: (41, 0, i == 0) for i in [*range(5, 45), 0, 1]}
+    want |= {2: (0, 2, True), 3: (1, 3, True), 4: (1, 3, False), None: (0, None, True), 99: (0, 99, True)}
+    assert got == want
+
+
+def test_equal_vectors_rank_by_their_ids(spark):
+    rng = np.random.default_rng(8)
+    common, query = ([float(x) for x in rng.normal(size=64)] for _ in range(2))
+    vectors = spark.createDataFrame([(i, common, 0) for i in range(1, 1004)] + [(0, query, 0)], VECTORS)
+    got = nearest(vectors, vectors.where("vec_id = 0")).orderBy("rank").collect()
+    assert [r["vec_id"] for r in got] == list(range(1, 21)) and len({r["score"] for r in got}) == 1
+
+
 def test_neighbours_find_nine_in_ten_by_inner_product(spark):
     rng = np.random.default_rng(6)
     points = rng.normal(size=(3000, 24)) * rng.uniform(0.5, 2, size=(3000, 1))
