@@ -10,10 +10,13 @@ The stages, and what keeps each bounded:
 
 * Documents with equal shingle sets become one node, by a grouped minimum.
 * Buckets are found by counting.  Buckets with the same members are one.
-* A bucket is compared in cells of at most two blocks of documents, so a very
-  large group of near copies spreads over many tasks.  A cell counts all
-  intersections with one matrix product and returns only a spanning forest of
-  its links, never the pairs.
+* A bucket is compared in cells of a block or two of documents, so a very large
+  group of near copies spreads over many tasks.  A cell counts all intersections
+  with one matrix product and returns only a spanning forest of its links,
+  never the pairs.
+* Each block first meets itself and its bucket's first document, which joins
+  most near copies.  Documents outside the bucket's largest component then meet
+  all others; two inside it need no comparison, since their link adds nothing.
 * Connected components join the forests.
 """
 
@@ -23,7 +26,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.llm.blocks import groups, linked_to_first
@@ -146,6 +149,32 @@ def _links(percent: int):
     return link
 
 
+def _blocks(documents: Column) -> Column:
+    return F.ceil(documents / BLOCK_DOCS).cast("int")
+
+
+def _first_cells(members: DataFrame) -> DataFrame:
+    """Puts each document into its block's cell, and a bucket's first document into all of them."""
+    own = F.array(F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    met = members.select("id", "bucket", F.explode(F.when(F.col("id") == F.col("low"), every).otherwise(own)).alias("block"))
+    return met.select("id", F.xxhash64("bucket", "block").alias("cell"))
+
+
+def _open_cells(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs the blocks outside each bucket's largest component with all blocks of the bucket."""
+    named = members.where("blocks > 1").join(roots, F.col("id") == F.col("node"), "left")
+    named = named.select("id", "bucket", F.coalesce("root", "id").alias("root"))
+    parts = named.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
+    largest = parts.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("largest"), F.sum("n").alias("n")).where("n > largest.n")
+    outside, inside = _blocks(F.col("n") - F.col("largest.n")), _blocks(F.col("largest.n"))
+    within = F.col("root") == F.col("largest.root")
+    own = F.when(within, outside + F.pmod(F.xxhash64("id"), inside)).otherwise(F.pmod(F.xxhash64("id"), outside))
+    others = F.sequence(F.lit(0), F.when(within, outside).otherwise(outside + inside) - 1)
+    met = named.join(largest, "bucket").select("id", "bucket", own.cast("int").alias("own"), F.explode(others).alias("other"))
+    return met.select("id", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
+
+
 def near_copies(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -183,27 +212,28 @@ def near_copies(
         .where("low != high")
         .groupBy("n", "low", "high", "x", "y")
         .agg(F.min("bucket").alias("bucket"))
-        .select("bucket", F.ceil(F.col("n") / BLOCK_DOCS).cast("int").alias("blocks"))
-    )
-    members = cut_lineage(banded.join(buckets, "bucket").select("bucket", "blocks", "id"), "buckets")
-
-    wanted = members.select("id").distinct()
-    wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
-    sets = source.join(wanted, "id", "left_semi").mapInArrow(_sets(shingle_words), "id bigint, shingles binary")
-    # Each document goes to the cells that pair its own block with every block of the bucket.
-    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    cells = members.select("id", "bucket", block.alias("own"), other.alias("other")).select(
-        "id", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("cell")
-    )
-    links = (
-        cells.join(sets, "id").select("cell", "id", "shingles")
-        .repartition("cell").sortWithinPartitions("cell", "id")
-        .mapInArrow(_links(percent), "src bigint, dst bigint")
+        .select("bucket", "low", _blocks(F.col("n")).alias("blocks"))
     )
+    members = cut_lineage(banded.join(buckets, "bucket").select("bucket", "low", "blocks", "id"), "buckets")
+
+    def compare(cells: DataFrame, documents: DataFrame) -> DataFrame:
+        wanted = documents.select("id").distinct()
+        wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
+        sets = source.join(wanted, "id", "left_semi").mapInArrow(_sets(shingle_words), "id bigint, shingles binary")
+        return (
+            cells.join(sets, "id").select("cell", "id", "shingles")
+            .repartition("cell").sortWithinPartitions("cell", "id")
+            .mapInArrow(_links(percent), "src bigint, dst bigint")
+        )
+
+    roots = component_roots(compare(_first_cells(members), members))
+    if not members.where("blocks > 1").isEmpty():
+        cells = cut_lineage(_open_cells(members, roots), "open_cells")
+        if not cells.isEmpty():
+            roots = component_roots(roots.select(F.col("node").alias("src"), F.col("root").alias("dst")).unionByName(compare(cells, cells)))
     # Only one document of each class is in the graph, so a class of any size adds no links.
     nodes = classes.select("set_a", "set_b", F.col("id").alias("first"))
-    found = nodes.join(component_roots(links), F.col("first") == F.col("node"), "left").select(
+    found = nodes.join(roots, F.col("first") == F.col("node"), "left").select(
         "set_a", "set_b", F.coalesce("root", "first").alias("component")
     )
     out = signed.join(found, ["set_a", "set_b"], "left")

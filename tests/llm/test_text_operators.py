@@ -19,7 +19,11 @@ def words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def test_near_copies_match_all_pairs(spark):
+@pytest.mark.parametrize("block_docs", [256, 2])
+def test_near_copies_match_all_pairs(spark, monkeypatch, block_docs):
+    from tableprep.llm import near_copies as module
+
+    monkeypatch.setattr(module, "BLOCK_DOCS", block_docs)
     rng = random.Random(3)
     texts = [None, "", " \n\t ", "one two", "ONE\ttwo", "one two three"]
     for _ in range(12):
