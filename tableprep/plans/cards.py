@@ -7,7 +7,7 @@ with October written ``YYYY.1``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableprep.functions.columns import month_number, plain_decimal, plain_double
@@ -18,7 +18,8 @@ from tableprep.sources.readers import read_named_table
 from tableprep.sources.sinks import write_csv, write_parquet
 from tableprep.sources.storage import new_folder
 
-RESULT_COLUMNS = ["Series_reference", "Period", "Data_value", "Magnitude", "Group", "total_units_value"]
+# A four-digit year, a point and the month; October may lack its zero.
+PERIOD_PATTERN = "^([0-9]{4})\\.(0[1-9]|1[0-2]?)\\z"
 
 
 def card_values(series: DataFrame) -> DataFrame:
@@ -52,6 +53,26 @@ def month_share(series: DataFrame) -> DataFrame:
     return share_pivot(series, ["Series_reference"], month_number("Period"), plain_decimal("Data_value"), buckets)
 
 
+def year_on_year(series: DataFrame) -> DataFrame:
+    """Per series and month: the value, that of the same month a year before, and their index.
+
+    Rows equal in all columns count once, since exports repeat rows.  Rows
+    without a value or with a malformed period are left out.  An ``index`` of
+    100 means no change; it is NULL without a value, or with zero, a year
+    before.
+    """
+    year = F.regexp_extract("Period", PERIOD_PATTERN, 1).try_cast("int")
+    rows = series.where(F.col("Period").rlike(PERIOD_PATTERN) & plain_decimal("Data_value").isNotNull()).distinct()
+    monthly = rows.groupBy("Series_reference", F.make_date(year, month_number("Period"), F.lit(1)).alias("month")).agg(
+        as_double(F.sum(plain_decimal("Data_value"))).alias("value")
+    )
+    months = F.year("month") * 12 + F.month("month")
+    a_year_before = Window.partitionBy("Series_reference").orderBy(months).rangeBetween(-12, -12)
+    return monthly.withColumn("year_earlier", F.first("value").over(a_year_before)).withColumn(
+        "index", F.when(F.col("year_earlier") != 0, F.lit(100.0) * F.col("value") / F.col("year_earlier"))
+    )
+
+
 def _series(spark: SparkSession, tables: str) -> DataFrame:
     return read_named_table(spark, tables, "card_series")
 
@@ -68,7 +89,7 @@ def run_card_value_totals(spark: SparkSession, tables: str, table_output: str |
     write_parquet(enriched, table_output, mode="overwrite")
     written = spark.read.parquet(table_output)
     write_csv(written, csv_output, header=False)
-    return written.select(*RESULT_COLUMNS)
+    return written
 
 
 def run_card_top_values_preview(spark: SparkSession, tables: str) -> DataFrame:
@@ -83,9 +104,12 @@ def run_card_month_share(spark: SparkSession, tables: str) -> DataFrame:
     return month_share(_series(spark, tables))
 
 
+def run_card_year_on_year(spark: SparkSession, tables: str) -> DataFrame:
+    return year_on_year(_series(spark, tables))
+
+
 CARD_VALUE_TOTALS_SQL = f"""
-SELECT Series_reference, Period, Data_value, Magnitude, "Group",
-       {double_sql('Data_value')} * {double_sql('Magnitude')} AS total_units_value
+SELECT *, {double_sql('Data_value')} * {double_sql('Magnitude')} AS total_units_value
 FROM card_series
 """
 
@@ -120,3 +144,14 @@ SELECT Series_reference,
        {_CARD_CELLS}
 FROM r GROUP BY Series_reference
 """
+
+CARD_YEAR_ON_YEAR_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM card_series WHERE regexp_full_match(Period, '[0-9]{{4}}\\.(0[1-9]|1[0-2]?)')),
+m AS (SELECT Series_reference, make_date(CAST(Period[1:4] AS INTEGER), CASE Period[6:] WHEN '1' THEN 10 ELSE CAST(Period[6:] AS INTEGER) END, 1)
+                 AS month,
+             CAST(sum({decimal_sql('Data_value')}) AS DOUBLE) AS value
+      FROM d GROUP BY 1, 2 HAVING value IS NOT NULL)
+SELECT m.Series_reference, m.month, m.value, e.value AS year_earlier,
+       CASE WHEN e.value <> 0 THEN 100.0::DOUBLE * m.value / e.value END AS index
+FROM m LEFT JOIN m e ON e.Series_reference = m.Series_reference AND e.month = m.month - INTERVAL 1 YEAR
+"""

@@ -7,7 +7,7 @@ the parsed table and set aside by the quarantine job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableprep.functions.columns import parse_date
@@ -66,6 +66,28 @@ def county_variants(cases: DataFrame) -> DataFrame:
     return labels.agg(F.count_distinct("COUNTY").alias("variants"), F.count(F.lit(1)).alias("rows")).where("variants > 1")
 
 
+def area_trend(cases: DataFrame, days: int = 14) -> DataFrame:
+    """Per local area and date: the mean rate, and its ratio to the latest rate at least ``days`` earlier.
+
+    Each rate covers ``days`` days, so the two share none.  The window runs
+    over one row per area and date, however many reports there are.
+    """
+    parsed = event_dates(cases).where(F.col("EventDateParsed").isNotNull() & F.col("P14_100k").isNotNull())
+    daily = parsed.groupBy(F.col("LE_ID").alias("area_id"), F.col("EventDateParsed").alias("event_date")).agg(
+        F.avg("P14_100k").alias("rate")
+    )
+    earlier = Window.partitionBy("area_id").orderBy(F.unix_date("event_date")).rangeBetween(Window.unboundedPreceding, -days)
+    previous = daily.withColumn("previous", F.last(F.struct("event_date", "rate")).over(earlier))
+    return previous.select(
+        "area_id",
+        "event_date",
+        "rate",
+        F.col("previous.event_date").alias("previous_date"),
+        F.col("previous.rate").alias("previous_rate"),
+        F.when(F.col("previous.rate") != 0, F.col("rate") / F.col("previous.rate")).alias("ratio"),
+    )
+
+
 def run_case_event_dates(spark: SparkSession, tables: str) -> DataFrame:
     return event_dates(read_named_table(spark, tables, "case_rates"))
 
@@ -94,6 +116,10 @@ def run_case_county_variants(spark: SparkSession, tables: str) -> DataFrame:
     return county_variants(read_named_table(spark, tables, "case_rates"))
 
 
+def run_case_area_trend(spark: SparkSession, tables: str) -> DataFrame:
+    return area_trend(read_named_table(spark, tables, "case_rates"))
+
+
 def run_case_rate_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     return rate_quantiles(read_named_table(spark, tables, "case_rates"))
 
@@ -117,3 +143,13 @@ SELECT {COUNTY_SQL} AS county, CAST(count(DISTINCT COUNTY) AS BIGINT) AS variant
        CAST(count(*) AS BIGINT) AS rows
 FROM case_rates WHERE COUNTY IS NOT NULL GROUP BY 1 HAVING count(DISTINCT COUNTY) > 1
 """
+
+CASE_AREA_TREND_SQL = f"""
+WITH r AS (SELECT LE_ID AS area_id, {EVENT_DATE_SQL} AS event_date, avg(P14_100k) AS rate
+           FROM case_rates WHERE ({EVENT_DATE_SQL}) IS NOT NULL AND P14_100k IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT r.area_id, r.event_date, r.rate, max(q.event_date) AS previous_date
+      FROM r LEFT JOIN r q ON q.area_id = r.area_id AND q.event_date <= r.event_date - 14 GROUP BY ALL)
+SELECT p.area_id, p.event_date, p.rate, p.previous_date, q.rate AS previous_rate,
+       CASE WHEN q.rate <> 0 THEN p.rate / q.rate END AS ratio
+FROM p LEFT JOIN r q ON q.area_id = p.area_id AND q.event_date = p.previous_date
+"""

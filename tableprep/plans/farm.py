@@ -77,6 +77,36 @@ def top_sales(reports: DataFrame, n: int = 20) -> DataFrame:
     return best.select(F.col("rank").cast("int"), "farm_stand", "month", "year", "sales")
 
 
+def month_of_name(column: str) -> F.Column:
+    """1 to 12 for an English month name, or its first three or more letters, in any case; else 0."""
+    name = F.lower(F.trim(F.col(column)))
+    number = F.lit(0)
+    for i, month in enumerate(MONTHS, start=1):
+        number = F.when((F.length(name) >= 3) & F.lit(month.lower()).startswith(name), i).otherwise(number)
+    return number
+
+
+def sales_report(reports: DataFrame) -> DataFrame:
+    """Reports and sales per stand, year and month, with subtotals and a grand total.
+
+    ``level`` tells the rows apart: ``month``, ``year``, ``stand`` and ``all``.
+    The subtotals are built from the monthly sums, so the reports themselves
+    are read and shuffled once.  A table without reports gives no rows.
+    """
+    keys = ["farm_stand", "year", "month_no"]
+    amounts = {"total_sales": "total_sales", "snap_sales": "total_snap_sales", "double_sales": "total_double_sales"}
+    monthly = reports.groupBy("farm_stand", "year", month_of_name("month").alias("month_no")).agg(
+        F.count(F.lit(1)).alias("reports"), *[F.sum(plain_decimal(c)).alias(name) for name, c in amounts.items()]
+    )
+    # Each bit of the grouping id marks a key that the level sums over.
+    grouped = F.grouping_id()
+    level = F.when(grouped == 0, "month").when(grouped == 1, "year").when(grouped == 3, "stand").otherwise("all")
+    totals = monthly.rollup(*keys).agg(
+        level.alias("level"), F.sum("reports").alias("reports"), *[as_double(F.sum(name)).alias(name) for name in amounts]
+    )
+    return totals.select("level", *keys, "reports", *amounts)
+
+
 def sales_partition_report(reports: DataFrame, partitions: int = 4) -> DataFrame:
     """Rows per partition after spreading the reports evenly over ``partitions``."""
     return partition_profile(rebalance(with_sales(reports), partitions))
@@ -112,6 +142,10 @@ def run_farm_top_sales_preview(spark: SparkSession, tables: str) -> DataFrame:
     return top_sales(_reports(spark, tables))
 
 
+def run_farm_sales_report(spark: SparkSession, tables: str) -> DataFrame:
+    return sales_report(_reports(spark, tables))
+
+
 def run_farm_partition_profile(spark: SparkSession, tables: str) -> DataFrame:
     return sales_partition_report(_reports(spark, tables))
 
@@ -151,3 +185,17 @@ SELECT CAST(row_number() OVER (ORDER BY sales DESC, farm_stand, month, year) AS
 FROM v WHERE sales IS NOT NULL
 ORDER BY sales DESC, farm_stand, month, year LIMIT 20
 """
+
+_MONTH_NUMBER_SQL = "CASE " + " ".join(
+    f"WHEN length(trim(month)) >= 3 AND starts_with('{m.lower()}', lower(trim(month))) THEN {i}" for i, m in enumerate(MONTHS, start=1)
+) + " ELSE 0 END"
+
+FARM_SALES_REPORT_SQL = f"""
+WITH v AS (SELECT farm_stand, year, {_MONTH_NUMBER_SQL} AS month_no, {decimal_sql('total_sales')} AS s,
+                  {decimal_sql('total_snap_sales')} AS snap, {decimal_sql('total_double_sales')} AS dbl FROM farm_reports)
+SELECT CASE grouping(farm_stand, year, month_no) WHEN 0 THEN 'month' WHEN 1 THEN 'year' WHEN 3 THEN 'stand' ELSE 'all' END
+           AS level,
+       farm_stand, year, month_no, CAST(count(*) AS BIGINT) AS reports, CAST(sum(s) AS DOUBLE) AS total_sales,
+       CAST(sum(snap) AS DOUBLE) AS snap_sales, CAST(sum(dbl) AS DOUBLE) AS double_sales
+FROM v GROUP BY ROLLUP (farm_stand, year, month_no)
+"""

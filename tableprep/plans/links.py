@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableprep.functions.columns import any_null, band, prefix
@@ -189,6 +189,57 @@ def report_summary(pings: DataFrame) -> DataFrame:
     )
 
 
+def overload_episodes(pings: DataFrame) -> DataFrame:
+    """When each source became overloaded, for how many moments, how badly, and when it recovered.
+
+    All complete probes of a source at one time form a moment, judged by its
+    highest ping.  An episode is an unbroken run of overloaded moments.
+
+    Runs are found within each source's day first.  Only a day's first and
+    last run can go on in another day, so those alone meet in one window a
+    source, at most two rows a day, and a source with very many probes is
+    shared out over its days.
+    """
+    complete = pings.where(~incomplete())
+    moments = complete.groupBy("source", "probe_time").agg(F.max("ping").alias("ping")).select(
+        "source", F.to_date("probe_time").alias("day"), "probe_time", "ping", (F.col("ping") > BAND_BOUNDS[-1]).alias("over")
+    )
+    by_time = Window.partitionBy("source", "day").orderBy("probe_time")
+    turns = F.coalesce(F.col("over") != F.lag("over").over(by_time), F.lit(True))
+    runs = (
+        moments.withColumn("turn", turns.cast("int"))
+        .withColumn("run", F.sum("turn").over(by_time))
+        .groupBy("source", "day", "run", "over")
+        .agg(
+            F.min("probe_time").alias("started"),
+            F.max("probe_time").alias("last_overloaded"),
+            F.count(F.lit(1)).alias("moments"),
+            F.max("ping").alias("peak_ping"),
+        )
+        .withColumn("recovered", F.lead("started").over(Window.partitionBy("source", "day").orderBy("run")))
+    )
+    episode = ["source", "started", "last_overloaded", "recovered", "moments", "peak_ping"]
+    at_edge = (F.col("run") == 1) | F.col("recovered").isNull()
+    by_start = Window.partitionBy("source").orderBy("started")
+    # A day's later run never continues the one before it.
+    begins = (F.col("run") > 1) | F.coalesce(F.col("over") != F.lag("over").over(by_start), F.lit(True))
+    across_days = (
+        runs.where(at_edge)
+        .withColumns({"begin": begins.cast("int"), "recovered": F.coalesce("recovered", F.lead("started").over(by_start))})
+        .withColumn("episode", F.sum("begin").over(by_start))
+        .where("over")
+        .groupBy("source", "episode")
+        .agg(
+            F.min("started").alias("started"),
+            F.max("last_overloaded").alias("last_overloaded"),
+            F.max_by("recovered", "started").alias("recovered"),
+            F.sum("moments").alias("moments"),
+            F.max("peak_ping").alias("peak_ping"),
+        )
+    )
+    return runs.where(~at_edge & F.col("over")).select(*episode).unionByName(across_days.select(*episode))
+
+
 def connected_groups(pings: DataFrame) -> DataFrame:
     """Each transmitter with the smallest name of its undirected connected network."""
     return connected_components(pings.select("source", "destination"), "source", "destination")
@@ -254,6 +305,10 @@ def run_link_report_summary(spark: SparkSession, tables: str) -> DataFrame:
     return report_summary(_pings(spark, tables))
 
 
+def run_link_overload_episodes(spark: SparkSession, tables: str) -> DataFrame:
+    return overload_episodes(_pings(spark, tables))
+
+
 def run_link_connected_groups(spark: SparkSession, tables: str) -> DataFrame:
     return connected_groups(_pings(spark, tables))
 
@@ -361,3 +416,13 @@ bfs(name, hops) USING KEY (name) AS (
 )
 SELECT name, CAST(hops AS INTEGER) AS hops FROM bfs
 """
+
+LINK_OVERLOAD_EPISODES_SQL = f"""
+WITH m AS (SELECT source, probe_time, max(ping) AS ping FROM link_pings WHERE NOT {_INCOMPLETE_SQL} GROUP BY ALL),
+n AS (SELECT *, ping > 100 AS over, lead(probe_time) OVER s AS next_time,
+             row_number() OVER s - row_number() OVER (PARTITION BY source, ping > 100 ORDER BY probe_time) AS run
+      FROM m WINDOW s AS (PARTITION BY source ORDER BY probe_time))
+SELECT source, min(probe_time) AS started, max(probe_time) AS last_overloaded, arg_max_null(next_time, probe_time) AS recovered,
+       CAST(count(*) AS BIGINT) AS moments, max(ping) AS peak_ping
+FROM n WHERE over GROUP BY source, run
+"""
