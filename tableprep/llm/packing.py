@@ -29,6 +29,8 @@ from tableprep.sources.readers import read_named_table
 
 CAPACITY = 1024
 END_TOKEN = 0
+#: A mark that texts may hold as one token; its id follows those of the vocabulary's pieces.
+END_OF_TEXT = "<|endoftext|>"
 #: Packing starts when so many rests wait, and stops when so few are left to choose from.
 MOST_WAITING, LEAST_WAITING = 2048, 512
 
@@ -41,7 +43,8 @@ def _tokenizer(pieces: tuple[bytes, ...]):
     """Built once per Python worker; pieces are in the order of their ids."""
     import tiktoken
 
-    return tiktoken.Encoding("bytes", pat_str=SPLITS, mergeable_ranks={p: i for i, p in enumerate(pieces)}, special_tokens={})
+    ranks = {p: i for i, p in enumerate(pieces)}
+    return tiktoken.Encoding("bytes", pat_str=SPLITS, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(pieces)})
 
 
 def closest_lengths(counts: dict[int, int], capacity: int) -> list[int]:
@@ -136,7 +139,8 @@ class Packer:
 def pack_documents(docs: DataFrame, pieces: tuple[bytes, ...], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Tokenizes documents and packs them into sequences of at most ``CAPACITY`` tokens.
 
-    ``pieces`` are the vocabulary in the order of its ids.  Each document ends
+    ``pieces`` are the vocabulary in the order of its ids; ``END_OF_TEXT`` in a
+    text is one token with the id after theirs.  Each document ends
     with ``END_TOKEN``, so a null or empty text is that token alone.  Returns a
     row per piece of a document: the id, ``start`` (tokens of the document
     before it), ``length``, ``ids`` (little-endian unsigned 32-bit integers),
@@ -146,7 +150,7 @@ def pack_documents(docs: DataFrame, pieces: tuple[bytes, ...], id_column: str =
     """
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _tokenizer(pieces).encode_ordinary
+        encode = _tokenizer(pieces).encode
         packer = Packer(TaskContext.get().partitionId() << 33)
 
         def written() -> pa.RecordBatch:
@@ -160,7 +164,7 @@ def pack_documents(docs: DataFrame, pieces: tuple[bytes, ...], id_column: str =
             at = 0
             for texts in text_slices(batch.column(1)):
                 for document, text in zip(batch.column(0).slice(at, len(texts)).to_pylist(), texts.to_pylist(), strict=True):
-                    ids = array("I", encode(text or ""))
+                    ids = array("I", encode(text or "", allowed_special="all"))
                     ids.append(END_TOKEN)
                     packer.add(document, ids.tobytes())
                 at += len(texts)

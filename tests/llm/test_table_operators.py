@@ -1,5 +1,6 @@
 """Operators on vectors, URLs and whole corpora. All rows are made up for these tests or read from the test tables."""
 
+import os
 import random
 from collections import defaultdict
 
@@ -188,6 +189,20 @@ def test_packing_loses_and_pads_nothing(spark):
         assert at == CAPACITY or at < CAPACITY and at & (at - 1) == 0
 
 
+def test_packed_ids_are_those_of_the_tokenizer_file(spark):
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # Made-up texts around the mark that has an id of its own.
+    texts = ["one<|endoftext|>two", "a  <|endoftext|>  b\n", "<|endoftext|><|endoftext|>", "<|endoftext|", "it's 12 \u00e9\U0001f600"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = defaultdict(bytes)
+    for r in pack_documents(docs, default_pieces()).orderBy("doc_id", "start").collect():
+        got[r["doc_id"]] += r["ids"]
+    for i, text in enumerate(texts):
+        assert np.frombuffer(got[i], np.uint32).tolist() == [*whole.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_pipeline_keeps_clean_documents_and_takes_odd_tables(spark):
     docs = spark.read.parquet(f"{tables('odd')}/documents.parquet")
     twice = docs.unionByName(docs.limit(3)).unionByName(docs.limit(2).withColumn("doc_id", F.lit(None).cast("long")))
