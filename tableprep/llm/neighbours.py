@@ -118,8 +118,8 @@ def nearest(
     column name and ``score``; ties go to the smaller id.  A query with fewer
     than ``k`` candidates gets all that the forest holds.  A query's own id is
     no candidate.  Vectors that are null, all zero or hold a null or
-    non-finite component take no part, nor do rows without an id, nor vectors
-    of another length than the first usable one by id.
+    non-finite component take no part, nor do rows without an id.  A query is
+    compared with the vectors that have as many components as its own.
     """
 
     def parts(df: DataFrame) -> DataFrame:
@@ -128,16 +128,16 @@ def nearest(
         return rows.where(F.col("id").isNotNull() & usable(F.col("vector")))
 
     rows, asked = parts(vectors), parts(queries)
-    size, n = rows.agg(F.min_by(F.size("vector"), "id"), F.count(F.lit(1))).first()
-    segments = max(1, -(-n // SEGMENT_ROWS))
+    segments = max(1, -(-rows.count() // SEGMENT_ROWS))
     blocks = max(1, -(-asked.count() // QUERY_ROWS))
 
     def dealt(df: DataFrame, own: int, others: int, asks: bool) -> DataFrame:
         other = F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias("other")
-        df = df.where(F.size("vector") == (size or 0))
         df = df.select("id", "vector", F.pmod(F.xxhash64("id", F.lit(asks)), F.lit(own)).alias("own"), other)
         cell = F.col("own") * blocks + F.col("other") if not asks else F.col("other") * blocks + F.col("own")
-        return df.select(cell.cast("bigint").alias("cell"), F.lit(asks).alias("asks"), "id", "vector")
+        # Vectors of each length meet only each other.
+        cell = F.size("vector").cast("bigint") * (segments * blocks) + cell
+        return df.select(cell.alias("cell"), F.lit(asks).alias("asks"), "id", "vector")
 
     cells = dealt(rows, segments, blocks, False).unionByName(dealt(asked, blocks, segments, True))
     found = (

@@ -84,6 +84,13 @@ def test_neighbours_of_few_rows_and_ties(spark):
     assert nearest(vectors.where("false"), vectors.where("false")).count() == 0
 
 
+def test_neighbours_of_each_vector_length_are_found(spark):
+    rows = [(0, [1.0, 1.0, 1.0], 0), *((i, [float(i), 1.0], 0) for i in range(1, 30)), (40, [2.0, 0.0, 0.0], 0)]
+    vectors = spark.createDataFrame(rows, VECTORS)
+    got = nearest(vectors, vectors.where("vec_id in (0, 5)"), k=3).orderBy("query_id", "rank").collect()
+    assert [(r["query_id"], r["vec_id"]) for r in got] == [(0, 40), (5, 29), (5, 28), (5, 27)]
+
+
 def test_url_rules_match_every_rule_in_turn(spark):
     rules = [("allow", "org", "/"), ("block", "a.org", "/x"), ("block", "a.org", "/x/y"), ("allow", "b.a.org", "/x"), ("block", "com", ""), ("allow", "co", "m/")]
     hosts = ["a.org", "B.A.org", "c.b.a.org", "xa.org", "org", "d.com:80", "com", "", ".org", "a..org"]
