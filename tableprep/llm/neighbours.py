@@ -8,7 +8,9 @@ original vectors in double precision.
 
 Hyperplanes compare directions, so a segment's vectors get one more component
 that brings all of them to the same length; the nearest direction is then the
-largest inner product.
+largest inner product.  Their mean is taken off first, which changes all of a
+query's products alike.  How many candidates are enough depends on how the
+vectors lie, so each task finds out on some of its queries.
 
 Queries are dealt into blocks, and each pair of a segment and a block is one
 task's work.  Memory depends on these two sizes only, and a hot vector or id
@@ -33,8 +35,11 @@ BITS = 32
 SEGMENT_ROWS = 8192
 QUERY_ROWS = 1024
 #: Ascending stops once the trees' prefixes hold this many entries per row of the segment, repeats included.
-#: Evenly spread vectors of 64 dimensions need so many for a recall of about 0.97.
+#: Evenly spread vectors of 64 dimensions need so many for a recall of about 0.97; others get more, by this factor,
+#: until the queries tried find this share of their nearest rows.
 ENTRIES_PER_ROW = 0.7
+MORE_ENTRIES = 1.4
+RECALL, TRIED_QUERIES = 0.95, 64
 #: Exceeds what a product's score can be off by, for vectors of length 1.
 ROUNDING = 1e-12
 
@@ -43,6 +48,7 @@ class Forest:
     """Sorted hash strings of one segment's vectors."""
 
     def __init__(self, vectors: np.ndarray, trees: int = TREES):
+        vectors = vectors - vectors.mean(axis=0)
         squares = (vectors**2).sum(axis=1)
         filler = np.sqrt(np.maximum(squares.max() - squares, 0))
         self._planes = np.random.default_rng(5).standard_normal((vectors.shape[1] + 1, trees * BITS))
@@ -79,6 +85,22 @@ class Forest:
             yield np.flatnonzero(found)
 
 
+def _enough_entries(forest: Forest, rows: np.ndarray, queries: np.ndarray, k: int) -> float:
+    """How many entries let queries find ``RECALL`` of their ``k`` nearest rows, tried on some of them."""
+    entries = max(ENTRIES_PER_ROW * len(rows), 2 * k * TREES)
+    if len(rows) <= k:
+        return entries
+    tried = queries[np.unique(np.linspace(0, len(queries) - 1, TRIED_QUERIES).astype(int))]
+    scores = tried @ rows.T
+    last = np.partition(scores, len(rows) - k, axis=1)[:, len(rows) - k]
+    while entries < TREES * len(rows):
+        found = [min(k, (s[near] >= x).sum()) for s, x, near in zip(scores, last, forest.candidates(tried, entries), strict=True)]
+        if sum(found) >= RECALL * k * len(tried):
+            break
+        entries *= MORE_ENTRIES
+    return entries
+
+
 def _search(k: int):
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in groups(batches, "cell"):
@@ -89,9 +111,10 @@ def _search(k: int):
             if not len(queries) or not len(rows):
                 continue
             found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-            entries = max(ENTRIES_PER_ROW * len(rows), 2 * k * TREES)
+            forest = Forest(rows)
+            entries = _enough_entries(forest, rows, queries, k)
             longest = np.sqrt((rows**2).sum(axis=1).max())
-            for query, query_id, near in zip(queries, query_ids, Forest(rows).candidates(queries, entries), strict=True):
+            for query, query_id, near in zip(queries, query_ids, forest.candidates(queries, entries), strict=True):
                 near = near[row_ids[near] != query_id]
                 scores = rows[near] @ query
                 if len(near) > k:
@@ -141,7 +164,7 @@ def nearest(
 
     cells = dealt(rows, segments, blocks, False).unionByName(dealt(asked, blocks, segments, True))
     found = (
-        cells.repartition("cell").sortWithinPartitions("cell")
+        cells.repartition("cell").sortWithinPartitions("cell", "asks", "id")
         .mapInArrow(_search(k), "query_id bigint, id bigint, score double")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))

@@ -76,6 +76,21 @@ def test_neighbours_find_nine_in_ten_by_inner_product(spark):
     assert len(found) == 60 and all(len(ids) == 20 for ids in found.values()) and hits >= 0.9 * 1200
 
 
+def test_neighbours_are_found_however_the_vectors_lie(spark):
+    rng = np.random.default_rng(7)
+    unit = rng.normal(size=(8000, 64))
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    lengths = np.ones((8000, 1))
+    lengths[77] = 2
+    for points in (unit * rng.lognormal(0, 0.6, (8000, 1)), unit * lengths, unit + 2 * unit[0]):
+        vectors = spark.createDataFrame([(i, p, 0) for i, p in enumerate(points.tolist())], VECTORS)
+        scores = points[::80] @ points.T
+        scores[np.arange(100), np.arange(0, 8000, 80)] = -np.inf
+        best = np.argsort(-scores, axis=1)[:, :20]
+        found = nearest(vectors, vectors.where("vec_id % 80 = 0")).collect()
+        assert sum(r["vec_id"] in best[r["query_id"] // 80] for r in found) >= 0.92 * 2000
+
+
 def test_neighbours_of_few_rows_and_ties(spark):
     rows = [(3, [1.0, 0.0], 0), (1, [2.0, 0.0], 0), (2, [2.0, 0.0], 0), (7, [-1.0, 5.0], 0)]
     vectors = spark.createDataFrame(rows, VECTORS)
