@@ -113,17 +113,21 @@ def _search(k: int):
             found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
             forest = Forest(rows)
             entries = _enough_entries(forest, rows, queries, k)
+            repeated = len(np.unique(row_ids)) < len(row_ids)
             longest = np.sqrt((rows**2).sum(axis=1).max())
             for query, query_id, near in zip(queries, query_ids, forest.candidates(queries, entries), strict=True):
                 near = near[row_ids[near] != query_id]
                 scores = rows[near] @ query
-                if len(near) > k:
+                if len(near) > k and not repeated:
                     # Everything that ties with the last place stays until ids are compared.
                     margin = ROUNDING * longest * np.sqrt(query @ query)
                     near = near[scores >= np.partition(scores, len(scores) - k)[len(scores) - k] - margin]
                 # A matrix product rounds equal rows differently by their position; a sum of each row does not.
                 scores = (rows[near] * query).sum(axis=1)
-                best = np.lexsort((row_ids[near], -scores))[:k]
+                best = np.lexsort((row_ids[near], -scores))
+                if repeated:  # an id counts once, by its best vector
+                    best = best[np.sort(np.unique(row_ids[near[best]], return_index=True)[1])]
+                best = best[:k]
                 found.append((np.full(len(best), query_id), row_ids[near[best]], scores[best]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["query_id", "id", "score"]
@@ -142,13 +146,14 @@ def nearest(
     than ``k`` candidates gets all that the forest holds.  A query's own id is
     no candidate.  Vectors that are null, all zero or hold a null or
     non-finite component take no part, nor do rows without an id.  A query is
-    compared with the vectors that have as many components as its own.
+    compared with the vectors that have as many components as its own.  Rows
+    may repeat: an id is a neighbour once, by the best of its vectors.
     """
 
     def parts(df: DataFrame) -> DataFrame:
         vector = vector_column(df, vector_column_name)
         rows = df.select(df[id_column].cast("bigint").alias("id"), vector.alias("vector"))
-        return rows.where(F.col("id").isNotNull() & usable(F.col("vector")))
+        return rows.where(F.col("id").isNotNull() & usable(F.col("vector"))).distinct()
 
     rows, asked = parts(vectors), parts(queries)
     segments = max(1, -(-rows.count() // SEGMENT_ROWS))
@@ -167,6 +172,7 @@ def nearest(
         cells.repartition("cell").sortWithinPartitions("cell", "asks", "id")
         .mapInArrow(_search(k), "query_id bigint, id bigint, score double")
     )
+    found = found.repartition("query_id").groupBy("query_id", "id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return (
         found.withColumn("rank", rank).where(F.col("rank") <= k)

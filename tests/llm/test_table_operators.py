@@ -99,6 +99,17 @@ def test_neighbours_of_few_rows_and_ties(spark):
     assert nearest(vectors.where("false"), vectors.where("false")).count() == 0
 
 
+def test_repeated_rows_change_no_neighbours(spark):
+    rng = np.random.default_rng(3)
+    vectors = spark.createDataFrame([(i, p, 0) for i, p in enumerate(rng.normal(size=(60, 4)).tolist())], VECTORS)
+    other = vectors.where("vec_id in (0, 7)").withColumn("embedding", F.transform("embedding", lambda x: x / 2))
+    once = nearest(vectors, vectors.where("vec_id % 20 = 0")).collect()
+    twice = vectors.unionByName(vectors)
+    assert len(once) == 60 and multiset(nearest(twice, twice.where("vec_id % 20 = 0")).collect()) == multiset(once)
+    several = nearest(vectors.unionByName(other), vectors.unionByName(other).where("vec_id % 20 = 0")).collect()
+    assert len({(r["query_id"], r["vec_id"]) for r in several}) == len(several) == 60
+
+
 def test_neighbours_of_each_vector_length_are_found(spark):
     rows = [(0, [1.0, 1.0, 1.0], 0), *((i, [float(i), 1.0], 0) for i in range(1, 30)), (40, [2.0, 0.0, 0.0], 0)]
     vectors = spark.createDataFrame(rows, VECTORS)
