@@ -50,8 +50,20 @@ _STRANGE = re.compile(f"[{''.join(_LOOKALIKES)}{_WIDE}{_INVISIBLE}]")
 _SPELLED_SIGN = re.compile(rf"\b{_NAME}[ ,-]+{_NAME}[ ,-]+{_NAME}[ ,-]+{_NAME}\b")
 _SPELLED = re.compile(rf"(?i)\b(?:plus[ -]+)?{_NAME}(?:[ ,-]+{_NAME}){{3,}}\b")
 _SPELLED_PART = re.compile(r"(?i)[^\W\d_]+|[ ,-]+")
+#: Digits and their names in one run, as in "+1 five five five 867"; a comma only joins names.
+_MIXED_SIGN = re.compile(rf"[0-9][ ().-]+{_NAME}\b|\b{_NAME}[ ().-]+[0-9]")
+_MIXED = re.compile(rf"(?i)\b(?:plus[ -]+)?(?:[0-9]+|{_NAME})(?:[ ().-]+(?:[0-9]+|{_NAME})\b|(?<=[^\W\d_]),[ ,-]*{_NAME}\b)+")
+#: No phone or card number has fewer digits.
+_LEAST_DIGITS = 10
 _BRACKETED = re.compile(r"[\[({<]\s*(at|dot|punkt|point|punto|AT|DOT|PUNKT|POINT|PUNTO)\s*[\])}>]\s*")
 _SPOKEN_ADDRESS = re.compile(rf"(?i)(?<=[a-z0-9])(?:\s+at\s+)[a-z0-9-]+(?:\s+dot\s+[a-z0-9-]+)*\s+dot\s+{_ENDINGS}\b")
+# Any other ending counts unless the words read as prose, as in "look at a dot on the wall".
+_ARTICLES = "(?:an?|the|this|that|each|every|any|some|my|your|his|her|its|our|their)"
+_NO_ENDINGS = "(?:on|of|and|or|the|for|with|from|that|which|was|were)"
+_SPOKEN_DOMAIN = re.compile(
+    rf"(?i)(?<=[a-z0-9])(?:\s+at\s+)(?!{_ARTICLES}\s)[a-z0-9-]+(?:\s+dot\s+[a-z0-9-]+)*\s+dot\s+(?!{_NO_ENDINGS}\b)[a-z]{{2,}}\b"
+)
+_SPOKEN_DOT = re.compile(r"(?i)(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9])")
 _SPOKEN_IP = re.compile(r"(?i)\b[0-9]+(?:\s+dot\s+[0-9]+){3}\b")
 _SPOKEN_MARK = re.compile(r"(?i)\s+(at|dot)\s+")
 
@@ -118,33 +130,60 @@ def _spelled_digits(text: str) -> Iterator[tuple[int, int, str]]:
             yield part.start(), part.end(), "+" if word == "plus" else _DIGITS.get(word, "")
 
 
+def _mixed_digits(text: str) -> Iterator[tuple[int, int, str]]:
+    for run in _MIXED.finditer(text):
+        parts = [(m.start(), m.end(), m[0].lower()) for m in _SPELLED_PART.finditer(text, run.start(), run.end())]
+        if sum(word in _DIGITS for *_, word in parts) + sum(c in "0123456789" for c in run[0]) >= _LEAST_DIGITS:
+            yield from ((a, b, "+" if word == "plus" else _DIGITS.get(word, "")) for a, b, word in parts)
+
+
 def _marks(text: str) -> Iterator[tuple[int, int, str]]:
     edits = {(len(text[: m.start()].rstrip()), m.end(), "@" if m[1].lower() == "at" else ".") for m in _BRACKETED.finditer(text)}
-    for pattern in (_SPOKEN_ADDRESS, _SPOKEN_IP) if " dot " in text.lower() else ():
-        for run in pattern.finditer(text):
-            for m in _SPOKEN_MARK.finditer(text, run.start(), run.end()):
-                edits.add((m.start(), m.end(), "@" if m[1].lower() == "at" else "."))
+    if " dot " in text.lower():
+        dots = {m.end(): m.start() for m in _SPOKEN_DOT.finditer(text)}
+        for pattern in (_SPOKEN_ADDRESS, _SPOKEN_DOMAIN, _SPOKEN_IP):
+            for run in pattern.finditer(text):
+                for m in _SPOKEN_MARK.finditer(text, run.start(), run.end()):
+                    edits.add((m.start(), m.end(), "@" if m[1].lower() == "at" else "."))
+                # The name before the "at" may have spoken dots too.
+                at = run.start() if pattern is not _SPOKEN_IP else 0
+                while at:
+                    while at and not _LOCAL_END.match(text, at - 1):
+                        at -= 1
+                    if at not in dots:
+                        break
+                    edits.add((dots[at], at, "."))
+                    at = dots[at]
     return iter(sorted(edits))
 
 
 def find_identifiers(text: str | None) -> list[tuple[str, int, int, bool]]:
     """All identifiers: kind, start, end (exclusive, in code points) and whether it was disguised.
 
-    A disguised one counts only where no plain one of its kind overlaps it.
+    A disguised one counts if it reaches beyond every plain one of its kind.
+    What is plain in it, such as an address's end, is then listed as well.
     """
     text = text or ""
     plain = plain_identifiers(text)
     found = [(a, kind, b, False) for a, kind, b in plain]
-    rewritten = Rewritten(text)
-    if not text.isascii():
-        rewritten.apply((m.start(), m.end(), _plain_character(m)) for m in _STRANGE.finditer(text))
-    rewritten.apply(_spelled_digits(rewritten.text))
-    rewritten.apply(_marks(rewritten.text))
-    if rewritten.text != text:
-        for a, kind, b in plain_identifiers(rewritten.text):
-            start, end = rewritten.starts[a], rewritten.ends[b - 1]
-            if not any(k == kind and x < end and start < y for x, k, y in plain):
-                found.append((start, kind, end, True))
+    hidden: set[tuple[int, int, int]] = set()
+    # Digits next to a run of names may belong to it or not, so both are tried.
+    for digits in (_spelled_digits, _mixed_digits):
+        rewritten = Rewritten(text)
+        if not text.isascii():
+            rewritten.apply((m.start(), m.end(), _plain_character(m)) for m in _STRANGE.finditer(text))
+        if digits is _mixed_digits and not _MIXED_SIGN.search(rewritten.text.lower()):
+            break
+        rewritten.apply(digits(rewritten.text))
+        rewritten.apply(_marks(rewritten.text))
+        if rewritten.text != text:
+            hidden.update((rewritten.starts[a], kind, rewritten.ends[b - 1]) for a, kind, b in plain_identifiers(rewritten.text))
+    reached = [0] * len(KINDS)
+    spans = [(a, -b, disguised, kind) for disguised, some in ((False, plain), (True, hidden)) for a, kind, b in some]
+    for start, end, disguised, kind in sorted(spans) if hidden else ():
+        if disguised and -end > reached[kind]:
+            found.append((start, kind, -end, True))
+        reached[kind] = max(reached[kind], -end)
     return [(KINDS[kind], a, b, disguised) for a, kind, b, disguised in sorted(found)]
 
 

@@ -125,6 +125,13 @@ def test_toxicity_learns_words_stems_and_keeps_columns(spark):
         ("an\u0430@m\u0430il.example", [("email", "an\u0430@m\u0430il.example", True)]),
         ("plus four nine three zero five five five zero one zero zero", [("phone", "plus four nine three zero five five five zero one zero zero", True)]),
         ("look at a dot on the wall, two three", []),
+        # Made-up addresses and numbers.
+        ("j\u043ehn.smith@example.com", [("email", "j\u043ehn.smith@example.com", True), ("email", "hn.smith@example.com", False)]),
+        ("call +1 five five five 867 5309 now", [("phone", "+1 five five five 867 5309", True)]),
+        ("+1 (five five five) 867-53 zero nine", [("phone", "+1 (five five five) 867-53 zero nine", True)]),
+        ("room 12, " + "four" + " one" * 15, [("card", "four" + " one" * 15, True)]),
+        ("ask ana at firma dot nl", [("email", "ana at firma dot nl", True)]),
+        ("ask john dot smith at example dot com", [("email", "john dot smith at example dot com", True)]),
         ("", []),
     ],
 )
