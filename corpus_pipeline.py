@@ -17,6 +17,7 @@ from tableprep.llm.near_copies import near_copies
 from tableprep.llm.packing import pack_documents
 from tableprep.llm.token_counts import default_pieces
 from tableprep.llm.toxicity import fit_toxicity, toxicity_scores
+from tableprep.operators.joins import number_rows
 from tableprep.sources.readers import read_named_table
 from tableprep.sources.storage import cut_lineage
 
@@ -30,18 +31,29 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.where(F.col("toxicity_score") < TOXIC_FROM).select(*docs.columns)
 
 
+def _with_row_ids(docs: DataFrame) -> DataFrame:
+    """Adds ``row_id``, different on each row and in the order of ``doc_id``: that id itself where it can serve."""
+    unfit = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null")
+    if unfit.isEmpty():
+        return docs.withColumn("row_id", F.col("doc_id"))
+    return number_rows(docs, "row_id", 0, [F.col("doc_id").asc_nulls_last(), F.xxhash64("source", "text")])
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies, and one of rows that share an id.
+    """Keeps one document of each group of near copies, and one of rows that share both id and text.
 
-    Documents without an id are all kept.
+    Each row is judged by its own text, also if others have its id.  Documents
+    without an id are all kept.
     """
-    dropped = near_copies(docs).where(~F.col("kept")).select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
-    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
+    rows = _with_row_ids(docs)
+    named = rows.where("doc_id is not null")
+    dropped = near_copies(named, "row_id").where(~F.col("kept")).select("row_id")
+    kept = rows.join(dropped, "row_id", "left_anti")
+    # Texts without words are no near copies of each other, but a repeated row is still one document.
+    if named.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept.select(*docs.columns)
+    once = kept.where("doc_id is not null").dropDuplicates(["doc_id", "text"])
+    return once.unionByName(kept.where("doc_id is null")).select(*docs.columns)
 
 
 def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,10 +64,10 @@ def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that sources reach their target weights."""
-    copies = mix_sources(docs).where("doc_id is not null").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    taken = docs.join(copies.withColumnRenamed("doc_id", "taken_id"), F.col("doc_id") == F.col("taken_id"), "left")
-    times = F.sequence(F.lit(1), F.coalesce("copies", F.lit(1)))
-    return taken.where("copies is null or copies > 0").withColumn("copy", F.explode(times)).select(*docs.columns)
+    rows = _with_row_ids(docs)
+    copies = mix_sources(rows, id_column="row_id").where("copies > 0").select("row_id", "copies")
+    times = F.sequence(F.lit(1), F.col("copies"))
+    return rows.join(copies, "row_id").withColumn("copy", F.explode(times)).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -236,6 +236,19 @@ def test_packed_ids_are_those_of_the_tokenizer_file(spark):
         assert np.frombuffer(got[i], np.uint32).tolist() == [*whole.encode(text, add_special_tokens=False).ids, 0]
 
 
+def test_pipeline_judges_rows_that_share_an_id_by_their_own_text(spark):
+    def text(seed):
+        return " ".join(random.Random(seed).choices("abcdefghijklmnopqrstuvwxyz", k=40))
+
+    rows = [(1, "a", text(1)), (5, "a", text(1)), (5, "a", text(2)), (5, "b", text(3)), (5, "b", text(3)), (None, "b", text(4)), (6, "b", " "), (6, "b", " ")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert multiset(kept.collect()) == multiset([rows[0], *rows[2:4], *rows[5:7]])
+    # Without usable ids, sources still reach their targets: 3 to 1 of 1.5 times all words, two copies at most.
+    docs = spark.createDataFrame([(None if i % 2 else 7, "ab"[i % 4 > 1], f"w{i} " * 9) for i in range(400)], docs.schema)
+    assert sorted(map(tuple, corpus_pipeline.mix(spark, docs, "").groupBy("source").count().collect())) == [("a", 400), ("b", 200)]
+
+
 def test_pipeline_keeps_clean_documents_and_takes_odd_tables(spark):
     docs = spark.read.parquet(f"{tables('odd')}/documents.parquet")
     twice = docs.unionByName(docs.limit(3)).unionByName(docs.limit(2).withColumn("doc_id", F.lit(None).cast("long")))
