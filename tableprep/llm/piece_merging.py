@@ -33,7 +33,9 @@ from tableprep.llm.words import text_slices
 from tableprep.sources.readers import read_named_table
 
 #: A worker forgets its encoded parts when it knows so many; longer parts than this many characters are never kept.
-MOST_PARTS, LONGEST_PART = 1 << 20, 64
+MOST_PARTS, LONGEST_PART = 1 << 19, 64
+#: Lists of ids that are decoded at a time.
+DECODED_ROWS = 256
 _SPACE = "▁"  # stands for a space in vocabularies
 
 
@@ -106,10 +108,11 @@ class PieceMerger:
         """The ids of each text as 32-bit integers, with the vocabulary's end id last if asked for."""
         # A vocabulary's texts begin with a space, so that a first word is like any other.
         cut = [self._parts.findall(" " + text.replace(_SPACE, " ")) if text else [] for text in texts]
-        new = sorted(set().union(*cut) - self._known.keys())
         known = self._known
+        new = sorted(set().union(*cut) - known.keys())
         if len(known) + len(new) > MOST_PARTS:
-            known, new = {}, sorted(set().union(*cut))
+            known.clear()
+            new = sorted(set().union(*cut))
         known.update(zip(new, map(self._encode_part, new), strict=True))
         # The library puts the space in front of a text by itself.
         checked = [part for part in new if part[0] == " " and part != " "]
@@ -118,7 +121,6 @@ class PieceMerger:
                 raise ValueError(f"the sentencepiece library encodes {part[:80]!r} in another way; is this a merge-type vocabulary without normalisation?")
         last = np.array([self._end] if end else [], np.int32).tobytes()
         encoded = [b"".join(map(known.__getitem__, parts)) + last for parts in cut]
-        self._known = known
         for part in new:
             if len(part) > LONGEST_PART:
                 del known[part]
@@ -163,15 +165,15 @@ def encode_pieces(docs: DataFrame, model: bytes, id_column: str = "doc_id", text
 
 
 def decode_pieces(encoded: DataFrame, model: bytes, id_column: str = "doc_id", ids_column: str = "ids") -> DataFrame:
-    """Decodes lists of ids: one row per row, with the id, ``ids`` and ``decoded``; null ids give an empty text."""
+    """Decodes lists of ids: one row per row, with the id, ``ids`` and ``decoded``; null lists give an empty text, nulls in a list count for nothing."""
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merger = _merger(model)
         for batch in batches:
-            lists, merger = batch.column(1), _merger(model)
-            offsets = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).cumsum()
-            ids = lists.flatten().to_numpy(zero_copy_only=False)
-            texts = [merger.decode(own.tolist()) for own in np.split(ids, offsets[:-1])] if len(lists) else []
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [id_column, "ids", "decoded"])
+            for at in range(0, batch.num_rows, DECODED_ROWS):
+                some = batch.slice(at, DECODED_ROWS)
+                texts = [merger.decode(ids.values.drop_null().to_numpy().tolist() if ids.is_valid else []) for ids in some.column(1)]
+                yield pa.RecordBatch.from_arrays([*some.columns, pa.array(texts, pa.string())], [id_column, "ids", "decoded"])
 
     source = encoded.select(encoded[id_column].alias(id_column), encoded[ids_column].cast("array<int>").alias("ids"))
     return source.mapInArrow(decode, StructType([*source.schema, *StructType.fromDDL("decoded string")]))
