@@ -15,6 +15,7 @@ from tableprep.functions.columns import (
     recode_below,
     split_tokens,
     is_whole_number_below,
+    wall_clock_micros,
 )
 
 __all__ = [
@@ -32,4 +33,5 @@ __all__ = [
     "recode_below",
     "split_tokens",
     "is_whole_number_below",
+    "wall_clock_micros",
 ]

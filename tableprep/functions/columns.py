@@ -177,3 +177,10 @@ def month_number(period: str | Column) -> Column:
         F.when(part.rlike("^[0-9]{1,2}\\z"), part.try_cast("int"))
     )
     return F.when(has_point & month.between(1, 12), month)
+
+
+def wall_clock_micros(time: str | Column) -> Column:
+    """Microseconds from 1970 to a timestamp as a clock shows it, whatever the session's time zone is."""
+    t = col(time)
+    parts = [F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.date_part(F.lit("SECOND"), t)]
+    return F.unix_micros(F.make_timestamp(*parts, F.lit("UTC")))

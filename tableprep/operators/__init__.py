@@ -46,7 +46,7 @@ from tableprep.operators.shape import (
     to_records,
     top_rows,
 )
-
+from tableprep.operators.timelines import join_latest, join_overlapping, running_aggregates
 from tableprep.operators.transforms import (
     array_to_columns,
     band,
@@ -60,6 +60,9 @@ from tableprep.operators.transforms import (
 )
 
 __all__ = [
+    "join_latest",
+    "join_overlapping",
+    "running_aggregates",
     "array_to_columns",
     "band",
     "derive_key",

@@ -91,7 +91,7 @@ def sales_report(reports: DataFrame) -> DataFrame:
 
     ``level`` tells the rows apart: ``month``, ``year``, ``stand`` and ``all``.
     The subtotals are built from the monthly sums, so the reports themselves
-    are read and shuffled once.  A table without reports gives no rows.
+    are read and shuffled once.  A table without reports gives the grand total alone.
     """
     keys = ["farm_stand", "year", "month_no"]
     amounts = {"total_sales": "total_sales", "snap_sales": "total_snap_sales", "double_sales": "total_double_sales"}
@@ -100,11 +100,12 @@ def sales_report(reports: DataFrame) -> DataFrame:
     )
     # Each bit of the grouping id marks a key that the level sums over.
     grouped = F.grouping_id()
-    level = F.when(grouped == 0, "month").when(grouped == 1, "year").when(grouped == 3, "stand").otherwise("all")
-    totals = monthly.rollup(*keys).agg(
-        level.alias("level"), F.sum("reports").alias("reports"), *[as_double(F.sum(name)).alias(name) for name in amounts]
-    )
-    return totals.select("level", *keys, "reports", *amounts)
+    level = F.when(grouped == 0, "month").when(grouped == 1, "year").otherwise("stand")
+    sums = [F.sum("reports").alias("reports"), *[as_double(F.sum(name)).alias(name) for name in amounts]]
+    totals = monthly.groupingSets([keys, keys[:2], keys[:1]], *keys).agg(level.alias("level"), *sums)
+    # A total without groups has its row for an empty table too.
+    everything = monthly.agg(F.lit("all").alias("level"), *sums).withColumn("reports", F.coalesce("reports", F.lit(0)))
+    return totals.unionByName(everything, allowMissingColumns=True).select("level", *keys, "reports", *amounts)
 
 
 def sales_partition_report(reports: DataFrame, partitions: int = 4) -> DataFrame:
