@@ -78,7 +78,7 @@ def join_latest(
 
 
 def join_overlapping(
-    left: DataFrame, right: DataFrame, on: Sequence[str], left_span: tuple[str, str], right_span: tuple[str, str], bucket_seconds: int = 3600
+    left: DataFrame, right: DataFrame, on: Sequence[str], left_span: tuple[str, str], right_span: tuple[str, str], bucket_seconds: int = 86_400
 ) -> DataFrame:
     """Pairs of intervals with equal keys that share more than an instant, each once.
 

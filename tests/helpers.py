@@ -9,6 +9,7 @@ import duckdb
 RAW_TABLES = [
     "book_catalog", "car_specs", "food_catalog", "grade_sheets", "student_grade", "farm_reports",
     "flight_stats", "case_rates", "link_pings", "transmitter_makers", "card_series", "widget_specs",
+    "events",
 ]
 
 
