@@ -12,7 +12,7 @@ The template::
 
 A control string counts only at the start of a line, or as a placeholder of
 its own.  Inside texts and roles every control string gets one backslash more
-than it has, so ``read_turns`` gives back exactly what was formatted.
+than it has, and backslashes at the end of a text are written as their number, so ``read_turns`` gives back exactly what was formatted.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ import hashlib
 import math
 import re
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,8 +33,9 @@ PARTS = "array<struct<kind:string,text:string,reference:string,size:double>>"
 #: Tokens that an attachment expands to for each unit of its size: pixels, seconds or pages.
 TOKENS_PER_UNIT = {"image": 1 / 784, "audio": 25.0, "document": 500.0}
 
-_CONTROL = re.compile(r"(?<!\\)\\*(?=</?turn>|<(?:image|audio|document) [0-9]+>)")
-_ESCAPED = re.compile(r"\\(\\*)(?=</?turn>|<(?:image|audio|document) [0-9]+>)")
+_CONTROLS = r"(?:</?turn>|<(?:image|audio|document|backslashes) [0-9]+>)"
+_CONTROL = re.compile(rf"(?<!\\)\\*(?={_CONTROLS})")
+_ESCAPED = re.compile(rf"\\(\\*{_CONTROLS})|<backslashes ([0-9]+)>")
 _TURN = re.compile(r"<turn>(.*?)\n(.*?)\n</turn>\n", re.DOTALL)
 
 _FORMATTED = "formatted string, loss array<struct<start:int,end:int>>, attachments array<struct<number:int,kind:string,reference:string,tokens:int>>, n_turns bigint, attachment_tokens bigint"
@@ -44,7 +46,7 @@ def escape(text: str) -> str:
 
 
 def unescape(text: str) -> str:
-    return _ESCAPED.sub(r"\1", text)
+    return _ESCAPED.sub(lambda m: m[1] or "\\" * int(m[2]), text)
 
 
 class Flattener:
@@ -65,16 +67,24 @@ class Flattener:
         # A line break in a role would end it early.
         self._write(f"<turn>{escape((role or '').replace('%', '%25').replace(chr(10), '%0A'))}\n")
         start = self.length
-        self._write("".join(self.visit(part) for part in parts))
+        self._write("".join(self.visit_parts(parts)))
         if role == "assistant":
             self.loss.append({"start": start, "end": self.length})
         self._write("\n</turn>\n")
         self.turns += 1
 
-    def visit(self, part: dict) -> str:
-        if part["kind"] in TOKENS_PER_UNIT:
-            return self.visit_attachment(part)
-        return escape(part["text"] or "")
+    def visit_parts(self, parts: Iterable[dict]) -> Iterator[str]:
+        """Neighbouring texts are escaped as one, since a control string may begin in one and end in the next."""
+        for attached, some in groupby(parts, lambda part: part["kind"] in TOKENS_PER_UNIT):
+            if attached:
+                yield from map(self.visit_attachment, some)
+            else:
+                yield self.visit_text("".join(part["text"] or "" for part in some))
+
+    def visit_text(self, text: str) -> str:
+        """A placeholder may follow, which backslashes at the text's end would turn into text; they get one of their own."""
+        body = text.rstrip("\\")
+        return escape(body) + (f"<backslashes {len(text) - len(body)}>" if len(body) < len(text) else "")
 
     def visit_attachment(self, part: dict) -> str:
         number, tokens = len(self.attachments) + 1, max(1, math.ceil((part["size"] or 0) * TOKENS_PER_UNIT[part["kind"]]))

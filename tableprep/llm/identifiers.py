@@ -26,7 +26,7 @@ SPANS = "array<struct<kind:string,start:int,end:int,disguised:boolean>>"
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL_END = re.compile(r"[^A-Za-z0-9._%+-]")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]")
@@ -73,6 +73,17 @@ def _passes_luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _parts(address: str) -> list[str]:
+    """An address's numbers without leading zeros, of which there may be any number."""
+    return [part.lstrip("0") for part in address.split(".")]
+
+
+def _before_blanks(text: str, end: int) -> int:
+    while end and text[end - 1].isspace():
+        end -= 1
+    return end
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Only what stands before an ``@`` can begin an address, so the search goes from one to the next."""
     at, last = text.find("@"), 0
@@ -90,7 +101,7 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 def plain_identifiers(text: str) -> list[tuple[int, int, int]]:
     """``(start, kind's number, end)`` of each identifier in the text as it stands, in order."""
     found = [(a, 0, b) for a, b in _emails(text)]
-    found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p) < 4 and int(p or 0) < 256 for p in _parts(m[0]))]
     for kind, pattern, least, most in ((2, _CARD, 14, 19), (3, _PHONE, 10, 15)):
         for m in pattern.finditer(text):
             if m.end() - m.start() >= least:
@@ -138,7 +149,7 @@ def _mixed_digits(text: str) -> Iterator[tuple[int, int, str]]:
 
 
 def _marks(text: str) -> Iterator[tuple[int, int, str]]:
-    edits = {(len(text[: m.start()].rstrip()), m.end(), "@" if m[1].lower() == "at" else ".") for m in _BRACKETED.finditer(text)}
+    edits = {(_before_blanks(text, m.start()), m.end(), "@" if m[1].lower() == "at" else ".") for m in _BRACKETED.finditer(text)}
     if " dot " in text.lower():
         dots = {m.end(): m.start() for m in _SPOKEN_DOT.finditer(text)}
         for pattern in (_SPOKEN_ADDRESS, _SPOKEN_DOMAIN, _SPOKEN_IP):

@@ -13,6 +13,7 @@ wait are few.
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -38,6 +39,10 @@ MOST_WAITING, LEAST_WAITING = 2048, 512
 SPLITS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
+#: The splitter can't step back over a run of blanks much longer than this.
+_LONG_BLANKS = re.compile(r"\s{10000,}(?=\s\S)")
+
+
 @lru_cache(maxsize=2)
 def _tokenizer(pieces: tuple[bytes, ...]):
     """Built once per Python worker; pieces are in the order of their ids."""
@@ -47,6 +52,16 @@ def _tokenizer(pieces: tuple[bytes, ...]):
     return tiktoken.Encoding("bytes", pat_str=SPLITS, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(pieces)})
 
 
+def _encode(tokenizer, text: str) -> array:
+    """The ids of a text, encoded in parts that end before the last blank of a very long run, where it would be split anyway."""
+    ids, at = array("I"), 0
+    for blanks in _LONG_BLANKS.finditer(text):
+        ids.extend(tokenizer.encode(text[at : blanks.end()], allowed_special="all"))
+        at = blanks.end()
+    ids.extend(tokenizer.encode(text[at:], allowed_special="all"))
+    return ids
+
+
 def closest_lengths(counts: dict[int, int], capacity: int) -> list[int]:
     """Lengths, each used at most as often as it occurs, whose sum comes closest to ``capacity`` from below."""
     reached, steps = 1, []
@@ -150,7 +165,7 @@ def pack_documents(docs: DataFrame, pieces: tuple[bytes, ...], id_column: str =
     """
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _tokenizer(pieces).encode
+        tokenizer = _tokenizer(pieces)
         packer = Packer(TaskContext.get().partitionId() << 33)
 
         def written() -> pa.RecordBatch:
@@ -164,7 +179,7 @@ def pack_documents(docs: DataFrame, pieces: tuple[bytes, ...], id_column: str =
             at = 0
             for texts in text_slices(batch.column(1)):
                 for document, text in zip(batch.column(0).slice(at, len(texts)).to_pylist(), texts.to_pylist(), strict=True):
-                    ids = array("I", encode(text or "", allowed_special="all"))
+                    ids = _encode(tokenizer, text or "")
                     ids.append(END_TOKEN)
                     packer.add(document, ids.tobytes())
                 at += len(texts)

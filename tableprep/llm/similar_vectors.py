@@ -1,4 +1,4 @@
-"""Embedding near-duplicates within a label, by an epsilon grid order join.
+"""Embedding near-duplicates within a label and vector length, by an epsilon grid order join.
 
 Unit vectors of cosine ``c`` or more lie within ``epsilon = sqrt(2 - 2c)`` of
 each other.  Vectors are turned onto principal axes, cut into grid cells of
@@ -51,15 +51,25 @@ def _principal_axes(sample: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(axes[:, ::-1][:, :AXES])
 
 
-def _locate(axes: np.ndarray, epsilon: float):
+def _coordinates(units: np.ndarray, axes: dict[int, np.ndarray]) -> np.ndarray:
+    """Places unit vectors of one length on its leading axes; a length without fitted ones takes its first components."""
+    size = units.shape[1]
+    at = units @ axes[size] if size in axes else units[:, :AXES]
+    return np.pad(at, ((0, 0), (0, AXES - at.shape[1])))
+
+
+def _locate(axes: dict[int, np.ndarray], epsilon: float):
     """Adds each vector's grid cell on the leading axes."""
 
     def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                cells = np.floor(_unit(matrix(batch.column(2))) @ axes[:, :ORDER_AXES] / epsilon).astype(np.int32)
-                cells = np.pad(cells, ((0, 0), (0, ORDER_AXES - cells.shape[1])))
-                yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, cells.T)], [*batch.schema.names, *"abcd"])
+            vectors, sizes = batch.column(2), batch.column(2).value_lengths().to_numpy()
+            cells = np.zeros((batch.num_rows, ORDER_AXES), np.int32)
+            for size in np.unique(sizes):
+                own = np.flatnonzero(sizes == size)
+                at = _coordinates(_unit(matrix(vectors.take(pa.array(own)))), axes)
+                cells[own] = np.floor(at[:, :ORDER_AXES] / epsilon)
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, cells.T)], [*batch.schema.names, *"abcd"])
 
     return locate
 
@@ -84,12 +94,12 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(numbers)], ["id", "label", "vector", "copies", "leading", "block"])
 
 
-def _boxes(axes: np.ndarray):
+def _boxes(axes: dict[int, np.ndarray]):
     """The bounding box of each block on the leading axes."""
 
     def box(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in groups(batches, "block"):
-            at = _unit(matrix(block["vector"])) @ axes
+            at = _coordinates(_unit(matrix(block["vector"])), axes)
             low, high = pa.array([at.min(axis=0)]), pa.array([at.max(axis=0)])
             one = block.slice(0, 1).combine_chunks().to_batches()[0]
             yield pa.RecordBatch.from_arrays(
@@ -131,14 +141,14 @@ def _close_pairs(units: np.ndarray, at: np.ndarray, split: int, same: bool, cosi
     return linked
 
 
-def _join(axes: np.ndarray, cosine: float):
+def _join(axes: dict[int, np.ndarray], cosine: float):
     epsilon = (2 - 2 * cosine) ** 0.5
 
     def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in groups(batches, "cell"):
             blocks = cell["block"].to_numpy()
             units, ids, copies = _unit(matrix(cell["vector"])), cell["id"].to_numpy(), cell["copies"].to_numpy()
-            at = units @ axes
+            at = _coordinates(units, axes)
             order = np.lexsort((*np.floor(at[:, ORDER_AXES - 1 :: -1] / epsilon).T, blocks))
             units, ids, copies, at = units[order], ids[order], copies[order], at[order]
             split = int(np.searchsorted(blocks, blocks[0], "right"))
@@ -169,22 +179,23 @@ def similar_vectors(
     included) and ``kept`` (whether that is the row's own id).
 
     Links with nothing: a row without id or label, and a vector that is null,
-    all zero, holds a null or non-finite component, or differs in length from
-    the sampled ones.  Ids should be unique; repeated rows are linked with each
+    all zero or holds a null or non-finite component.  Vectors of each length
+    are linked among themselves.  An empty table gives no rows.  Ids should be unique; repeated rows are linked with each
     other, and different vectors of one id are in one component.  A row without
     an id is kept.
     """
     vector = vector_column(vectors, vector_column_name)
     named = vectors[id_column].isNotNull() & vectors[label_column].isNotNull()
     rows = vectors.select(
-        vectors[id_column].cast("bigint").alias("id"), F.when(named, F.xxhash64(vectors[label_column])).alias("label"), vector.alias("vector")
+        vectors[id_column].cast("bigint").alias("id"), F.when(named, F.xxhash64(vectors[label_column], F.size(vector))).alias("label"), vector.alias("vector")
     )
     joined = rows.where("label is not null").where(usable(F.col("vector")))
     sample = [r["vector"] for r in joined.orderBy(F.xxhash64("id"), "id").limit(AXIS_SAMPLE_ROWS).select("vector").collect()]
-    size = max({len(v) for v in sample}, key=[len(v) for v in sample].count, default=1)
-    sample = np.array([v for v in sample if len(v) == size] or [[1.0] * size], np.float64)
-    axes = _principal_axes(sample) if len(sample) > 1 else np.eye(size)[:, :AXES]
-    joined = joined.where(F.size("vector") == size).groupBy("label", "vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
+    sized: dict[int, list] = {}
+    for v in sample:
+        sized.setdefault(len(v), []).append(v)
+    axes = {size: _principal_axes(np.array(some, np.float64)) for size, some in sized.items() if len(some) > 1}
+    joined = joined.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
     joined = joined.select("id", "label", "vector", "copies")
 
     element = dict(joined.dtypes)["vector"]
@@ -196,12 +207,11 @@ def similar_vectors(
         "grid_order",
     )
     # One row per block from each task that holds a part of it; their boxes are then united.
-    n = axes.shape[1]
     boxes = blocked.mapInArrow(_boxes(axes), "label bigint, leading int, block bigint, low array<double>, high array<double>")
-    sides = [f(F.col(side)[i]).alias(f"{side}{i}") for side, f in (("low", F.min), ("high", F.max)) for i in range(n)]
+    sides = [f(F.col(side)[i]).alias(f"{side}{i}") for side, f in (("low", F.min), ("high", F.max)) for i in range(AXES)]
     boxes = cut_lineage(boxes.groupBy("label", "leading", "block").agg(*sides), "boxes")
     near = boxes.withColumn("leading", F.explode(F.array(F.col("leading") - 1, F.col("leading"), F.col("leading") + 1)))
-    apart = [F.greatest(F.lit(0.0), F.col(f"x.low{i}") - F.col(f"y.high{i}"), F.col(f"y.low{i}") - F.col(f"x.high{i}")) for i in range(n)]
+    apart = [F.greatest(F.lit(0.0), F.col(f"x.low{i}") - F.col(f"y.high{i}"), F.col(f"y.low{i}") - F.col(f"x.high{i}")) for i in range(AXES)]
     pairs = (
         boxes.alias("x").join(near.alias("y"), ["label", "leading"])
         .where((F.col("x.block") <= F.col("y.block")) & (sum(a * a for a in apart) <= 2 - 2 * cosine + SLACK))

@@ -18,7 +18,7 @@ from tableprep.llm.url_rules import PAGE_VERDICTS_SQL, judge_urls, rule_table, r
 from tests.conftest import tables
 from tests.helpers import multiset
 
-ODD_VECTORS = [None, [0.0] * 8, [1.0] * 7 + [float("nan")], [1.0] * 7 + [float("inf")], [1.0] * 7 + [None], [1.0] * 3]
+ODD_VECTORS = [None, [0.0] * 8, [1.0] * 7 + [float("nan")], [1.0] * 7 + [float("inf")], [1.0] * 7 + [None], [1.0] * 4]
 VECTORS = "vec_id long, embedding array<double>, label int"
 
 
@@ -26,12 +26,14 @@ def test_similar_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(12, 8))
     points = [(c + rng.normal(size=8) * rng.choice([0, 0.05, 0.3])) * rng.uniform(0.1, 9) for c in centres for _ in range(25)]
-    rows = [(i, [float(x) for x in p], None if i % 17 == 0 else i % 2) for i, p in enumerate(points)]
+    lengths = np.array([(8, 8, 5, 3)[i % 4] for i in range(len(points))])
+    points = [np.where(np.arange(8) < n, p, 0) for n, p in zip(lengths, points, strict=True)]
+    rows = [(i, [float(x) for x in p[: lengths[i]]], None if i % 17 == 0 else i % 2) for i, p in enumerate(points)]
     odd = [(1000 + i, v, 0) for i, v in enumerate(ODD_VECTORS)]
     got = {r["vec_id"]: r for r in similar_vectors(spark.createDataFrame(rows + odd, VECTORS)).collect()}
     unit = np.array(points) / np.linalg.norm(points, axis=1)[:, None]
     labels = np.array([-1 - i if x is None else x for i, _, x in rows])
-    linked = (unit @ unit.T >= 0.98) & (labels[:, None] == labels[None, :])
+    linked = (unit @ unit.T >= 0.98) & (labels[:, None] == labels[None, :]) & (lengths[:, None] == lengths[None, :])
     np.fill_diagonal(linked, False)
     root = np.arange(len(rows))
     for _ in rows:
