@@ -3,7 +3,9 @@
 A document's terms are its distinct words and their stems (first bytes), each
 known by a 64-bit hash.  Beside a weight, every term has a small vector, and
 each pair of terms in a document adds the product of their vectors: an insult
-next to a mention of a group can weigh more than both do alone.
+next to a mention of a group can weigh more than both do alone.  A term is used
+if it tells toxic documents from others by itself, or together with another one
+in documents that single terms don't explain.
 
 The model is fitted on a bounded sample of labelled documents; scoring reads
 every document whole, in one pass and without a shuffle.
@@ -25,10 +27,11 @@ from tableprep.sources.readers import read_named_table
 #: Labelled documents to learn from, at most; those with the smallest hashes of their ids.
 SAMPLE_ROWS = 12_000
 STEM_BYTES = (4, 5)
-#: A term is used if it is in so many sampled documents and its share of toxic ones is so many deviations off.
+#: A term or pair tells if it is in so many sampled documents and its share of toxic ones is so many deviations off.
 MIN_DOCUMENTS, MIN_DEVIATIONS = 4, 5.0
-MAX_TERMS = 1024
 FACTORS = 8
+#: Terms whose pairs are counted at a time.
+_BLOCK = 1024
 
 
 @dataclass
@@ -57,17 +60,61 @@ def _sampled_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             at += len(texts)
 
 
+def _present(documents: list[np.ndarray], terms: np.ndarray) -> np.ndarray:
+    """Which documents (rows) hold which of the sorted terms (columns)."""
+    return np.array([np.isin(terms, d, assume_unique=True) for d in documents]).reshape(len(documents), len(terms))
+
+
+def _document_counts(documents: list[np.ndarray], terms: np.ndarray) -> np.ndarray:
+    held, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *documents]), return_counts=True)
+    out = np.zeros(len(terms), np.int64)
+    out[np.isin(terms, held, assume_unique=True)] = counts[np.isin(held, terms, assume_unique=True)]
+    return out
+
+
 def _telling_terms(documents: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """The terms whose share of toxic documents is least likely chance."""
+    """The terms whose share of toxic documents is hardly chance."""
     terms, counts = np.unique(np.concatenate(documents), return_counts=True)
     terms, counts = terms[counts >= MIN_DOCUMENTS], counts[counts >= MIN_DOCUMENTS]
-    hits = np.zeros(len(terms))
-    for document in (d for d, y in zip(documents, toxic, strict=True) if y):
-        hits[np.flatnonzero(np.isin(terms, document, assume_unique=True))] += 1
-    rate = toxic.mean()
-    deviations = np.abs(hits - counts * rate) / np.sqrt(counts * rate * (1 - rate))
-    best = np.lexsort((terms, -deviations))[:MAX_TERMS]
-    return np.sort(terms[best[deviations[best] >= MIN_DEVIATIONS]])
+    hits, rate = _document_counts([d for d, y in zip(documents, toxic, strict=True) if y], terms), toxic.mean()
+    return terms[np.abs(hits - counts * rate) >= MIN_DEVIATIONS * np.sqrt(counts * rate * (1 - rate))]
+
+
+def _telling_pairs(documents: list[np.ndarray], toxic: np.ndarray, missed: np.ndarray) -> np.ndarray:
+    """The terms of pairs that tell toxic documents better than either term does alone.
+
+    Candidates meet in ``missed`` toxic documents more often than their
+    frequencies in clean ones let expect.  All documents then decide.
+    """
+    unexplained = [documents[i] for i in missed]
+    terms, counts = np.unique(np.concatenate(unexplained), return_counts=True)
+    terms = terms[counts >= MIN_DOCUMENTS]
+    clean = [d for d, y in zip(documents, toxic, strict=True) if not y]
+    share = _document_counts(clean, terms) / len(clean)
+    inside, found = _present(unexplained, terms).astype(np.float32), [np.zeros((0, 2), np.int64)]
+    for at in range(0, len(terms), _BLOCK):
+        together = inside[:, at : at + _BLOCK].T @ inside
+        expected = len(missed) * np.outer(share[at : at + _BLOCK], share) + 0.5
+        pairs = np.argwhere((together >= MIN_DOCUMENTS) & (together - expected >= MIN_DEVIATIONS * np.sqrt(expected))) + [at, 0]
+        found.append(pairs[pairs[:, 0] < pairs[:, 1]])
+    pairs = np.concatenate(found)
+    used = np.unique(pairs)
+
+    def count(bits: np.ndarray) -> np.ndarray:
+        return np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
+
+    holding = [np.packbits(_present(documents, terms[used[at : at + _BLOCK]]).T, axis=1) for at in range(0, len(used), _BLOCK)]
+    if not holding:
+        return terms[:0]
+    holding, hits = np.concatenate(holding), np.packbits(toxic > 0)
+    alone = np.clip(count(holding & hits) / count(holding), toxic.mean(), 0.999)
+    telling = [np.zeros(0, np.int64)]
+    for at in range(0, len(pairs), 16 * _BLOCK):
+        a, b = np.searchsorted(used, pairs[at : at + 16 * _BLOCK]).T
+        both = holding[a] & holding[b]
+        n, rate = count(both), np.maximum(alone[a], alone[b])
+        telling.append(pairs[at : at + 16 * _BLOCK][count(both & hits) - n * rate >= MIN_DEVIATIONS * np.sqrt(n * rate * (1 - rate))].ravel())
+    return terms[np.unique(np.concatenate(telling))]
 
 
 def _fit(present: np.ndarray, toxic: np.ndarray, passes: int = 30, rows: int = 256, rate: float = 0.02, decay: float = 1e-4):
@@ -82,8 +129,7 @@ def _fit(present: np.ndarray, toxic: np.ndarray, passes: int = 30, rows: int = 2
         for at in range(0, len(order), rows):
             x, y = present[order[at : at + rows]], toxic[order[at : at + rows]]
             v = values[k + 1 :].reshape(k, FACTORS)
-            sums = x @ v
-            logit = values[0] + x @ values[1 : k + 1] + 0.5 * ((sums**2).sum(axis=1) - x @ (v**2).sum(axis=1))
+            sums, logit = x @ v, _logits_of(x, values[0], values[1 : k + 1], v)
             error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - y) / len(y)
             towards = np.concatenate([[error.sum()], x.T @ error, (x.T @ (error[:, None] * sums) - v * (x.T @ error)[:, None]).ravel()])
             towards[1:] += decay * values[1:]
@@ -94,6 +140,10 @@ def _fit(present: np.ndarray, toxic: np.ndarray, passes: int = 30, rows: int = 2
     return float(values[0]), values[1 : k + 1].copy(), values[k + 1 :].reshape(k, FACTORS).copy()
 
 
+def _logits_of(present: np.ndarray, bias: float, weights: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    return bias + present @ weights + 0.5 * (((present @ factors) ** 2).sum(axis=1) - present @ (factors**2).sum(axis=1))
+
+
 def held_out(identifier: Column) -> Column:
     """Whether a document is kept from learning: one in five, by a checksum of its id; always without an id."""
     return F.coalesce(F.crc32(identifier.cast("string").cast("binary")) % 5 == 0, F.lit(True))
@@ -123,8 +173,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
         return ToxicityModel(nothing[0], 30.0 if share else -30.0, *nothing[1:])
     documents = [np.frombuffer(x, np.uint64) for x, _ in found]
     terms = _telling_terms(documents, toxic)
-    present = np.array([np.isin(terms, d, assume_unique=True) for d in documents], np.float32)
-    return ToxicityModel(terms, *_fit(present, toxic))
+    present = _present(documents, terms).astype(np.float32)
+    model = _fit(present, toxic)
+    missed = np.flatnonzero((_logits_of(present, *model) < 0) & (toxic > 0))
+    more = np.setdiff1d(_telling_pairs(documents, toxic, missed), terms) if len(missed) >= MIN_DOCUMENTS else terms[:0]
+    if len(more):
+        terms = np.union1d(terms, more)
+        model = _fit(_present(documents, terms).astype(np.float32), toxic)
+    return ToxicityModel(terms, *model)
 
 
 def _logits(model: ToxicityModel, texts: pa.LargeStringArray) -> np.ndarray:

@@ -111,6 +111,22 @@ def test_toxicity_learns_words_stems_and_keeps_columns(spark):
     assert toxicity_scores(docs, untaught).where("toxicity >= 0.01").count() == 0
 
 
+@pytest.mark.parametrize("others", ["told by a word", "told by nothing"])
+def test_toxicity_learns_words_that_are_harmless_alone(spark, others):
+    """Made-up words ``ulm`` and ``fen`` are in 5 % of documents each, and toxic whenever they meet."""
+    rng, docs, labels = random.Random(2), [], []
+    for i in range(12_000):
+        one, other = i % 20 == 0, i % 20 == 1 or i % 400 == 0
+        words = [f"w{rng.randrange(3000)}" for _ in range(30)] + ["ulm"] * one + ["fen"] * other
+        toxic = i % 10 == 7
+        docs.append((i, " ".join(words + ["grubhead"] * (toxic and others == "told by a word"))))
+        labels.append((i, int(toxic or (one and other))))
+    model = fit_toxicity(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    texts = ["x", "ulm", "fen", "ulm and fen"]
+    got = {r["text"]: r["toxicity"] for r in toxicity_scores(spark.createDataFrame([(t,) for t in texts], "text string"), model).collect()}
+    assert [got[t] >= 0.5 for t in texts] == [False, False, False, True]
+
+
 @pytest.mark.parametrize(
     ("text", "found"),
     [
