@@ -22,21 +22,23 @@ from tableprep.sources.readers import read_named_table
 from tableprep.sources.storage import cut_lineage
 
 TOXIC_FROM = 0.5
+#: A name that no column of the documents has.
+ROW_ID = "__row_id"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the toxicity model scores ``TOXIC_FROM`` or more."""
     model = fit_toxicity(docs, read_named_table(spark, sf_dir, "labels"))
-    scored = toxicity_scores(docs, model, name="toxicity_score")
-    return scored.where(F.col("toxicity_score") < TOXIC_FROM).select(*docs.columns)
+    scored = toxicity_scores(docs, model, name="__toxicity")
+    return scored.where(F.col("__toxicity") < TOXIC_FROM).select(*docs.columns)
 
 
 def _with_row_ids(docs: DataFrame) -> DataFrame:
-    """Adds ``row_id``, different on each row and in the order of ``doc_id``: that id itself where it can serve."""
+    """Adds ``ROW_ID``, different on each row and in the order of ``doc_id``: that id itself where it can serve."""
     unfit = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null")
     if unfit.isEmpty():
-        return docs.withColumn("row_id", F.col("doc_id"))
-    return number_rows(docs, "row_id", 0, [F.col("doc_id").asc_nulls_last(), F.xxhash64("source", "text")])
+        return docs.withColumn(ROW_ID, F.col("doc_id"))
+    return number_rows(docs, ROW_ID, 0, [F.col("doc_id").asc_nulls_last(), F.xxhash64("source", "text")])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +49,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """
     rows = _with_row_ids(docs)
     named = rows.where("doc_id is not null")
-    dropped = near_copies(named, "row_id").where(~F.col("kept")).select("row_id")
-    kept = rows.join(dropped, "row_id", "left_anti")
+    dropped = near_copies(named, ROW_ID).where(~F.col("kept")).select(ROW_ID)
+    kept = rows.join(dropped, ROW_ID, "left_anti")
     # Texts without words are no near copies of each other, but a repeated row is still one document.
     if named.groupBy("doc_id").count().where("count > 1").isEmpty():
         return kept.select(*docs.columns)
@@ -65,9 +67,9 @@ def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that sources reach their target weights."""
     rows = _with_row_ids(docs)
-    copies = mix_sources(rows, id_column="row_id").where("copies > 0").select("row_id", "copies")
-    times = F.sequence(F.lit(1), F.col("copies"))
-    return rows.join(copies, "row_id").withColumn("copy", F.explode(times)).select(*docs.columns)
+    copies = mix_sources(rows, id_column=ROW_ID).where("copies > 0").select(ROW_ID, F.col("copies").alias("__copies"))
+    times = F.sequence(F.lit(1), F.col("__copies"))
+    return rows.join(copies, ROW_ID).withColumn("__copy", F.explode(times)).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
