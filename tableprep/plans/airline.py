@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableprep.operators.aggregates import percent, share_pivot
@@ -67,6 +67,32 @@ def airport_seasonality(flights: DataFrame, year: str = "2005") -> DataFrame:
     return month_share(flights, year)
 
 
+def missing_reports(stats: DataFrame) -> DataFrame:
+    """Gaps between an airport's first and last reported month: first and last missing month, and how many.
+
+    The month is that of ``time_label`` (``YYYY/MM``); rows with another label
+    are left out.  Reports are reduced to distinct months before any are put in
+    order, so an airport with very many rows is one of few months.
+    """
+    label = F.col("time_label")
+    number = F.substring(label, 1, 4).cast("int") * 12 + F.substring(label, 6, 2).cast("int") - 1
+    months = stats.where(label.rlike("^[0-9]{4}/(0[1-9]|1[0-2])\\z")).select("airport_code", number.alias("month")).distinct()
+    before = F.lag("month").over(Window.partitionBy("airport_code").orderBy("month"))
+    gaps = months.withColumn("before", before).where("month > before + 1")
+
+    def first_day(month: Column) -> Column:
+        return F.make_date(F.floor(month / 12).cast("int"), month % 12 + 1, F.lit(1))
+
+    return gaps.select(
+        "airport_code", first_day(F.col("before") + 1).alias("missing_from"), first_day(F.col("month") - 1).alias("missing_to"),
+        (F.col("month") - F.col("before") - 1).alias("months"),
+    )
+
+
+def run_airport_missing_reports(spark: SparkSession, tables: str) -> DataFrame:
+    return missing_reports(read_named_table(spark, tables, "flight_stats"))
+
+
 def run_airport_month_totals(spark: SparkSession, tables: str) -> DataFrame:
     return month_totals(read_named_table(spark, tables, "flight_stats"))
 
@@ -123,3 +149,14 @@ SELECT airport_code, time_year AS year, CAST(sum(statistics_flights_total) AS BI
        {_PCT.format(c="statistics_flights_on_time")} AS on_time_pct
 FROM flight_stats GROUP BY 1, 2
 """
+
+AIRPORT_MISSING_REPORTS_SQL = """
+WITH m AS (
+  SELECT DISTINCT airport_code, make_date(CAST(time_label[1:4] AS INTEGER), CAST(time_label[6:7] AS INTEGER), 1) AS month
+  FROM flight_stats WHERE regexp_full_match(time_label, '[0-9]{4}/(0[1-9]|1[0-2])')
+),
+n AS (SELECT *, lead(month) OVER (PARTITION BY airport_code ORDER BY month) AS following FROM m)
+SELECT airport_code, CAST(month + INTERVAL 1 MONTH AS DATE) AS missing_from, CAST(following - INTERVAL 1 MONTH AS DATE) AS missing_to,
+       CAST(date_diff('month', month, following) - 1 AS INTEGER) AS months
+FROM n WHERE following > month + INTERVAL 1 MONTH
+"""
