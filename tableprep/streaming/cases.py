@@ -11,7 +11,7 @@ from tableprep.functions.columns import parse_date
 from tableprep.plans.cases import EVENT_DATE_PATTERN, county_key
 from tableprep.plans.sql_fragments import COUNTY_SQL, EVENT_DATE_SQL
 from tableprep.sources.storage import new_folder
-from tableprep.streaming.common import batch_writer, file_stream, latest_per_key, read_changes, run_to_end
+from tableprep.streaming.common import batch_writer, file_stream, latest_per_key, read_changes, run_to_end, table_files
 
 CASE_SCHEMA = StructType(
     [
@@ -67,7 +67,7 @@ def read_county_daily(spark: SparkSession, output: str) -> DataFrame:
 def run_case_county_daily_stream(spark: SparkSession, tables: str) -> DataFrame:
     output = new_folder(spark, "county_daily")
     checkpoint = new_folder(spark, "county_daily_checkpoint")
-    run_to_end(start_county_daily(spark, tables, output, checkpoint, file_pattern="case_rates.parquet"))
+    run_to_end(start_county_daily(spark, table_files(tables, "case_rates"), output, checkpoint))
     return read_county_daily(spark, output)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tableprep.sources.storage import new_folder
-from tableprep.streaming.common import BATCH_COLUMN, batch_writer, event_time_utc, file_stream, latest_per_key, read_changes, run_to_end
+from tableprep.streaming.common import BATCH_COLUMN, batch_writer, event_time_utc, file_stream, latest_per_key, read_changes, run_to_end, table_files
 
 EVENT_SCHEMA = StructType(
     [
@@ -24,7 +24,7 @@ EVENT_SCHEMA = StructType(
         StructField("event_type", StringType()),
     ]
 )
-EVENT_FILES = "events.parquet"
+EVENT_TABLE = "events"
 SESSION_GAP = "6 hours"
 SESSION_KEYS, SESSION_VALUES = ["user_id", "session_start"], ["session_end", "events"]
 #: A click counts for the purchases of so long a time after it.
@@ -160,13 +160,13 @@ def read_click_purchases(spark: SparkSession, output: str) -> DataFrame:
 
 def run_user_sessions_stream(spark: SparkSession, tables: str) -> DataFrame:
     output = new_folder(spark, "sessions")
-    run_to_end(start_sessions(spark, tables, output, new_folder(spark, "sessions_progress"), file_pattern=EVENT_FILES))
+    run_to_end(start_sessions(spark, table_files(tables, EVENT_TABLE), output, new_folder(spark, "sessions_progress")))
     return read_sessions(spark, output)
 
 
 def run_click_purchases_stream(spark: SparkSession, tables: str) -> DataFrame:
     output = new_folder(spark, "click_purchases")
-    run_to_end(start_click_purchases(spark, tables, output, new_folder(spark, "click_progress"), file_pattern=EVENT_FILES))
+    run_to_end(start_click_purchases(spark, table_files(tables, EVENT_TABLE), output, new_folder(spark, "click_progress")))
     return read_click_purchases(spark, output)
 
 

@@ -18,7 +18,7 @@ from tableprep.operators.joins import distinct_keys, number_rows
 from tableprep.plans.students import KEY, ROW_COLUMNS, STORED_COLUMNS, recoded_grades
 from tableprep.sources.readers import read_named_table
 from tableprep.sources.storage import finished_folders, new_folder
-from tableprep.streaming.common import BATCH_COLUMN, batch_path, file_stream, read_batches, run_to_end, write_batch
+from tableprep.streaming.common import BATCH_COLUMN, batch_path, file_stream, read_batches, run_to_end, table_files, write_batch
 
 SHEET_SCHEMA = StructType([StructField("Student_Name", StringType()), StructField("Grades", StringType())])
 SNAPSHOT_BATCH = -1
@@ -106,5 +106,5 @@ def run_student_grade_stream_insert(spark: SparkSession, tables: str) -> DataFra
     target = new_folder(spark, "student_grade_stream")
     checkpoint = new_folder(spark, "student_grade_stream_checkpoint")
     stored = read_named_table(spark, tables, "student_grade")
-    run_to_end(start_grade_stream_insert(spark, tables, stored, target, checkpoint, file_pattern="grade_sheets.parquet"))
+    run_to_end(start_grade_stream_insert(spark, table_files(tables, "grade_sheets"), stored, target, checkpoint))
     return read_grade_table(spark, target)
