@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from tableprep.streaming import cases
+from tableprep.streaming import cases, links
 from tests.helpers import multiset
 
 
@@ -11,3 +11,14 @@ def test_county_peaks_of_a_table_in_several_files(spark, scratch):
     spark.createDataFrame(rows, cases.CASE_SCHEMA).repartition(3).write.parquet(f"{scratch}/case_rates.parquet")
     got = cases.run_case_county_daily_stream(spark, scratch).collect()
     assert multiset(got) == [("CORK", dt.date(2021, 1, 2), 6, 5.0)]
+
+
+def probes(spark, folder, minutes):
+    rows = [("ans1", "xty2", 20, 0, dt.datetime(2026, 3, 1, 10, m)) for m in minutes]
+    spark.createDataFrame(rows, links.PROBE_SCHEMA).repartition(3).write.parquet(f"{folder}/link_pings.parquet")
+
+
+def test_band_counts_of_a_table_in_several_files(spark, scratch):
+    probes(spark, scratch, [1, 2, 2, 3, 4])
+    got = links.run_link_band_counts_stream(spark, scratch).collect()
+    assert multiset(got) == [(dt.datetime(2026, 3, 1, 10), dt.datetime(2026, 3, 1, 11), "ACPT", 5)]
