@@ -22,3 +22,9 @@ def test_band_counts_of_a_table_in_several_files(spark, scratch):
     probes(spark, scratch, [1, 2, 2, 3, 4])
     got = links.run_link_band_counts_stream(spark, scratch).collect()
     assert multiset(got) == [(dt.datetime(2026, 3, 1, 10), dt.datetime(2026, 3, 1, 11), "ACPT", 5)]
+
+
+def test_resent_probes_in_several_files_are_dropped(spark, scratch):
+    probes(spark, scratch, [1, 2, 2, 3, 3, 3])
+    got = links.run_link_probe_dedup_stream(spark, scratch).collect()
+    assert sorted(row["probe_time"].minute for row in got) == [1, 2, 3]
