@@ -5,16 +5,21 @@ All three build on the overload episodes and on probes as ``links`` reads them.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableprep.functions.columns import band, wall_clock_micros
+from tableprep.functions.columns import band
 from tableprep.operators.timelines import join_latest, join_overlapping, running_aggregates
 from tableprep.plans.links import BAND_BOUNDS, BAND_LABELS, LINK_OVERLOAD_EPISODES_SQL, category, incomplete, overload_episodes
 from tableprep.plans.sql_fragments import INCOMPLETE_PROBE_SQL, PROBE_CATEGORY_SQL
 from tableprep.sources.readers import read_named_table
 from tableprep.sources.storage import cut_lineage
 
+#: Two blocks of names meet with the links of about this many probes.
+PROBES_PER_GROUP = 1 << 21
+
 
 def receiver_state(pings: DataFrame) -> DataFrame:
     """Each complete probe with the latest earlier moment of its destination, to tell a slow link from a busy receiver.
@@ -39,26 +44,19 @@ def shared_overloads(pings: DataFrame) -> DataFrame:
     An episode without recovery lasts to the latest probe.  Two names are
     linked by any probe between them.
 
-    A pair is looked up from the end that has fewer episodes.  So the many
-    partners of a busy transmitter bring their own few episodes to it, instead
-    of each receiving all of its.
+    Transmitters are matched in blocks of names, so the many partners of a busy
+    transmitter don't each receive its episodes.
     """
     latest = pings.agg(F.max("probe_time").alias("latest"))
     episodes = overload_episodes(pings).join(F.broadcast(latest))
     episodes = cut_lineage(episodes.select("source", "started", F.coalesce("recovered", "latest").alias("ended")), "episodes")
     linked = pings.where(F.col("source") != F.col("destination"))
-    pairs = linked.select(F.least("source", "destination").alias("a"), F.greatest("source", "destination").alias("b")).distinct()
-    counts = episodes.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
-    for name in ("a", "b"):
-        pairs = pairs.join(counts.select(F.col("source").alias(name), F.col("n").alias(f"n_{name}")), name)
-    fewer = F.col("n_a") <= F.col("n_b")
-    ends = pairs.select("a", "b", F.when(fewer, F.col("a")).otherwise(F.col("b")).alias("source"), F.when(fewer, F.col("b")).otherwise(F.col("a")).alias("other"))
-    one = ends.join(episodes, "source").drop("source")
-    other = episodes.select(F.col("source").alias("other"), F.col("started").alias("other_started"), F.col("ended").alias("other_ended"))
-    shared = join_overlapping(one, other, ["other"], ("started", "ended"), ("other_started", "other_ended"))
-    micros = wall_clock_micros("shared_to") - wall_clock_micros("shared_from")
-    return shared.groupBy(F.col("a").alias("transmitter_a"), F.col("b").alias("transmitter_b")).agg(
-        F.count(F.lit(1)).alias("overlaps"), F.min("shared_from").alias("first_shared"), (F.sum(micros) / 1_000_000).alias("shared_seconds")
+    names = F.least("source", "destination").alias("transmitter_a"), F.greatest("source", "destination").alias("transmitter_b")
+    blocks = max(4, math.ceil(math.sqrt(pings.count() / PROBES_PER_GROUP)))
+    span = "started", "ended"
+    shared = join_overlapping(episodes, episodes, ["source"], span, span, linked=linked.select(*names).distinct(), blocks=blocks)
+    return shared.select(
+        "transmitter_a", "transmitter_b", "overlaps", F.col("shared_from").alias("first_shared"), (F.col("shared_micros") / 1_000_000).alias("shared_seconds")
     )
 
 

@@ -3,8 +3,10 @@
 import random
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
+from tableprep.operators import timelines
 from tableprep.operators.timelines import join_latest, join_overlapping, ordered_ranges, running_aggregates
 
 START = datetime(2026, 3, 28, 22)
@@ -78,3 +80,25 @@ def test_overlapping_intervals_match_all_pairs(spark):
         (i, j, max(s, s2), min(e, e2)) for k, i, s, e in left for k2, j, s2, e2 in right if k and k == k2 and e and e2 and max(s, s2) < min(e, e2)
     ]
     assert sorted(map(tuple, got.collect())) == sorted(want) and len(want) > 100
+
+
+@pytest.mark.parametrize("most", [1 << 20, 20])
+def test_linked_keys_share_what_all_pairs_of_their_intervals_do(spark, monkeypatch, most):
+    monkeypatch.setattr(timelines, "MOST_INTERVALS", most)
+    rng = random.Random(4)
+    spans = []
+    for key, n in [("hub", 60), (None, 5), *[(f"k{i}", rng.randrange(1, 8)) for i in range(30)]]:
+        bounds = sorted(rng.sample(range(900), 2 * n))
+        spans += [(key, at(s), at(e)) for s, e in zip(bounds[::2], bounds[1::2], strict=True)]
+    spans += [("k1", at(2000), at(2000)), ("k2", at(1990), None)]
+    links = [("hub", f"k{i}") for i in range(30)] + [(f"k{i}", f"k{i + 1}") for i in range(29)] + [("k1", "unknown"), (None, "k1"), (None, None)]
+    df = spark.createDataFrame(spans, "k string, s timestamp_ntz, e timestamp_ntz")
+    linked = spark.createDataFrame(links, "a string, b string")
+    got = join_overlapping(df, df, ["k"], ("s", "e"), ("s", "e"), linked=linked, blocks=3)
+    want = []
+    for a, b in links:
+        shared = [(max(s, s2), min(e, e2)) for k, s, e in spans if k and k == a and e for k2, s2, e2 in spans if k2 and k2 == b and e2]
+        shared = [(s, e) for s, e in shared if s < e]
+        if shared:
+            want.append((a, b, len(shared), min(shared)[0], sum((e - s) // timedelta(microseconds=1) for s, e in shared)))
+    assert sorted(map(tuple, got.collect())) == sorted(want) and len(want) > 30
